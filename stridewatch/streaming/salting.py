@@ -1,0 +1,89 @@
+"""Spreading a customer's events over the partitions of a stream-stream join.
+
+Adaptive execution cannot split stateful partitions, so the join key gets a salt. Each event takes
+one of its customer's salts and each profile write is repeated for all of them, which gives every
+pair exactly once.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stridewatch.records.risks import risk_events
+from stridewatch.schemas import RECORD_ID
+from stridewatch.sources.tables import MergedTable
+from stridewatch.sources.topics import Topic
+
+USUAL_SALTS = 4
+BUSY_SHARE = 0.01
+SALTS_PER_PARTITION = 8
+SAMPLED_RECORDS = 5_000
+
+
+@dataclass(frozen=True)
+class Salting:
+    """The number of salts for each ``busy`` customer, and for all others."""
+
+    busy: Mapping[str, int] = field(default_factory=dict)
+    usual: int = USUAL_SALTS
+
+    @classmethod
+    def from_sample(cls, risk_records: DataFrame) -> "Salting":
+        """Give each customer with a percent of the records (at most 100) its share of the tasks."""
+        total = risk_records.count()
+        if total == 0:
+            return cls()
+        sampled = min(total, SAMPLED_RECORDS)
+        shares = (
+            risk_events(risk_records.sample(fraction=sampled / total, seed=0))
+            .groupBy("customer")
+            .agg((F.count("*") / sampled).alias("share"))
+            .where(F.col("customer").isNotNull() & (F.col("share") >= BUSY_SHARE))
+        )
+        partitions = int(risk_records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = {c: math.ceil(s * partitions * SALTS_PER_PARTITION) for c, s in shares.collect()}
+        return cls({customer: count for customer, count in salts.items() if count > USUAL_SALTS})
+
+    @classmethod
+    def for_checkpoint(
+        cls, spark: SparkSession, checkpoint: str, risks: Topic, wanted: "Salting | None" = None
+    ) -> "Salting":
+        """The salting that a join's stored state was built with.
+
+        The first start fixes it: ``wanted`` if given, otherwise one fitted to the topic's backlog.
+        """
+        saved = MergedTable(spark, f"{checkpoint}/salting", "busy map<string, int>, usual int")
+        if saved.next_batch_id() > 0:
+            fixed = cls(**saved.read().first().asDict())
+            if wanted not in (None, fixed):
+                raise ValueError(f"{checkpoint} holds state that was built with {fixed}.")
+            return fixed
+        salting = wanted or cls.from_sample(risks.read(spark))
+        row = spark.range(1, numPartitions=1)
+        saved.replace(row.withColumns({"busy": salting._busy_map(), "usual": F.lit(salting.usual)}))
+        return salting
+
+    def salt_events(self, events: DataFrame) -> DataFrame:
+        """Add a ``salt`` that depends only on the record, so a retried task picks the same."""
+        spread = F.xxhash64(*RECORD_ID, "record_value")
+        return events.withColumn("salt", F.pmod(spread, self._salts("customer")).cast("int"))
+
+    def salt_profiles(self, profiles: DataFrame) -> DataFrame:
+        """Repeat each profile with every ``profile_salt`` of its email."""
+        every_salt = F.sequence(F.lit(0), self._salts("email") - 1)
+        return profiles.withColumn("profile_salt", F.explode(every_salt))
+
+    def _salts(self, customer: str) -> Column:
+        return F.coalesce(F.try_element_at(self._busy_map(), F.col(customer)), F.lit(self.usual))
+
+    def _busy_map(self) -> Column:
+        items = (F.lit(item) for pair in self.busy.items() for item in pair)
+        return F.create_map(*items).cast("map<string, int>")
+
+
+def same_customer() -> Column:
+    """The join condition of salted events and salted profiles."""
+    return (F.col("customer") == F.col("email")) & (F.col("salt") == F.col("profile_salt"))
