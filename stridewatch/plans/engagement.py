@@ -7,7 +7,7 @@ from stridewatch.catalog import query
 from stridewatch.functions.times import days_between, week_start
 from stridewatch.records.customers import birth_date, current_profiles, profile_writes
 from stridewatch.records.risks import readings, valid_events
-from stridewatch.records.steps import FIRST_SCORED_TEST, STEPS_PER_TEST, assessments, numbered_steps
+from stridewatch.records.steps import FIRST_SCORED_TEST, STEPS_PER_TEST, numbered_steps
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, stage
 from stridewatch.sources.tables import MergedTable

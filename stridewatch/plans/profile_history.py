@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
-from stridewatch.operators.joins import skew_join
+from stridewatch.operators.joins import as_of_join, skew_join
 from stridewatch.operators.latest import last_per_key
 from stridewatch.operators.sequences import Sequences
-from stridewatch.records.customers import profile_writes
+from stridewatch.records.customers import birth_year_text, profile_writes
+from stridewatch.records.risks import READING, readings
 from stridewatch.schemas import LOG_ORDER
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, scratch_scope, stage
@@ -80,6 +81,32 @@ def _merge_versions(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, ["email", "version_no"], order, valid_from=F.min("valid_from"))
 
 
+def profiles_as_of(scores: DataFrame, writes: DataFrame) -> DataFrame:
+    """Each reading with the profile that held when it was taken, or nulls if there was none yet.
+
+    ``corrected_later`` tells whether the customer's current profile has another birth year.
+    """
+    writes = stage(writes.select(F.col("email").alias("customer"), *LOG_ORDER, birth_year_text()))
+    current = last_per_key(writes, ["customer"], LOG_ORDER).select(
+        "customer", F.col("birthYear").alias("current_year")
+    )
+    corrected = F.coalesce(F.col("birthYear") != F.col("current_year"), F.lit(False))
+    versions = skew_join(writes, current, "customer")
+    return as_of_join(scores, versions, "customer", "risk_time", LOG_ORDER).select(
+        *READING,
+        "birthYear",
+        F.col("record_time").alias("profile_time"),
+        corrected.alias("corrected_later"),
+    )
+
+
+@query
+def risk_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score with the customer record that held when it was taken."""
+    data = Dataset(spark, data_dir)
+    return profiles_as_of(readings(data.risk_records()), profile_writes(data.change_records()))
+
+
 @query
 def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each customer's record, with the period in which it held."""

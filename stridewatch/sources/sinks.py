@@ -21,15 +21,16 @@ class FolderSink:
     """Appends each row exactly once to a Parquet folder."""
 
     path: str
+    schema: str
     partition_by: tuple[str, ...] = ()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all committed batches."""
-        return spark.read.schema(schema).parquet(self.path)
+        return spark.read.schema(self.schema).parquet(self.path)
 
 
 @dataclass(frozen=True)

@@ -122,11 +122,21 @@ def open_topic(address: str) -> Topic:
 
     Spark source options may follow, as in ``?maxOffsetsPerTrigger=500000&minPartitions=400``.
     """
-    location, _, settings = address.partition("?")
-    options = dict(parse_qsl(settings))
+    location, options = _split_options(address)
     if not location.startswith("kafka://"):
         return FolderTopic(location, options)
     servers, _, name = location.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://host:port/topic, got {location}")
     return KafkaTopic(servers, name, options)
+
+
+def open_steps(address: str) -> ParquetSource:
+    """The step events in a folder. Source options may follow, as for a topic."""
+    location, options = _split_options(address)
+    return ParquetSource(location, schemas.STEP, options)
+
+
+def _split_options(address: str) -> tuple[str, dict[str, str]]:
+    location, _, settings = address.partition("?")
+    return location, dict(parse_qsl(settings))

@@ -2,37 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from stridewatch import schemas
 from stridewatch.catalog import query
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder
-from stridewatch.sources.sinks import FolderSink
-from stridewatch.sources.topics import FolderTopic, Topic
-from stridewatch.streaming.running import CATCH_UP, LIVE, Trigger, start
+from stridewatch.sources.topics import FolderTopic
+from stridewatch.streaming.running import CATCH_UP, AppendJob
 
 
-class TopicArchive:
+class TopicArchive(AppendJob):
     """Stores every record of one topic exactly once and byte for byte, in a folder per month.
 
     Records arrive in time order, so within a month Parquet's statistics find a day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._checkpoint = f"{folder}/checkpoint"
-        self.topic = FolderTopic(f"{folder}/records")
+        schema = f"{schemas.TOPIC_RECORD.toDDL()}, record_month date"
+        super().__init__(spark, folder, schema, "record_month")
 
-    def start(self, source: Topic, trigger: Trigger = LIVE) -> StreamingQuery:
+    def prepare(self, records: DataFrame) -> DataFrame:
         month = F.trunc(F.col("record_time").cast("date"), "month")
-        records = source.read_stream(self._spark).withColumn("record_month", month)
-        sink = FolderSink(self.topic.path, partition_by=("record_month",))
-        return start(records, sink, self._checkpoint, trigger)
+        return records.withColumn("record_month", month)
+
+    def as_topic(self) -> FolderTopic:
+        """The archive as a source for any job."""
+        return FolderTopic(self.output.path)
 
     def manifest(self) -> DataFrame:
         """What the archive holds for each partition and date."""
         return (
-            self.topic.read(self._spark)
+            self.read()
             .groupBy("partition_no", F.col("record_time").cast("date").alias("record_date"))
             .agg(
                 F.count("*").alias("records"),
@@ -50,7 +50,8 @@ def stream_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch_folder(spark)
     sources = {"change_topic": data.change_topic, "risk_topic": data.risk_topic}
     archives = {name: TopicArchive(spark, f"{folder}/{name}") for name in sources}
-    for running in [archives[name].start(source, CATCH_UP) for name, source in sources.items()]:
+    started = [archives[name].start(source, trigger=CATCH_UP) for name, source in sources.items()]
+    for running in started:
         running.awaitTermination()
     changes, risks = (
         archive.manifest().select(F.lit(name).alias("topic"), "*") for name, archive in archives.items()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stridewatch.catalog import query
 from stridewatch.operators.joins import skew_join
@@ -11,36 +10,25 @@ from stridewatch.records.risks import risk_events, valid_events
 from stridewatch.schemas import LOG_ORDER, LOG_POSITION_DDL, RECORD_ID
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, stage
-from stridewatch.sources.sinks import FolderSink
-from stridewatch.sources.topics import Topic
-from stridewatch.streaming.running import CATCH_UP, LIVE, TableJob, Trigger, start
+from stridewatch.streaming.running import AppendJob, TableJob
 
 
-class StaticEnrichment:
-    """Appends each risk record to a folder with the birth year from a fixed customer table.
+class StaticEnrichment(AppendJob):
+    """Appends each risk record with the birth year from a fixed customer table.
 
     It keeps no state and holds no score back, but never sees a customer written after the start.
     ``profiles`` has one ``birthDay`` per ``email``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame):
-        self._spark = spark
+        fields = "customer string, score string, birthYear string"
+        super().__init__(spark, folder, f"partition_no long, record_offset long, {fields}")
         self._profiles = profiles
-        self._checkpoint = f"{folder}/checkpoint"
-        self._output = FolderSink(f"{folder}/rows")
 
-    def start(self, risks: Topic, trigger: Trigger = LIVE) -> StreamingQuery:
-        customers = stage(self._profiles.select(F.col("email").alias("customer"), birth_year_text()))
-        events = risk_events(risks.read_stream(self._spark))
-        enriched = skew_join(events, customers, "customer", how="left")
-        rows = enriched.select(*RECORD_ID, "customer", "score", "birthYear")
-        return start(rows, self._output, self._checkpoint, trigger)
-
-    def read(self) -> DataFrame:
-        return self._output.read(
-            self._spark,
-            "partition_no long, record_offset long, customer string, score string, birthYear string",
-        )
+    def prepare(self, risk_records: DataFrame) -> DataFrame:
+        customers = self._profiles.select(F.col("email").alias("customer"), birth_year_text())
+        enriched = skew_join(risk_events(risk_records), stage(customers), "customer", how="left")
+        return enriched.select(*RECORD_ID, "customer", "score", "birthYear")
 
 
 class RevisedFeed(TableJob):
@@ -100,8 +88,7 @@ def stream_risk_static_profiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Every risk record with the birth year of its customer's current profile, if there is one."""
     data = Dataset(spark, data_dir)
     job = StaticEnrichment(spark, scratch_folder(spark), current_profiles(data.change_records()))
-    job.start(data.risk_topic, CATCH_UP).awaitTermination()
-    return job.read()
+    return job.catch_up(data.risk_topic)
 
 
 @query

@@ -58,7 +58,8 @@ def replay_with_restarts(
     with the number of the run that emitted each row.
     """
     risks, changes = FolderTopic(f"{folder}/risks"), FolderTopic(f"{folder}/changes")
-    checkpoint, output = f"{folder}/checkpoint", FolderSink(f"{folder}/output")
+    checkpoint = f"{folder}/checkpoint"
+    output = FolderSink(f"{folder}/rows", f"run_no int, {schemas.FEED_ROW.toDDL()}")
     for run_no, delivery in enumerate(deliveries, 1):
         for records, topic in zip(delivery, (risks, changes)):
             records.write.mode("append").parquet(topic.path)
@@ -66,7 +67,7 @@ def replay_with_restarts(
         rows = joined_stream(risks.read_stream(spark), changes.read_stream(spark), salting)
         numbered = rows.select(F.lit(run_no).alias("run_no"), "*")
         start(numbered, output, checkpoint, CATCH_UP).awaitTermination()
-    return output.read(spark, f"run_no int, {schemas.FEED_ROW.toDDL()}")
+    return output.read(spark)
 
 
 @query

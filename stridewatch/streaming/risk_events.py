@@ -2,62 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stridewatch.catalog import query
 from stridewatch.functions.payloads import is_json_object
 from stridewatch.operators.latest import top_per_key
 from stridewatch.records.changes import payload
 from stridewatch.records.risks import READING, READING_DDL, fault, last_events, typed_events, valid_events
-from stridewatch.schemas import LOG_ORDER, LOG_POSITION_DDL, RAW_BYTES, RECORD_ID
+from stridewatch.schemas import LOG_ORDER, LOG_POSITION_DDL, RAW_BYTES, RECORD_ID, TOPIC_RECORD
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder
-from stridewatch.sources.sinks import FolderSink
-from stridewatch.sources.topics import Topic
-from stridewatch.streaming.running import CATCH_UP, LIVE, TableJob, Trigger, first_copies, start
+from stridewatch.streaming.running import AppendJob, TableJob, first_copies
 
 
-class RiskIngest:
+class RiskIngest(AppendJob):
     """Sorts the risk stream into a typed table and a quarantine with reasons and raw bytes.
 
     The two are partitions of one sink, so one commit puts each record in exactly one of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._checkpoint = f"{folder}/checkpoint"
-        self._output = FolderSink(f"{folder}/rows", partition_by=("shelf",))
+        schema = f"{TOPIC_RECORD.toDDL()}, status string, {READING_DDL}, shelf string"
+        super().__init__(spark, folder, schema, "shelf")
 
-    def start(self, risks: Topic, trigger: Trigger = LIVE) -> StreamingQuery:
+    def prepare(self, risk_records: DataFrame) -> DataFrame:
         status = F.when(~is_json_object(payload(), "customer"), "unreadable").otherwise(fault())
         is_bad = F.col("status") != "valid"
-        rows = (
-            typed_events(risks.read_stream(self._spark))
+        return (
+            typed_events(risk_records)
             .withColumn("status", F.coalesce(status, F.lit("valid")))
-            .select(
-                *LOG_ORDER,
-                "status",
-                *READING,
-                *(F.when(is_bad, F.col(name)).alias(name) for name in RAW_BYTES),
-                F.when(is_bad, "quarantine").otherwise("table").alias("shelf"),
-            )
+            .withColumns({name: F.when(is_bad, F.col(name)) for name in RAW_BYTES})
+            .withColumn("shelf", F.when(is_bad, "quarantine").otherwise("table"))
         )
-        return start(rows, self._output, self._checkpoint, trigger)
-
-    def read(self) -> DataFrame:
-        """Every record with its ``status`` and whatever fields could be read."""
-        return self._rows().select(*RECORD_ID, "status", "customer", "score", "risk_time")
 
     def table(self) -> DataFrame:
-        return self._rows().where(F.col("shelf") == "table").select(*LOG_ORDER, *READING)
+        return self.read().where(F.col("shelf") == "table").select(*LOG_ORDER, *READING)
 
     def quarantine(self) -> DataFrame:
-        return self._rows().where(F.col("shelf") == "quarantine").drop("shelf")
-
-    def _rows(self) -> DataFrame:
-        raw_bytes = "record_key binary, record_value binary"
-        schema = f"{LOG_POSITION_DDL}, status string, {READING_DDL}, {raw_bytes}, shelf string"
-        return self._output.read(self._spark, schema)
+        return self.read().where(F.col("shelf") == "quarantine").drop("shelf")
 
 
 class DistinctEvents(TableJob):
@@ -113,9 +94,8 @@ def _two_newest(events: DataFrame) -> DataFrame:
 @query
 def ingest_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every risk record as loaded into the typed table or its quarantine."""
-    job = RiskIngest(spark, scratch_folder(spark))
-    job.start(Dataset(spark, data_dir).risk_topic, CATCH_UP).awaitTermination()
-    return job.read()
+    loaded = RiskIngest(spark, scratch_folder(spark)).catch_up(Dataset(spark, data_dir).risk_topic)
+    return loaded.select(*RECORD_ID, "status", "customer", "score", "risk_time")
 
 
 @query

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stridewatch.session import default_settings
 from stridewatch.sources.scratch import scratch_scope
-from stridewatch.sources.sinks import Sink
+from stridewatch.sources.sinks import FolderSink, Sink
 from stridewatch.sources.tables import MergedTable
 from stridewatch.sources.topics import Source
 
@@ -67,13 +67,8 @@ def first_copies(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-class TableJob(ABC):
-    """A job that folds streams into tables, batch by batch.
-
-    Its tables and its checkpoint lie in one folder, because neither is of use without the other.
-    """
-
-    output_mode = "append"
+class StreamJob(ABC):
+    """A resumable job. Its output and its checkpoint lie in one folder, as they belong together."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -81,11 +76,11 @@ class TableJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The rows to work on, from the streams of the job's sources."""
+        """The rows to write or work on, from the streams of the job's sources."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold a batch of prepared rows into the tables. Applying it again changes nothing."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """How the prepared rows are stored."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -100,6 +95,30 @@ class TableJob(ABC):
         self.start(*sources, trigger=CATCH_UP).awaitTermination()
         return self.read()
 
+
+class AppendJob(StreamJob):
+    """A job that appends its prepared rows to the Parquet folder ``rows``, each exactly once."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, *partition_by: str):
+        super().__init__(spark, folder)
+        self.output = FolderSink(f"{folder}/rows", schema, partition_by)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.output.writer(stream)
+
+    def read(self) -> DataFrame:
+        return self.output.read(self.spark)
+
+
+class TableJob(StreamJob):
+    """A job that folds its prepared rows into tables, batch by batch."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold a batch into the tables. Applying the same batch again changes nothing."""
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():

@@ -49,6 +49,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
     expected = run_sql(sql, data_dir)
+    assert expected.num_rows > 0, "the tables give this query nothing to do"
     columns = [(field.name, field.type) for field in to_arrow_schema(actual.schema)]
     assert columns == [(field.name, field.type) for field in expected.schema], expected.schema
     assert_same_rows(actual, zip(*expected.to_pydict().values()))
