@@ -73,6 +73,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ class StreamJob(ABC):
 
     def start(self, *sources: Source, trigger: Trigger = LIVE) -> StreamingQuery:
         stream = self.prepare(*(source.read_stream(self.spark) for source in sources))
-        return start(stream, self, f"{self.folder}/checkpoint", trigger)
+        return start(stream, self, self.checkpoint, trigger)
 
     def catch_up(self, *sources: Source) -> DataFrame:
         """Process everything that the sources hold now, and return the result."""
