@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from stridewatch import catalog
-from stridewatch.commands import COMMANDS, Command
+from stridewatch.commands import COMMANDS, TABLES, Command
 from stridewatch.session import build_session
 from stridewatch.sources.sinks import ConsoleSink, Sink
 from stridewatch.sources.topics import open_steps, open_topic
@@ -43,6 +43,7 @@ _OPTIONS = {
     "last_date": {"type": date.fromisoformat, "help": "the last date to replace"},
     "text": {"help": "SQL over RedisSortedSet, CustomerRecords and CustomerRisk"},
     "name": {"choices": catalog.all_queries(), "metavar": "QUERY", "help": "see the list command"},
+    "table": {"choices": TABLES, "help": "the command that keeps the table"},
     "data": {"help": "a folder with the input tables"},
     "output": {"help": "a new folder for the result as Parquet; otherwise its first rows are shown"},
 }

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridewatch import catalog, schemas
-from stridewatch.plans import engagement, ingest, sorted_sets, topic_health, views
-from stridewatch.plans import feed as stored_feed
+from stridewatch.plans import ingest, sorted_sets, topic_health, views
+from stridewatch.plans.engagement import Overview
+from stridewatch.plans.feed import StoredFeed
 from stridewatch.plans.profile_history import ProfileHistory
 from stridewatch.plans.scoring import estimate_scores, publish_scores
 from stridewatch.plans.sketches import DailyActivity
@@ -35,6 +36,27 @@ Command = Callable[..., StreamingQuery | None]
 
 COMMANDS: dict[str, Command] = {}
 
+# The commands whose folders are not plain Parquet, with the class that reads each.
+TABLES = {
+    "assessments": LiveAssessments,
+    "attempts": StepAttempts,
+    "backfill": StoredFeed,
+    "customers": CustomerTable,
+    "daily-activity": DailyActivity,
+    "decade-risk": DecadeWindows,
+    "distinct-risks": DistinctEvents,
+    "graph": RiskGraph,
+    "hourly-risk": HourlyRisk,
+    "jump-alerts": JumpAlerts,
+    "latest-risk": LatestRisk,
+    "load-history": ProfileHistory,
+    "overview": Overview,
+    "revised-feed": RevisedFeed,
+    "set-replica": SortedSetReplica,
+    "set-sizes": SetSizes,
+    "silence-alerts": SilenceAlerts,
+}
+
 
 def command(function: Command) -> Command:
     COMMANDS[function.__name__.replace("_", "-")] = function
@@ -82,7 +104,7 @@ def bounded_feed(
     spark: SparkSession, risks: Topic, changes: Topic, folder: str, trigger: Trigger
 ) -> StreamingQuery:
     """Join scores to the customer records of 90 days before to a day after."""
-    return BoundedFeed(spark, folder).start(risks, changes, trigger)
+    return BoundedFeed(spark, folder).start(risks, changes, trigger=trigger)
 
 
 @command
@@ -104,8 +126,8 @@ def static_feed(
     spark: SparkSession, risks: Topic, changes: Topic, folder: str, trigger: Trigger
 ) -> StreamingQuery:
     """Enrich scores from the customers that are known at the start."""
-    job = StaticEnrichment(spark, folder, current_profiles(changes.read(spark)))
-    return job.start(risks, trigger=trigger)
+    profiles = current_profiles(changes.read(spark))
+    return StaticEnrichment(spark, folder).start(risks, profiles, trigger=trigger)
 
 
 @command
@@ -149,8 +171,7 @@ def decade_risk(
     spark: SparkSession, risks: Topic, changes: Topic, folder: str, trigger: Trigger
 ) -> StreamingQuery:
     """Keep seven-day score statistics for each decade of birth."""
-    job = DecadeWindows(spark, folder, birth_years(changes.read(spark)))
-    return job.start(risks, trigger=trigger)
+    return DecadeWindows(spark, folder).start(risks, birth_years(changes.read(spark)), trigger=trigger)
 
 
 @command
@@ -181,7 +202,7 @@ def set_replica(
 ) -> StreamingQuery:
     """Keep a replica of the sorted sets, starting from a dump."""
     members = ParquetSource(dump, schemas.SET_MEMBER).read(spark)
-    return SortedSetReplica(spark, folder, members).start(changes, trigger=trigger)
+    return SortedSetReplica(spark, folder).start(changes, members, trigger=trigger)
 
 
 @command
@@ -214,7 +235,7 @@ def backfill(
     last_date: date | None = None,
 ) -> None:
     """Rebuild some or all dates of the joined feed in batch."""
-    stored_feed.backfill(risks.read(spark), changes.read(spark), folder, first_date, last_date)
+    StoredFeed(spark, folder).backfill(risks.read(spark), changes.read(spark), first_date, last_date)
 
 
 @command
@@ -252,7 +273,7 @@ def overview(
     spark: SparkSession, steps: ParquetSource, risks: Topic, changes: Topic, folder: str
 ) -> None:
     """Replace the table with one row per customer."""
-    engagement.publish_overview(steps.read(spark), risks.read(spark), changes.read(spark), folder)
+    Overview(spark, folder).publish(steps.read(spark), risks.read(spark), changes.read(spark))
 
 
 @command
@@ -285,6 +306,12 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     _show_or_save(catalog.all_queries()[name](spark, data), output)
 
 
+@command
+def show(spark: SparkSession, table: str, folder: str, output: str | None = None) -> None:
+    """Read the table that a command keeps in a folder."""
+    _show_or_save(TABLES[table](spark, folder).read(), output)
+
+
 def _show_or_save(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stridewatch.session import shuffle_partitions
 from stridewatch.sources.scratch import stage
 
 MIN_SLICE_ROWS_SETTING = "spark.stridewatch.minSliceRows"
@@ -176,11 +177,10 @@ class Sequences:
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """The rows at which new slices begin, or None if no key is long enough to need any."""
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    spark = rows.sparkSession
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     total = rows.count()
-    slices = min(total // min_slice_rows, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    slices = min(total // min_slice_rows, shuffle_partitions(spark) * SLICES_PER_PARTITION, MAX_SLICES)
     if slices < MIN_SLICES:
         return None
     stride = min(SAMPLES_PER_SLICE, total // slices)

@@ -11,6 +11,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridewatch.session import shuffle_partitions
 from stridewatch.sources.scratch import stage
 
 # More kept segments mean more signatures per text but fewer chance matches.
@@ -26,7 +27,10 @@ def near_pairs(rows: DataFrame, block: str, text: str, max_edits: int) -> DataFr
     Every text also pairs with itself.
     """
     texts = stage(rows.select(F.col(block).alias("block"), F.col(text).alias("text")).distinct())
-    segments = _choose_segments(texts, max_edits)
+    count = texts.count()
+    # Signatures multiply the rows many times over, so the texts need more tasks than their size gets.
+    texts = texts.repartition(shuffle_partitions(rows.sparkSession), "block", "text")
+    segments = _choose_segments(texts, count, max_edits)
     filed = _signatures(texts, _filing_patterns(segments, max_edits))
     sought = _signatures(texts, _search_patterns(segments, max_edits))
     return (
@@ -42,9 +46,8 @@ def near_pairs(rows: DataFrame, block: str, text: str, max_edits: int) -> DataFr
     )
 
 
-def _choose_segments(texts: DataFrame, max_edits: int) -> int:
+def _choose_segments(texts: DataFrame, count: int, max_edits: int) -> int:
     """Use finer segments for as long as they save more comparisons than they add signatures."""
-    count = texts.count()
     choices = [kept + max_edits for kept in KEPT_SEGMENT_CHOICES]
     for segments, finer in itertools.pairwise(choices):
         sizes = _signatures(texts, _filing_patterns(segments, max_edits)).groupBy("signature").count()

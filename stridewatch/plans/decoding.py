@@ -10,7 +10,7 @@ from stridewatch import schemas
 from stridewatch.catalog import query
 from stridewatch.functions.payloads import json_fields, keyed_json
 from stridewatch.functions.text import decode_base64, utf8
-from stridewatch.records.changes import envelopes, first_element, payload
+from stridewatch.records.changes import envelopes, first_element
 from stridewatch.records.customers import birth_year_text, profile_writes
 from stridewatch.records.risks import risk_events
 from stridewatch.schemas import RECORD_ID
@@ -19,7 +19,8 @@ from stridewatch.sources.dataset import Dataset
 
 def as_text(records: DataFrame, *keep: str) -> DataFrame:
     """The ``key`` and ``value`` of topic records as text, after any columns to ``keep``."""
-    return records.select(*keep, utf8(F.col("record_key")).alias("key"), payload().alias("value"))
+    key, value = (utf8(F.col(name)) for name in schemas.RAW_BYTES)
+    return records.select(*keep, key.alias("key"), value.alias("value"))
 
 
 @query

@@ -12,6 +12,12 @@ from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, stage
 from stridewatch.sources.tables import MergedTable
 
+_OVERVIEW = """
+    customer string, has_profile boolean, customerName string, birth_year int,
+    assessments long, last_assessed_at timestamp_ntz,
+    readings long, mean_score double, latest_score double, last_risk_time timestamp_ntz
+"""
+
 
 def overview(step_events: DataFrame, risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
     """One row per customer known to any source, with its profile, tests and scores."""
@@ -47,12 +53,18 @@ def overview(step_events: DataFrame, risk_records: DataFrame, change_records: Da
     )
 
 
-def publish_overview(
-    step_events: DataFrame, risk_records: DataFrame, change_records: DataFrame, folder: str
-) -> DataFrame:
-    """Replace the overview table whole, and return it. Readers see the old one until then."""
-    rows = overview(step_events, risk_records, change_records)
-    return MergedTable(rows.sparkSession, folder, rows.schema).replace(rows)
+class Overview:
+    """The published overview table. Readers see the old one until a new one is complete."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, _OVERVIEW)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def publish(self, step_events: DataFrame, risk_records: DataFrame, change_records: DataFrame) -> None:
+        """Replace the table whole."""
+        self._table.replace(overview(step_events, risk_records, change_records))
 
 
 def funnel(step_events: DataFrame, risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
@@ -121,10 +133,9 @@ def retention(events: DataFrame) -> DataFrame:
 @query
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table for care staff: one row per customer with profile, tests and scores."""
-    data = Dataset(spark, data_dir)
-    return publish_overview(
-        data.step_events(), data.risk_records(), data.change_records(), scratch_folder(spark)
-    )
+    data, table = Dataset(spark, data_dir), Overview(spark, scratch_folder(spark))
+    table.publish(data.step_events(), data.risk_records(), data.change_records())
+    return table.read()
 
 
 @query

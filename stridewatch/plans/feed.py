@@ -19,8 +19,6 @@ from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder
 from stridewatch.sources.tables import DatedTable
 
-DATED_FEED = "feed_date date, customer string, score string, email string, birthYear string"
-
 
 def feed_rows(risk_records: DataFrame, change_records: DataFrame, *keep: str) -> DataFrame:
     """One row per pair of a risk event and a profile write of its customer.
@@ -37,23 +35,30 @@ def feed_rows(risk_records: DataFrame, change_records: DataFrame, *keep: str) ->
     )
 
 
-def backfill(
-    risk_records: DataFrame,
-    change_records: DataFrame,
-    folder: str,
-    first_date: date | None = None,
-    last_date: date | None = None,
-) -> DataFrame:
-    """Rebuild some or all dates of the stored feed, keep the others, and return the whole table."""
-    risk_records = risk_records.withColumn("feed_date", F.col("record_time").cast("date"))
-    if first_date:
-        risk_records = risk_records.where(F.col("feed_date") >= first_date)
-    if last_date:
-        risk_records = risk_records.where(F.col("feed_date") <= last_date)
-    table = DatedTable(risk_records.sparkSession, folder, DATED_FEED, "feed_date")
-    rows = feed_rows(risk_records, change_records, "feed_date")
-    table.replace(rows, first_date or date.min, last_date or date.max)
-    return table.read()
+class StoredFeed:
+    """The feed as a table partitioned by ``feed_date``, the date of the risk record."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = DatedTable(spark, folder, f"feed_date date, {schemas.FEED_ROW.toDDL()}", "feed_date")
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def backfill(
+        self,
+        risk_records: DataFrame,
+        change_records: DataFrame,
+        first_date: date | None = None,
+        last_date: date | None = None,
+    ) -> None:
+        """Rebuild a range of dates, or all of them, and keep the others."""
+        risk_records = risk_records.withColumn("feed_date", F.col("record_time").cast("date"))
+        if first_date:
+            risk_records = risk_records.where(F.col("feed_date") >= first_date)
+        if last_date:
+            risk_records = risk_records.where(F.col("feed_date") <= last_date)
+        rows = feed_rows(risk_records, change_records, "feed_date")
+        self._table.replace(rows, first_date or date.min, last_date or date.max)
 
 
 @query
@@ -72,5 +77,6 @@ def risk_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def risk_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rebuilt from both stored topics into a table partitioned by date."""
-    data = Dataset(spark, data_dir)
-    return backfill(data.risk_records(), data.change_records(), scratch_folder(spark))
+    data, feed = Dataset(spark, data_dir), StoredFeed(spark, scratch_folder(spark))
+    feed.backfill(data.risk_records(), data.change_records())
+    return feed.read()

@@ -1,6 +1,6 @@
 """Loading the change feed into tables. A rerun adds only the records that a table lacks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch import schemas
@@ -39,7 +39,7 @@ def load_envelopes(change_records: DataFrame, folder: str) -> DataFrame:
             F.when(readable, "table").otherwise("quarantine").alias("shelf"),
         )
     )
-    return append_new(rows, folder, RECORD_ID, partition_by=["shelf"])
+    return append_new(rows, folder, RECORD_ID, ["shelf"], _not_older_than(change_records))
 
 
 def load_customers(change_records: DataFrame, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def load_customers(change_records: DataFrame, folder: str) -> DataFrame:
         *(F.coalesce(check, F.lit(False)).alias(name) for name, check in checks.items()),
         birth_date(),
     )
-    return append_new(rows, folder, RECORD_ID)
+    return append_new(rows, folder, RECORD_ID, may_overlap=_not_older_than(change_records))
 
 
 def load_rejects(change_records: DataFrame, folder: str) -> DataFrame:
@@ -89,7 +89,11 @@ def load_rejects(change_records: DataFrame, folder: str) -> DataFrame:
             F.when(lost, "quarantine").otherwise("other_keys").alias("shelf"),
         )
     )
-    return append_new(rows, folder, RECORD_ID, partition_by=["shelf"])
+    return append_new(rows, folder, RECORD_ID, ["shelf"], _not_older_than(change_records))
+
+
+def _not_older_than(records: DataFrame) -> Column:
+    return F.col("record_time") >= records.agg(F.min("record_time")).scalar()
 
 
 @query

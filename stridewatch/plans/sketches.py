@@ -32,7 +32,7 @@ class DailyActivity:
             )
         )
 
-    def active_customers(self, lengths: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    def read(self, lengths: Sequence[int] = (1, 7, 30)) -> DataFrame:
         """For each stored day, the customers of the periods of so many days that end with it."""
         age = F.col("days_ago")
         estimates = [
@@ -76,7 +76,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly numbers of scored customers."""
     activity = DailyActivity(spark, scratch_folder(spark))
     activity.store(valid_events(Dataset(spark, data_dir).risk_records()))
-    return activity.active_customers()
+    return activity.read()
 
 
 @query

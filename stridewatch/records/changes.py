@@ -9,14 +9,14 @@ from pyspark.sql.types import StructType
 
 from stridewatch import schemas
 from stridewatch.functions.payloads import computed_once, json_fields
-from stridewatch.functions.text import as_number, decode_base64, encode_base64, is_finite, utf8
+from stridewatch.functions.text import as_number, decode_base64, encode_base64, is_finite
 
 ENTRY_ORDER = (*schemas.LOG_ORDER, "pos")
 
 
 def payload() -> Column:
-    """A record's value as text."""
-    return utf8(F.col("record_value"))
+    """A record's value for Spark's JSON functions, which read invalid bytes as U+FFFD themselves."""
+    return F.col("record_value").cast("string")
 
 
 def envelopes(records: DataFrame, *fields: str) -> DataFrame:

@@ -45,25 +45,28 @@ def blocks(steps: DataFrame, *aggregates: Column, size: int = STEPS_PER_TEST) ->
     )
 
 
-def assessments(step_events: DataFrame, *aggregates: Column, size: int = STEPS_PER_TEST) -> DataFrame:
-    """One row per full block, with ``started_at``, ``finished_at`` and any further aggregates."""
-    return (
-        blocks(numbered_steps(step_events), *aggregates, size=size)
-        .where(F.col("step_count") == size)
-        .drop("step_count")
-        .withColumnRenamed("last_step_at", "finished_at")
-    )
+def assessments(step_events: DataFrame, size: int = STEPS_PER_TEST) -> DataFrame:
+    """One row per full block of ``size`` steps, with ``started_at`` and ``finished_at``."""
+    return _full_blocks(blocks(numbered_steps(step_events), size=size), size)
 
 
 def timed_assessments(step_events: DataFrame) -> DataFrame:
     """Assessments with ``duration_s``, ``unbroken`` and their ``intervals`` in microseconds."""
-    times = F.sort_array(F.collect_list(epoch_micros(F.col("ts")))).alias("times")
-    intervals = F.expr(f"array({', '.join(f'times[{i + 1}] - times[{i}]' for i in range(INTERVALS))})")
-    duration = (F.array_max("times") - F.array_min("times")) / MICROS_PER_SECOND
+    steps = numbered_steps(step_events).withColumns(
+        {"place": F.pmod("step_no", STEPS_PER_TEST), "micros": epoch_micros(F.col("ts"))}
+    )
+    # One fixed-width aggregate per place avoids the second sort that ``collect_list`` would need.
+    at_place = (f"max(micros) FILTER (WHERE place = {place})" for place in range(STEPS_PER_TEST))
+    times = F.expr(f"array({', '.join(at_place)}) AS times")
+    starts, ends = F.slice("times", 1, INTERVALS), F.slice("times", 2, INTERVALS)
+    measured = computed_once(
+        intervals=F.zip_with(starts, ends, lambda start, end: end - start),
+        duration_s=(F.array_max("times") - F.array_min("times")) / MICROS_PER_SECOND,
+    )
     unbroken = (F.col("duration_s") > 0) & (F.array_max("intervals") <= MAX_PAUSE // MICROSECOND)
     return (
-        assessments(step_events, times)
-        .select(*ASSESSMENT, "finished_at", computed_once(intervals=intervals, duration_s=duration))
+        _full_blocks(blocks(steps, times), STEPS_PER_TEST)
+        .select(*ASSESSMENT, "finished_at", measured)
         .withColumn("unbroken", unbroken)
     )
 
@@ -80,26 +83,33 @@ def gait_features(step_events: DataFrame) -> DataFrame:
     time spent on alternate feet and ``slowdown`` the second half with the first, both as a share of
     the duration. Sums are taken in whole microseconds, so they are exact.
     """
-
-    def total(places: range, term: str = "intervals[{}]") -> Column:
-        return F.expr(" + ".join(term.format(place) for place in places))
-
     half = INTERVALS // 2
     micros = F.col("micros")
-    squares = total(range(INTERVALS), f"pow(intervals[{{}}] - micros / {INTERVALS}, 2)")
-    one_foot, other_foot = total(range(0, 2 * half, 2)), total(range(1, 2 * half, 2))
-    first_half, second_half = total(range(half)), total(range(INTERVALS - half, INTERVALS))
+    mean = micros / INTERVALS
+    squares = _total(F.transform("intervals", lambda interval: F.pow(interval - mean, 2)))
+    paired = F.slice("intervals", 1, 2 * half)
+    limp = _total(F.transform(paired, lambda interval, n: interval * (1 - 2 * F.pmod(n, 2))))
+    tiring = _total(F.slice("intervals", -half, half)) - _total(F.slice("intervals", 1, half))
     return (
         timed_assessments(step_events)
         .where("unbroken")
-        .withColumn("micros", total(range(INTERVALS)))
+        .withColumn("micros", _total(F.col("intervals")))
         .select(
             *ASSESSMENT,
             "duration_s",
             (median_interval() / MICROS_PER_SECOND).alias("median_interval_s"),
             (F.array_max("intervals") / MICROS_PER_SECOND).alias("longest_interval_s"),
-            (F.sqrt(squares / (INTERVALS - 1)) / (micros / INTERVALS)).alias("variation"),
-            (F.abs(one_foot - other_foot) / micros).alias("asymmetry"),
-            ((second_half - first_half) / micros).alias("slowdown"),
+            (F.sqrt(squares / (INTERVALS - 1)) / mean).alias("variation"),
+            (F.abs(limp) / micros).alias("asymmetry"),
+            (tiring / micros).alias("slowdown"),
         )
     )
+
+
+def _full_blocks(all_blocks: DataFrame, size: int) -> DataFrame:
+    full = all_blocks.where(F.col("step_count") == size).drop("step_count")
+    return full.withColumnRenamed("last_step_at", "finished_at")
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)

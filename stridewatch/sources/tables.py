@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,13 +55,24 @@ class MergedTable:
     def next_batch_id(self) -> int:
         return max((piece.last + 1 for piece in self._live_pieces()), default=0)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        where: Column | None = None,
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a batch.
 
-        ``matching`` holds key columns; rows with other keys are dropped before they are merged.
+        Two filters apply to the stored changes, so that only some have to be merged: the condition
+        ``where``, and the keys that ``matching`` holds.
         """
         pieces = [piece for piece in self._live_pieces() if before is None or piece.last < before]
-        return self._read(pieces, matching)
+        changes = self._changes_in(pieces)
+        if where is not None:
+            changes = changes.where(where)
+        if matching is not None:
+            changes = skew_join(changes, matching.distinct(), *matching.columns, how="left_semi")
+        return self._merged(changes) if len(pieces) > 1 else changes.select(*self._schema.names)
 
     def write(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's changes, which are already merged among themselves, and return them."""
@@ -81,7 +92,7 @@ class MergedTable:
         unseen = rows.distinct()
         if batch_id > 0:
             oldest = rows.agg(F.min(time)).scalar()
-            recent = self.read(before=batch_id).where(F.col(time) >= oldest)
+            recent = self.read(before=batch_id, where=F.col(time) >= oldest)
             unseen = unseen.join(recent, rows.columns, "left_anti")
         return self.write(unseen, batch_id)
 
@@ -100,21 +111,19 @@ class MergedTable:
                 live.append(piece)
         return live
 
-    def _read(self, pieces: Sequence[_Piece], matching: DataFrame | None = None) -> DataFrame:
+    def _changes_in(self, pieces: Sequence[_Piece]) -> DataFrame:
         if not pieces:
             return _no_rows(self._spark, self._schema)
         paths = [f"{self._folder.path}/{piece.name}" for piece in pieces]
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        if matching is not None:
-            rows = skew_join(rows, matching.distinct(), *matching.columns, how="left_semi")
-        if self._merge is not None and len(pieces) > 1:
-            rows = self._merge(rows)
-        return rows.select(*self._schema.names)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return (self._merge(changes) if self._merge else changes).select(*self._schema.names)
 
     def _write_piece(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         piece = _Piece(first, last, attempt=len(self._folder.find(f"batches-{first}-{last}-*")))
         self._own_pieces[piece] = _write(rows.select(*self._schema.names), self._folder / piece.name)
-        return self._read([piece])
+        return self._changes_in([piece])
 
     def _fold_before(self, batch_id: int) -> None:
         span = 1
@@ -129,7 +138,7 @@ class MergedTable:
             self._own_pieces.pop(piece).remove()
         folded = [piece for piece in live if batch_id - span <= piece.first < batch_id]
         if len(folded) > 1:
-            self._write_piece(self._read(folded), folded[0].first, folded[-1].last)
+            self._write_piece(self._merged(self._changes_in(folded)), folded[0].first, folded[-1].last)
 
 
 class DatedTable:
@@ -146,8 +155,9 @@ class DatedTable:
 
     def replace(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
         """Make the rows the contents of the dates from ``first`` to ``last``, both included."""
-        numbers = [int(run.partition("_")[0].removeprefix("run=")) for run in self._folder.find("run=*")]
-        run = self._folder / f"run={max(numbers, default=0) + 1:08}_{first}_{last}"
+        earlier = (name.removeprefix("run=").partition("_")[0] for name in self._folder.find("run=*"))
+        number = max(map(int, earlier), default=0) + 1
+        run = self._folder / f"run={number:08}_{first}_{last}"
         _write(rows.hint("rebalance", self._date_column), run, partition_by=[self._date_column])
 
     def read(self) -> DataFrame:
@@ -165,14 +175,22 @@ class DatedTable:
 
 
 def append_new(
-    rows: DataFrame, folder: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    may_overlap: Column | None = None,
 ) -> DataFrame:
-    """Append the rows whose keys a plain Parquet folder does not hold yet; return all it holds."""
-    spark, schema = rows.sparkSession, rows.schema
-    if Folder(spark, folder).has_contents():
-        rows = rows.join(spark.read.schema(schema).parquet(folder), list(keys), "left_anti")
+    """Append the rows whose keys a plain Parquet folder does not hold yet; return all it holds.
+
+    ``may_overlap`` narrows the stored rows that have to be searched.
+    """
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if Folder(rows.sparkSession, folder).has_contents():
+        stored = reader.parquet(folder).where(F.lit(True) if may_overlap is None else may_overlap)
+        rows = rows.join(stored, list(keys), "left_anti")
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(schema).parquet(folder)
+    return reader.parquet(folder)
 
 
 def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> OwnFolder:

@@ -126,9 +126,8 @@ class SilenceAlerts(_AlertJob):
         self._seen.write(_last_seen(spells), batch_id)
 
         alert_at = F.col("last_seen_at") + self._silence
-        pending = self._seen.read(before=batch_id).where(
-            alert_at >= self._clock.read(before=batch_id).scalar()
-        )
+        not_yet_raised = alert_at >= self._clock.read(before=batch_id).scalar()
+        pending = self._seen.read(before=batch_id, where=not_yet_raised)
         next_seen = F.lead("seen_at").over(Window.partitionBy("customer").orderBy("last_seen_at"))
         silences = (
             spells.unionByName(pending.withColumn("seen_at", F.col("last_seen_at")))

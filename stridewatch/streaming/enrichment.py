@@ -20,13 +20,12 @@ class StaticEnrichment(AppendJob):
     ``profiles`` has one ``birthDay`` per ``email``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         fields = "customer string, score string, birthYear string"
         super().__init__(spark, folder, f"partition_no long, record_offset long, {fields}")
-        self._profiles = profiles
 
-    def prepare(self, risk_records: DataFrame) -> DataFrame:
-        customers = self._profiles.select(F.col("email").alias("customer"), birth_year_text())
+    def prepare(self, risk_records: DataFrame, profiles: DataFrame) -> DataFrame:
+        customers = profiles.select(F.col("email").alias("customer"), birth_year_text())
         enriched = skew_join(risk_events(risk_records), stage(customers), "customer", how="left")
         return enriched.select(*RECORD_ID, "customer", "score", "birthYear")
 
@@ -35,7 +34,7 @@ class RevisedFeed(TableJob):
     """Keeps one joined row per reading, revised when the score or the birthday is corrected.
 
     Readings and profiles have tables of their own, so a score waits for its customer across stops.
-    A batch joins its new readings to all profiles, and its new profiles to the earlier readings.
+    A batch joins only the rows of the customers that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -60,10 +59,13 @@ class RevisedFeed(TableJob):
         )
         new_readings = self._readings.write(_newest_parts(events), batch_id)
         new_profiles = self._profiles.write(writes, batch_id)
-        changes = skew_join(new_readings, self._profiles.read(), "customer")
+        changes = skew_join(new_readings, new_profiles, "customer")
         if batch_id > 0:
-            earlier = self._readings.read(before=batch_id, matching=new_profiles.select("customer"))
-            changes = _newest_parts(changes.unionByName(skew_join(earlier, new_profiles, "customer")))
+            old_profiles = self._profiles.read(before=batch_id, matching=new_readings.select("customer"))
+            old_readings = self._readings.read(before=batch_id, matching=new_profiles.select("customer"))
+            added = skew_join(new_readings, old_profiles, "customer")
+            revised = skew_join(old_readings, new_profiles, "customer")
+            changes = _newest_parts(changes.unionByName(added).unionByName(revised))
         self._joined.write(changes, batch_id)
 
     def read(self) -> DataFrame:
@@ -87,8 +89,8 @@ def _newest_parts(rows: DataFrame) -> DataFrame:
 def stream_risk_static_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every risk record with the birth year of its customer's current profile, if there is one."""
     data = Dataset(spark, data_dir)
-    job = StaticEnrichment(spark, scratch_folder(spark), current_profiles(data.change_records()))
-    return job.catch_up(data.risk_topic)
+    job = StaticEnrichment(spark, scratch_folder(spark))
+    return job.catch_up(data.risk_topic, current_profiles(data.change_records()))
 
 
 @query

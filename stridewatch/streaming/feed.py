@@ -30,7 +30,8 @@ from stridewatch.streaming.salting import Salting, same_customer
 def joined_stream(risk_records: DataFrame, change_records: DataFrame, salting: Salting) -> DataFrame:
     """One row per pair of a risk event and a profile write of its customer, whichever came first."""
     events = salting.salt_events(risk_events(risk_records)).select("customer", "score", "salt")
-    profiles = salting.salt_profiles(profile_writes(change_records).select("email", birth_year_text()))
+    writes = salting.salt_profiles(profile_writes(change_records))
+    profiles = writes.select("email", birth_year_text(), "profile_salt")
     return profiles.join(events, same_customer()).select(*schemas.FEED_ROW.names)
 
 
@@ -44,7 +45,7 @@ def start_feed(
     salting: Salting | None = None,
 ) -> StreamingQuery:
     """Publish each joined row as JSON, keyed by its customer."""
-    salting = Salting.for_checkpoint(spark, checkpoint, risks, salting)
+    salting = Salting.for_checkpoint(spark, checkpoint, risks, changes, salting)
     rows = joined_stream(risks.read_stream(spark), changes.read_stream(spark), salting)
     return start(keyed_json(rows, "customer"), sink, checkpoint, trigger)
 
@@ -63,7 +64,7 @@ def replay_with_restarts(
     for run_no, delivery in enumerate(deliveries, 1):
         for records, topic in zip(delivery, (risks, changes)):
             records.write.mode("append").parquet(topic.path)
-        salting = Salting.for_checkpoint(spark, checkpoint, risks)
+        salting = Salting.for_checkpoint(spark, checkpoint, risks, changes)
         rows = joined_stream(risks.read_stream(spark), changes.read_stream(spark), salting)
         numbered = rows.select(F.lit(run_no).alias("run_no"), "*")
         start(numbered, output, checkpoint, CATCH_UP).awaitTermination()

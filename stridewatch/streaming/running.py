@@ -76,8 +76,8 @@ class StreamJob(ABC):
         self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The rows to write or work on, from the streams of the job's sources."""
+    def prepare(self, *inputs: DataFrame) -> DataFrame:
+        """The stream of rows to write or work on. Its parameters are the inputs of ``start``."""
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -87,13 +87,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, *sources: Source, trigger: Trigger = LIVE) -> StreamingQuery:
-        stream = self.prepare(*(source.read_stream(self.spark) for source in sources))
-        return start(stream, self, self.checkpoint, trigger)
+    def start(self, *inputs: Source | DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
+        """Start or resume the job. Sources are followed as streams; DataFrames are used as given."""
+        frames = (each if isinstance(each, DataFrame) else each.read_stream(self.spark) for each in inputs)
+        return start(self.prepare(*frames), self, self.checkpoint, trigger)
 
-    def catch_up(self, *sources: Source) -> DataFrame:
+    def catch_up(self, *inputs: Source | DataFrame) -> DataFrame:
         """Process everything that the sources hold now, and return the result."""
-        self.start(*sources, trigger=CATCH_UP).awaitTermination()
+        self.start(*inputs, trigger=CATCH_UP).awaitTermination()
         return self.read()
 
 

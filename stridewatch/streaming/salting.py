@@ -1,19 +1,22 @@
-"""Spreading a customer's events over the partitions of a stream-stream join.
+"""Spreading one customer's rows over the partitions of a stream-stream join.
 
-Adaptive execution cannot split stateful partitions, so the join key gets a salt. Each event takes
-one of its customer's salts and each profile write is repeated for all of them, which gives every
-pair exactly once.
+Adaptive execution cannot split stateful partitions, so each customer gets a grid of join keys. An
+event picks one row of the grid and is repeated along it; a profile write picks one column and is
+repeated down it. Every pair meets in exactly one cell. For most customers the grid is a single
+column of a few rows, so events are stored once and the far rarer writes a few times.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridewatch.records.customers import profile_writes
 from stridewatch.records.risks import risk_events
-from stridewatch.schemas import RECORD_ID
+from stridewatch.schemas import LOG_ORDER
+from stridewatch.session import shuffle_partitions
 from stridewatch.sources.tables import MergedTable
 from stridewatch.sources.topics import Topic
 
@@ -22,68 +25,104 @@ BUSY_SHARE = 0.01
 SALTS_PER_PARTITION = 8
 SAMPLED_RECORDS = 5_000
 
+_SCHEMA = "often_scored map<string, int>, often_written map<string, int>, usual int"
+
 
 @dataclass(frozen=True)
 class Salting:
-    """The number of salts for each ``busy`` customer, and for all others."""
+    """Into how many parts to divide the events, or the writes, of busy customers.
+
+    The events of all other customers are divided into ``usual`` parts.
+    """
 
-    busy: Mapping[str, int] = field(default_factory=dict)
+    often_scored: Mapping[str, int] = field(default_factory=dict)
+    often_written: Mapping[str, int] = field(default_factory=dict)
     usual: int = USUAL_SALTS
 
     @classmethod
-    def from_sample(cls, risk_records: DataFrame) -> "Salting":
-        """Give each customer with a percent of the records (at most 100) its share of the tasks."""
-        total = risk_records.count()
-        if total == 0:
-            return cls()
-        sampled = min(total, SAMPLED_RECORDS)
-        shares = (
-            risk_events(risk_records.sample(fraction=sampled / total, seed=0))
-            .groupBy("customer")
-            .agg((F.count("*") / sampled).alias("share"))
-            .where(F.col("customer").isNotNull() & (F.col("share") >= BUSY_SHARE))
+    def from_backlog(cls, risk_records: DataFrame, change_records: DataFrame) -> "Salting":
+        """Give each customer with a percent of a topic's records its share of the tasks."""
+        return cls(
+            often_scored=_busy_customers(risk_records, risk_events, "customer"),
+            often_written=_busy_customers(change_records, profile_writes, "email"),
         )
-        partitions = int(risk_records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = {c: math.ceil(s * partitions * SALTS_PER_PARTITION) for c, s in shares.collect()}
-        return cls({customer: count for customer, count in salts.items() if count > USUAL_SALTS})
 
     @classmethod
     def for_checkpoint(
-        cls, spark: SparkSession, checkpoint: str, risks: Topic, wanted: "Salting | None" = None
+        cls,
+        spark: SparkSession,
+        checkpoint: str,
+        risks: Topic,
+        changes: Topic,
+        wanted: "Salting | None" = None,
     ) -> "Salting":
         """The salting that a join's stored state was built with.
 
-        The first start fixes it: ``wanted`` if given, otherwise one fitted to the topic's backlog.
+        The first start fixes it: ``wanted`` if given, otherwise one fitted to the topics' backlog.
         """
-        saved = MergedTable(spark, f"{checkpoint}/salting", "busy map<string, int>, usual int")
+        saved = MergedTable(spark, f"{checkpoint}/salting", _SCHEMA)
         if saved.next_batch_id() > 0:
             fixed = cls(**saved.read().first().asDict())
             if wanted not in (None, fixed):
                 raise ValueError(f"{checkpoint} holds state that was built with {fixed}.")
             return fixed
-        salting = wanted or cls.from_sample(risks.read(spark))
-        row = spark.range(1, numPartitions=1)
-        saved.replace(row.withColumns({"busy": salting._busy_map(), "usual": F.lit(salting.usual)}))
+        salting = wanted or cls.from_backlog(risks.read(spark), changes.read(spark))
+        saved.replace(
+            spark.range(1, numPartitions=1).select(
+                _as_map(salting.often_scored).alias("often_scored"),
+                _as_map(salting.often_written).alias("often_written"),
+                F.lit(salting.usual).alias("usual"),
+            )
+        )
         return salting
 
     def salt_events(self, events: DataFrame) -> DataFrame:
-        """Add a ``salt`` that depends only on the record, so a retried task picks the same."""
-        spread = F.xxhash64(*RECORD_ID, "record_value")
-        return events.withColumn("salt", F.pmod(spread, self._salts("customer")).cast("int"))
+        """Add the ``salt`` of each cell in the event's row."""
+        rows, columns = self._grid("customer")
+        first = _pick(rows, "riskDate") * columns
+        return events.withColumn("salt", F.explode(F.sequence(first, first + columns - 1)))
 
-    def salt_profiles(self, profiles: DataFrame) -> DataFrame:
-        """Repeat each profile with every ``profile_salt`` of its email."""
-        every_salt = F.sequence(F.lit(0), self._salts("email") - 1)
-        return profiles.withColumn("profile_salt", F.explode(every_salt))
+    def salt_profiles(self, writes: DataFrame) -> DataFrame:
+        """Add the ``profile_salt`` of each cell in the write's column."""
+        rows, columns = self._grid("email")
+        cells = F.sequence(_pick(columns, "birthDay"), rows * columns - 1, columns)
+        return writes.withColumn("profile_salt", F.explode(cells))
 
-    def _salts(self, customer: str) -> Column:
-        return F.coalesce(F.try_element_at(self._busy_map(), F.col(customer)), F.lit(self.usual))
+    def _grid(self, customer: str) -> tuple[Column, Column]:
+        def parts(busy: Mapping[str, int], otherwise: int) -> Column:
+            return F.coalesce(F.try_element_at(_as_map(busy), F.col(customer)), F.lit(otherwise))
 
-    def _busy_map(self) -> Column:
-        items = (F.lit(item) for pair in self.busy.items() for item in pair)
-        return F.create_map(*items).cast("map<string, int>")
+        return parts(self.often_scored, self.usual), parts(self.often_written, 1)
 
 
 def same_customer() -> Column:
     """The join condition of salted events and salted profiles."""
     return (F.col("customer") == F.col("email")) & (F.col("salt") == F.col("profile_salt"))
+
+
+def _pick(choices: Column, field_name: str) -> Column:
+    """A choice that depends only on the record, so that a retried task makes the same."""
+    return F.pmod(F.hash(*LOG_ORDER, field_name), choices)
+
+
+def _as_map(parts: Mapping[str, int]) -> Column:
+    return F.create_map(*(F.lit(item) for pair in parts.items() for item in pair)).cast("map<string, int>")
+
+
+def _busy_customers(
+    records: DataFrame, decode: Callable[[DataFrame], DataFrame], customer: str
+) -> dict[str, int]:
+    """The parts for customers with a large share of a sample. There are about a hundred at most."""
+    total = records.count()
+    if total == 0:
+        return {}
+    sampled = min(total, SAMPLED_RECORDS)
+    shares = (
+        decode(records.sample(fraction=sampled / total, seed=0))
+        .groupBy(customer)
+        .agg((F.count(customer) / sampled).alias("share"))
+        .where(F.col("share") >= BUSY_SHARE)
+    )
+    all_parts = SALTS_PER_PARTITION * shuffle_partitions(records.sparkSession)
+    parts = {name: math.ceil(share * all_parts) for name, share in shares.collect()}
+    return {name: count for name, count in parts.items() if count > USUAL_SALTS}

@@ -73,7 +73,7 @@ class LiveAssessments(_StepJob):
         """The new steps and the stored ones that they may move, with their new numbers."""
         resumed = stage(new_steps.groupBy("customer").agg(F.min("ts").alias("resumed_at")))
         oldest = resumed.agg(F.min("resumed_at")).scalar()
-        recent = self._steps.read(before=batch_id).where(F.col("ts") >= oldest)
+        recent = self._steps.read(before=batch_id, where=F.col("ts") >= oldest)
         moved = stage(
             skew_join(recent, resumed, "customer")
             .where(F.col("ts") >= F.col("resumed_at"))

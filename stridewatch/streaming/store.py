@@ -17,7 +17,7 @@ from stridewatch.records.customers import birth_year_text, profile_writes
 from stridewatch.schemas import LOG_ORDER, LOG_POSITION_DDL
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder
-from stridewatch.sources.topics import Source
+from stridewatch.sources.topics import Topic
 from stridewatch.streaming.running import LIVE, TableJob, Trigger
 
 
@@ -60,19 +60,18 @@ def _merge_customers(rows: DataFrame) -> DataFrame:
 class SortedSetReplica(TableJob):
     """Keeps the sorted sets: a ``dump`` of the store, with the adds of the change feed merged in."""
 
-    def __init__(self, spark: SparkSession, folder: str, dump: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._dump = dump
         last_add = f"last_add struct<{LOG_POSITION_DDL}, pos int, score double>"
         schema = f"set_key string, member string, dump_score double, {last_add}"
         self._members = self._table("members", schema, _merge_members)
 
-    def start(self, *sources: Source, trigger: Trigger = LIVE) -> StreamingQuery:
+    def start(self, changes: Topic, dump: DataFrame, *, trigger: Trigger = LIVE) -> StreamingQuery:
         """The first start loads the dump, as the table's batch 0; the stream's batches follow it."""
         if self._members.next_batch_id() == 0:
-            dumped = self._dump.withColumnRenamed("score", "dump_score")
+            dumped = dump.withColumnRenamed("score", "dump_score")
             self._members.write(self._members.read().unionByName(dumped, allowMissingColumns=True), 0)
-        return super().start(*sources, trigger=trigger)
+        return super().start(changes, trigger=trigger)
 
     def prepare(self, change_records: DataFrame) -> DataFrame:
         return set_adds(change_records).select(
@@ -114,7 +113,7 @@ class SetSizes(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "set_key string, adds long, last_written_at timestamp_ntz, members long"
-        self._sizes = self._table("sizes", schema, lambda rows: last_per_key(rows, ["set_key"], ["adds"]))
+        self._sizes = self._table("sizes", schema, _newest_sizes)
 
     def prepare(self, change_records: DataFrame) -> DataFrame:
         # Members are hashed because the sketch would skip an empty string.
@@ -136,6 +135,10 @@ class SetSizes(TableJob):
         return self._sizes.read()
 
 
+def _newest_sizes(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, ["set_key"], ["adds"])
+
+
 @query
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per customer, upserted from the change feed."""
@@ -146,7 +149,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sorted_set_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted sets after the change feed is merged into the store's dump."""
     data = Dataset(spark, data_dir)
-    return SortedSetReplica(spark, scratch_folder(spark), data.set_dump()).catch_up(data.change_topic)
+    return SortedSetReplica(spark, scratch_folder(spark)).catch_up(data.change_topic, data.set_dump())
 
 
 @query

@@ -81,15 +81,16 @@ class DecadeWindows(TableJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        decade = F.col("birth_year") - F.pmod("birth_year", 10)
-        self._decades = stage(customers.select("customer", decade.alias("birth_decade")))
+        self._decades: DataFrame | None = None
         self._windows = self._table(
             "windows", f"window_start timestamp_ntz, birth_decade int, {_STATISTICS}", _merge_decades
         )
 
-    def prepare(self, risk_records: DataFrame) -> DataFrame:
+    def prepare(self, risk_records: DataFrame, customers: DataFrame) -> DataFrame:
+        decade = F.col("birth_year") - F.pmod("birth_year", 10)
+        self._decades = stage(customers.select("customer", decade.alias("birth_decade")))
         return first_copies(valid_events(risk_records).select(*READING))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -136,5 +137,5 @@ def stream_risk_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_sliding_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """A moving seven-day view of risk for each decade of birth."""
     data = Dataset(spark, data_dir)
-    job = DecadeWindows(spark, scratch_folder(spark), birth_years(data.change_records()))
-    return job.catch_up(data.risk_topic)
+    job = DecadeWindows(spark, scratch_folder(spark))
+    return job.catch_up(data.risk_topic, birth_years(data.change_records()))

@@ -6,7 +6,6 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from stridewatch.catalog import equivalent_sql
 from stridewatch.plans import engagement, feed, identity, ingest, sorted_sets, topic_health
@@ -19,7 +18,7 @@ from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.topics import FolderTopic
 from tests.brute_force import edit_distance
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import SECOND, START, b64, customer, envelope, odd_tables, records
+from tests.made_up import DAY, SECOND, START, b64, customer, envelope, odd_tables, records, risk
 
 
 @pytest.fixture
@@ -27,14 +26,18 @@ def data(spark, odd_dir):
     return Dataset(spark, odd_dir)
 
 
-def test_a_backfill_replaces_its_own_dates_and_keeps_the_others(data, odd_dir, tmp_path):
-    risks, changes = data.risk_records(), data.change_records()
-    april = date(2024, 4, 1), date(2024, 4, 30)
-    everything = rows_of(feed.backfill(risks, changes, str(tmp_path)))
-    emptied = feed.backfill(risks, changes.limit(0), str(tmp_path), *april)
-    assert_same_rows(emptied, [row for row in everything if row[0].month != 4])
-    restored = feed.backfill(risks, changes, str(tmp_path), *april)
-    assert_matches_sql(restored, equivalent_sql(feed.risk_feed_backfill), odd_dir)
+def test_a_backfill_replaces_its_own_dates_and_keeps_the_others(spark, tmp_path):
+    def born(year):
+        return records(spark, envelope(customer("a", year)))
+
+    days = [START + n * DAY for n in range(3)]
+    risks = records(spark, *((day, risk("a")) for day in days))
+    stored = feed.StoredFeed(spark, str(tmp_path))
+    stored.backfill(risks, born("1950"))
+    for _ in range(2):
+        stored.backfill(risks, born("1951"), days[1].date(), days[1].date())
+    expected = [(day.date(), year) for day, year in zip(days, ["1950", "1951", "1950"])]
+    assert rows_of(stored.read(), "feed_date", "birthYear") == expected
 
 
 @pytest.mark.parametrize("load", [ingest.load_envelopes, ingest.load_customers, ingest.load_rejects])
@@ -75,10 +78,10 @@ def test_compaction_keeps_the_sets_and_is_final(spark, data, tmp_path):
 
 def test_the_overview_is_replaced_whole(spark, data, tmp_path):
     no_steps, no_risks = data.step_events().limit(0), records(spark)
+    table = engagement.Overview(spark, str(tmp_path))
     for email in ("old@x", "new@x"):
-        changes = records(spark, envelope(customer(email)))
-        table = engagement.publish_overview(no_steps, no_risks, changes, str(tmp_path))
-    assert rows_of(table, "customer") == [("new@x",)]
+        table.publish(no_steps, no_risks, records(spark, envelope(customer(email))))
+    assert rows_of(table.read(), "customer") == [("new@x",)]
 
 
 def test_likely_duplicates_are_all_pairs_within_two_edits(spark):

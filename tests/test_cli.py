@@ -2,10 +2,11 @@
 
 import inspect
 
+import pyarrow.parquet as pq
 import pytest
 
 from stridewatch import cli
-from stridewatch.commands import COMMANDS
+from stridewatch.commands import COMMANDS, TABLES
 from stridewatch.plans.decoding import as_text
 from stridewatch.plans.feed import risk_feed
 from stridewatch.sources.topics import FolderTopic
@@ -26,6 +27,7 @@ def run(spark, odd_dir, tmp_path, monkeypatch, capsys):
         "text": "SELECT customer FROM CustomerRisk",
         "name": "risk_scores",
         "data": odd_dir,
+        "table": "graph",
     }
 
     def run_command(name: str, *more: str) -> str:
@@ -40,16 +42,22 @@ def run(spark, odd_dir, tmp_path, monkeypatch, capsys):
     return run_command
 
 
-@pytest.mark.parametrize("name", COMMANDS)
-def test_every_command_prints_or_writes_rows(run, name, odd_dir, tmp_path):
-    source = ["--topic", f"{odd_dir}/risk_topic.parquet"] if name in ("archive", "graph") else []
-    assert BUSY in run(name, *source) or any(tmp_path.rglob("*.parquet"))
+@pytest.mark.parametrize("name", [name for name in COMMANDS if name not in ("feed", "graph", "show")])
+def test_every_command_prints_or_writes_rows(spark, run, name, odd_dir, tmp_path):
+    printed = run(name, *(["--topic", f"{odd_dir}/risk_topic.parquet"] if name == "archive" else []))
+    if name in TABLES:
+        run("show", "--table", name, "--output", f"{tmp_path}/shown")
+        assert not spark.read.parquet(f"{tmp_path}/shown").isEmpty()
+    else:
+        assert BUSY in printed or any(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
 
 
-def test_the_feed_goes_to_a_folder(spark, run, odd_dir, tmp_path):
+def test_the_feed_goes_to_a_folder_and_on_to_the_graph(spark, run, odd_dir, tmp_path):
     run("feed", "--busy", f"{BUSY}=12")
     published = as_text(FolderTopic(f"{tmp_path}/sink").read(spark))
     assert_same_rows(published, risk_feed(spark, odd_dir))
+    run("graph", "--topic", f"{tmp_path}/sink")
+    assert "1950" in run("show")
 
 
 def test_the_feed_goes_to_the_console(run):

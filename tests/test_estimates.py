@@ -45,7 +45,7 @@ def test_active_customers_of_odd_tables(spark, odd_dir):
 def test_active_customers_beyond_what_a_sketch_holds_exactly(spark, points, tmp_path):
     sketches.DailyActivity(spark, str(tmp_path)).store(points)
     stored = sketches.DailyActivity(spark, str(tmp_path))
-    assert_close_to_exact_activity(stored.active_customers(), points)
+    assert_close_to_exact_activity(stored.read(), points)
 
 
 def test_heavy_customers_stand_out_among_many(spark):

@@ -12,17 +12,18 @@ from stridewatch.catalog import equivalent_sql
 from stridewatch.plans.decoding import as_text
 from stridewatch.plans.feed import risk_feed
 from stridewatch.records.changes import set_adds
-from stridewatch.records.customers import birth_years, current_profiles
+from stridewatch.records.customers import birth_years, current_profiles, profile_writes
+from stridewatch.records.risks import risk_events as risk_fields
 from stridewatch.schemas import LOG_ORDER
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.topics import FolderTopic, open_steps
 from stridewatch.streaming import alerts, enrichment, monitors, risk_events, steps, store, windows
 from stridewatch.streaming.archive import TopicArchive
 from stridewatch.streaming.bounded_feed import BoundedFeed, Reach, stream_risk_feed_time_bound
-from stridewatch.streaming.feed import replay_with_restarts, start_feed
+from stridewatch.streaming.feed import joined_stream, replay_with_restarts, start_feed
 from stridewatch.streaming.graph import RiskGraph, stream_risk_graph
 from stridewatch.streaming.running import CATCH_UP
-from stridewatch.streaming.salting import USUAL_SALTS, Salting
+from stridewatch.streaming.salting import Salting
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.made_up import (
     BUSY,
@@ -71,13 +72,13 @@ def lose_last_commit(checkpoint: Path) -> None:
         (checkpoint / "commits" / name).unlink(missing_ok=True)
 
 
-def run_in_parts(new_job, arrivals: Arrivals):
+def run_in_parts(new_job, arrivals: Arrivals, *fixed_inputs):
     """Start a new instance for each part. The second one crashes, so its batch is replayed."""
     for part in arrivals:
         job = new_job()
-        job.start(*arrivals.sources, trigger=CATCH_UP).awaitTermination()
+        job.start(*arrivals.sources, *fixed_inputs, trigger=CATCH_UP).awaitTermination()
         if part == 1:
-            lose_last_commit(Path(job.folder, "checkpoint"))
+            lose_last_commit(Path(job.checkpoint))
     return job
 
 
@@ -123,7 +124,7 @@ def test_stops_and_replays_change_nothing(
 )
 def test_jobs_with_a_fixed_input_resume(spark, odd_dir, tmp_path, job_type, function, table, fixed_input):
     fixed = fixed_input(Dataset(spark, odd_dir))
-    job = run_in_parts(lambda: job_type(spark, f"{tmp_path}/job", fixed), Arrivals(tmp_path, table))
+    job = run_in_parts(lambda: job_type(spark, f"{tmp_path}/job"), Arrivals(tmp_path, table), fixed)
     assert_matches_sql(job.read(), equivalent_sql(function), odd_dir)
 
 
@@ -165,13 +166,22 @@ def test_scores_wait_for_their_customer_and_an_idle_start_adds_nothing(spark, tm
     ]
 
 
-def test_salting_spreads_the_busy_account_and_is_fixed_by_the_first_start(spark, odd_dir, tmp_path):
-    risks = Dataset(spark, odd_dir).risk_topic
-    first = Salting.for_checkpoint(spark, str(tmp_path), risks)
-    assert first.busy[BUSY] > 4 * USUAL_SALTS
-    assert Salting.for_checkpoint(spark, str(tmp_path), FolderTopic("never read")) == first
+def test_salting_is_fixed_by_the_first_start(spark, odd_dir, tmp_path):
+    data, unread = Dataset(spark, odd_dir), FolderTopic("never read")
+    first = Salting.for_checkpoint(spark, str(tmp_path), data.risk_topic, data.change_topic)
+    assert Salting.for_checkpoint(spark, str(tmp_path), unread, unread) == first
     with pytest.raises(ValueError, match="holds state"):
-        Salting.for_checkpoint(spark, str(tmp_path), risks, Salting({BUSY: 2}))
+        Salting.for_checkpoint(spark, str(tmp_path), unread, unread, Salting({BUSY: 2}))
+
+
+def test_salting_spreads_whichever_side_is_busy(spark):
+    risks = records(spark, *[risk("scored")] * 2000, risk("written"))
+    changes = records(spark, *[envelope(customer("written"))] * 2000, envelope(customer("scored")))
+    salting = Salting.from_backlog(risks, changes)
+    events = salting.salt_events(risk_fields(risks)).groupBy("customer", "salt")
+    writes = salting.salt_profiles(profile_writes(changes)).groupBy("email", "profile_salt")
+    assert max(row["count"] for cells in (events, writes) for row in cells.count().collect()) < 100
+    assert joined_stream(risks, changes, salting).count() == 4000
 
 
 def test_bounded_feed_resumes(spark, odd_dir, tmp_path):
