@@ -7,7 +7,11 @@ generators of exactly one row. A ``select`` takes one of them.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+# Spark copies a text into this field if anything in it could not be read.
+_SUSPECT = StructField("_suspect", StringType())
+_PARSING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _SUSPECT.name}
 
 
 def json_fields(text: Column, schema: StructType, *names: str) -> Column:
@@ -15,11 +19,14 @@ def json_fields(text: Column, schema: StructType, *names: str) -> Column:
 
     Missing and mistyped fields are null, and so are all fields of anything but an object.
     """
-    if all(field.dataType == StringType() for field in schema):
-        fields = F.json_tuple(text, *schema.names)
-    else:
-        fields = F.inline(F.array(F.from_json(text, schema)))
-    return fields.alias(*(names or schema.names))
+
+    def only_if_whole(parsed: Column) -> Column:
+        # Spark salvages fields from some cut-off texts just as from objects with a mistyped field.
+        suspect = parsed[_SUSPECT.name]
+        return F.when(suspect.isNull() | is_json_object(suspect), parsed.dropFields(_SUSPECT.name))
+
+    parsed = F.from_json(text, StructType([*schema, _SUSPECT]), _PARSING)
+    return F.inline(F.transform(F.array(parsed), only_if_whole)).alias(*(names or schema.names))
 
 
 def computed_once(**columns: Column) -> Column:
@@ -29,7 +36,8 @@ def computed_once(**columns: Column) -> Column:
 
 def is_json_object(text: Column, *parsed_fields: str) -> Column:
     """Whether the text is a JSON object. Any field already read from it spares a second parse."""
-    answer = F.json_object_keys(text).isNotNull()
+    nothing_suspect = F.struct(F.lit(None).cast("string").alias(_SUSPECT.name))
+    answer = F.from_json(text, StructType([_SUSPECT]), _PARSING).eqNullSafe(nothing_suspect)
     for field in parsed_fields:
         answer = F.col(field).isNotNull() | answer
     return answer

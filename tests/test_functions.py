@@ -75,7 +75,7 @@ def test_scores_keep_their_shortest_spelling(spark):
 
 
 def test_only_whole_objects_are_read(spark):
-    unreadable = [None, "", '[{"customer":"a"}]', '{"customer":"a",', '"customer"', b"\xff"]
+    unreadable = [None, "", '[{"customer":"a"}]', '{"customer":"a",', '"customer"', '{"customer":"a\n"}', b"\xff"]
     events = risk_events(records(spark, b'{"customer":"a\xff"}', '{"Customer":"a"}', *unreadable))
     readable = payloads.is_json_object(text.utf8(F.col("record_value")), "customer")
     assert events.select("customer", readable).collect() == [
@@ -85,6 +85,13 @@ def test_only_whole_objects_are_read(spark):
     ]
 
 
+def test_no_field_is_salvaged_from_a_cut_off_envelope(spark):
+    whole = envelope(customer("a"), "b", ch=False, zsetEntries=[{"element": "YQ=="}])
+    cut_off = [whole[:length] for length in range(len(whole))] + [whole.replace("}]", "]", 1)]
+    parsed = envelopes(records(spark, *cut_off))
+    assert parsed.dropna(how="all", subset=schemas.ENVELOPE.names).isEmpty()
+
+
 def test_a_mistyped_envelope_field_spoils_no_other(spark):
     value = '{"incr":"no","zSetEntries":{},"Ch":true,"zsetEntries":[{}],"expiredValue":900}'
     parsed = envelopes(records(spark, value)).select(*schemas.ENVELOPE.names).first().asDict()

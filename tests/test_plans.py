@@ -26,9 +26,9 @@ def data(spark, odd_dir):
 
 def test_filters_do_not_repeat_parsing(data):
     customers = plan_of(profile_writes(data.change_records()))
-    assert (customers.count("from_json("), customers.count("json_tuple(")) == (1, 1)
+    assert customers.count("array(from_json(") == 2
     events = plan_of(valid_events(data.risk_records()))
-    assert (events.count("json_tuple("), events.count("RLIKE(")) == (1, 2)
+    assert (events.count("array(from_json("), events.count("RLIKE(")) == (1, 2)
 
 
 def test_the_feed_reads_only_payloads_and_stays_in_the_jvm(spark, odd_dir):
