@@ -9,6 +9,9 @@ from stridewatch.functions.times import epoch_micros
 from stridewatch.operators.sequences import Sequences
 from stridewatch.sources.scratch import stage
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+BYTES_PER_HASHED_ROW = 48
+
 
 def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution is always free to split.
@@ -26,6 +29,26 @@ def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner")
     )
 
 
+def lookup_join(facts: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join many facts to a table that is much smaller but grows with the data.
+
+    The table is measured. If it fits in ``MAX_BROADCAST_BYTES`` the facts are not shuffled at all;
+    otherwise this is a ``skew_join``. A table that Spark would broadcast anyway is left to Spark.
+    """
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if 0 <= threshold < int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()):
+        table = stage(table)
+        if _fits_in_broadcast(table):
+            return facts.join(F.broadcast(table), list(keys), how)
+    return skew_join(facts, table, *keys, how=how)
+
+
+def _fits_in_broadcast(table: DataFrame) -> bool:
+    room = MAX_BROADCAST_BYTES - table.count() * BYTES_PER_HASHED_ROW
+    contents = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return room >= 0 and table.agg(contents).first()[0] <= room
+
+
 def as_of_join(
     left: DataFrame,
     right: DataFrame,

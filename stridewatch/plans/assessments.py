@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
-from stridewatch.operators.joins import as_of_join, skew_join
+from stridewatch.operators.joins import as_of_join, lookup_join
 from stridewatch.operators.percentiles import exact_percentiles
 from stridewatch.records.customers import birth_years
 from stridewatch.records.risks import readings
@@ -24,7 +24,7 @@ def scorable(tests: DataFrame, first_scored: int = FIRST_SCORED_TEST) -> DataFra
     gates = later.where(F.col("assessment_no") == first_scored).select(
         "customer", F.col("finished_at").alias("eligible_since")
     )
-    return skew_join(later, gates, "customer")
+    return lookup_join(later, gates, "customer")
 
 
 def with_published_score(tests: DataFrame, scores: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def duration_norms(timed_tests: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact percentiles of the duration of unbroken tests, by age band at the time of the test."""
     age = F.year("finished_at") - F.col("birth_year")
     tests = stage(
-        skew_join(timed_tests.where("unbroken"), customers, "customer").select(
+        lookup_join(timed_tests.where("unbroken"), customers, "customer").select(
             "customer", "duration_s", (age - F.pmod(age, NORM_BAND_YEARS)).alias("age_band")
         )
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from stridewatch import schemas
 from stridewatch.catalog import query
-from stridewatch.functions.payloads import json_fields, keyed_json
+from stridewatch.functions.payloads import keyed_json
 from stridewatch.functions.text import decode_base64, utf8
 from stridewatch.records.changes import envelopes, first_element
-from stridewatch.records.customers import birth_year_text, profile_writes
+from stridewatch.records.customers import birth_year_text, profile_writes, with_customer_fields
 from stridewatch.records.risks import risk_events
 from stridewatch.schemas import RECORD_ID
 from stridewatch.sources.dataset import Dataset
@@ -54,8 +54,8 @@ def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def parse_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer fields, if any, in the first member of every change record."""
-    fields = json_fields(F.col("member"), schemas.CUSTOMER)
-    return decode_payload(spark, data_dir).select(*RECORD_ID, fields)
+    parsed = with_customer_fields(decode_payload(spark, data_dir), F.col("member"))
+    return parsed.select(*RECORD_ID, *schemas.CUSTOMER.names)
 
 
 @query

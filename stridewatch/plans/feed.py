@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stridewatch import schemas
 from stridewatch.catalog import query
 from stridewatch.functions.payloads import keyed_json
-from stridewatch.operators.joins import skew_join
+from stridewatch.operators.joins import lookup_join
 from stridewatch.records.customers import birth_year_text, profile_writes
 from stridewatch.records.risks import risk_events
 from stridewatch.sources.dataset import Dataset
@@ -29,7 +29,7 @@ def feed_rows(risk_records: DataFrame, change_records: DataFrame, *keep: str) ->
         F.col("email").alias("customer"), birth_year_text()
     )
     return (
-        skew_join(risk_events(risk_records), profiles, "customer")
+        lookup_join(risk_events(risk_records), profiles, "customer")
         .withColumn("email", F.col("customer"))
         .select(*keep, *schemas.FEED_ROW.names)
     )

@@ -8,14 +8,14 @@ from stridewatch.catalog import query
 from stridewatch.functions.payloads import json_fields
 from stridewatch.functions.text import decode_base64, folded
 from stridewatch.functions.times import seconds_between, week_start
-from stridewatch.operators.joins import skew_join
+from stridewatch.operators.joins import lookup_join
 from stridewatch.records.changes import ENTRY_ORDER, envelopes, payload
 from stridewatch.records.customers import (
     CUSTOMER_SET,
     birth_year_text,
     is_complete,
     profile_writes,
-    with_customer_fields,
+    with_complete_customers,
 )
 from stridewatch.records.risks import risk_events
 from stridewatch.schemas import LOG_ORDER, RECORD_ID
@@ -66,7 +66,7 @@ def wait_times(risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
     for name, longest in WAIT_CLASSES.items():
         wait_class = wait_class.when(wait <= longest, name)
     return (
-        skew_join(_named_events(risk_records), first_writes, "customer", how="left")
+        lookup_join(_named_events(risk_records), first_writes, "customer", how="left")
         .withColumn("wait_s", seconds_between(F.col("record_time"), released_at))
         .groupBy(
             week_start(F.col("record_time")).alias("record_week"),
@@ -126,7 +126,7 @@ def recover_scores(risk_records: DataFrame, change_records: DataFrame, dump: Dat
             *ENTRY_ORDER, "email", birth_year_text()
         )
     )
-    dumped = with_customer_fields(dump.where(F.col("set_key") == CUSTOMER_SET), F.col("member"))
+    dumped = with_complete_customers(dump.where(F.col("set_key") == CUSTOMER_SET), F.col("member"))
     dumped = dumped.where(is_complete()).select("member", "email", birth_year_text())
     is_first = F.col("pos") == 0
 
@@ -147,12 +147,12 @@ def recover_scores(risk_records: DataFrame, change_records: DataFrame, dump: Dat
         last_candidate("folded_email", is_first, *ENTRY_ORDER).alias("respelled")
     )
     unmatched = (
-        skew_join(_named_events(risk_records), by_exact_email, "customer", how="left")
+        lookup_join(_named_events(risk_records), by_exact_email, "customer", how="left")
         .where(~F.col("has_profile").eqNullSafe(True))
         .withColumn("folded", folded(F.col("customer")))
     )
     return (
-        skew_join(unmatched, by_folded_email, "folded", how="left")
+        lookup_join(unmatched, by_folded_email, "folded", how="left")
         .withColumn("found", F.coalesce("in_feed", "in_dump", "respelled"))
         .select(*RECORD_ID, "customer", "score", "found.*")
         .fillna({"found_by": "none"})
@@ -166,7 +166,7 @@ def _named_events(risk_records: DataFrame) -> DataFrame:
 def _sightings(listed: DataFrame) -> DataFrame:
     """The complete customers at any ``pos`` of ``zSetEntries``."""
     elements = listed.select("*", F.posexplode("zSetEntries.element").alias("pos", "element"))
-    return with_customer_fields(elements, decode_base64(F.col("element"))).where(is_complete())
+    return with_complete_customers(elements, decode_base64(F.col("element"))).where(is_complete())
 
 
 @query

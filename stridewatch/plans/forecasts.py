@@ -11,7 +11,7 @@ from stridewatch.catalog import query
 from stridewatch.functions.times import days_between, moment
 from stridewatch.operators.regression import fit_huber
 from stridewatch.operators.sequences import Sequences
-from stridewatch.records.risks import readings, valid_events
+from stridewatch.records.risks import readings
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import stage
 
@@ -21,6 +21,10 @@ INPUT_REACH_POINTS = 20.0
 # A forecast that misses by more than this met an outlier.
 OUTLIER_POINTS = 5.0
 LAPSE_PERIOD = timedelta(days=30)
+# The gap that is assumed before a customer's first reading, so that one reading gives a rhythm.
+FIRST_GAP_DAYS = 10
+# With fewer training examples of either outcome, further inputs add more noise than they explain.
+EXAMPLES_FOR_RHYTHM = 150
 
 
 def forecast_scores(scores: DataFrame, cutoff: datetime) -> DataFrame:
@@ -53,35 +57,52 @@ def forecast_scores(scores: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def predict_lapses(events: DataFrame, training_cutoff: datetime, cutoff: datetime) -> DataFrame:
+def predict_lapses(scores: DataFrame, training_cutoff: datetime, cutoff: datetime) -> DataFrame:
     """For customers scored in the 30 days before the cutoff, the chance of no score in the next 30.
 
-    A logistic regression on the days since the last score is trained on the customers who were
-    active at the earlier cutoff. ``lapsed`` is the outcome as far as the events show it.
+    A logistic regression is trained on the customers who were active at the earlier cutoff. It uses
+    the days since the last score and, given enough examples, how that compares with the customer's
+    own rhythm. ``lapsed`` is the outcome as far as the readings show it.
     """
     if training_cutoff + LAPSE_PERIOD > cutoff:
         raise ValueError("The training outcomes must be known by the cutoff.")
-    at, time = F.col("cutoff"), F.col("risk_time")
-    active = stage(
-        events.withColumn("cutoff", F.explode(F.array(moment(training_cutoff), moment(cutoff))))
-        .where((time >= at - LAPSE_PERIOD) & (time < at + LAPSE_PERIOD))
+    active = stage(_active_customers(scores, training_cutoff, cutoff))
+    is_training = F.col("cutoff") == moment(training_cutoff)
+    examples, lapses = active.where(is_training).agg(F.count("*"), F.count_if("lapsed")).first()
+    rarer_outcome = min(lapses, examples - lapses)
+    if rarer_outcome == 0:
+        chance = F.lit((lapses + 1) / (examples + 2))
+    else:
+        inputs = [F.col("days_since_last")]
+        if rarer_outcome >= EXAMPLES_FOR_RHYTHM:
+            inputs += [F.log("usual_gap"), F.log1p(F.col("days_since_last") / F.col("usual_gap"))]
+        active = active.withColumns(
+            {"features": array_to_vector(F.array(*inputs)), "label": F.col("lapsed").cast("int")}
+        )
+        active = LogisticRegression(family="binomial").fit(active.where(is_training)).transform(active)
+        chance = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return active.where(~is_training).select(
+        "customer", "days_since_last", "lapsed", chance.alias("lapse_chance")
+    )
+
+
+def _active_customers(scores: DataFrame, *cutoffs: datetime) -> DataFrame:
+    """For each cutoff, what was known of the customers active at it, and whether they lapsed."""
+    cutoff, time = F.col("cutoff"), F.col("risk_time")
+    known = F.when(time < cutoff, time)
+    days_known = days_between(F.min(known), F.max(known))
+    return (
+        scores.withColumn("cutoff", F.explode(F.array(*map(moment, cutoffs))))
+        .where(time < cutoff + LAPSE_PERIOD)
         .groupBy("cutoff", "customer")
         .agg(
-            days_between(F.max(F.when(time < at, time)), at).alias("days_since_last"),
-            (F.max(time) < at).alias("lapsed"),
+            days_between(F.max(known), cutoff).alias("days_since_last"),
+            ((days_known + FIRST_GAP_DAYS) / F.nullifzero(F.count(known))).alias("usual_gap"),
+            (F.max(time) < cutoff).alias("lapsed"),
+            (F.max(known) >= cutoff - LAPSE_PERIOD).alias("is_active"),
         )
-        .where(F.col("days_since_last").isNotNull())
-    ).withColumns(
-        {"features": array_to_vector(F.array("days_since_last")), "label": F.col("lapsed").cast("int")}
+        .where("is_active")
     )
-    training, current = active.where(at < moment(cutoff)), active.where(at == moment(cutoff))
-    lapse_rate = training.agg(F.avg("label")).first()[0]
-    if lapse_rate in (None, 0, 1):
-        chance = F.lit(0.5 if lapse_rate is None else lapse_rate)
-    else:
-        current = LogisticRegression(family="binomial").fit(training).transform(current)
-        chance = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return current.select("customer", "days_since_last", "lapsed", chance.alias("lapse_chance"))
 
 
 @query
@@ -100,5 +121,4 @@ def customer_lapse_prediction(
     cutoff: datetime = datetime(2024, 6, 1),
 ) -> DataFrame:
     """Which recently scored customers are likely to stop being tested."""
-    events = valid_events(Dataset(spark, data_dir).risk_records())
-    return predict_lapses(events, training_cutoff, cutoff)
+    return predict_lapses(readings(Dataset(spark, data_dir).risk_records()), training_cutoff, cutoff)

@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridewatch import schemas
 from stridewatch.catalog import query
-from stridewatch.functions.payloads import computed_once, is_json_object, json_fields
+from stridewatch.functions.payloads import is_json_object
 from stridewatch.functions.text import decode_base64, is_email, is_phone_number
-from stridewatch.records.changes import envelopes, first_element, payload, store_key
-from stridewatch.records.customers import CUSTOMER_SET, birth_date, is_complete, profile_writes
+from stridewatch.records.changes import envelopes, first_member, payload, store_key
+from stridewatch.records.customers import (
+    CUSTOMER_SET,
+    birth_date,
+    is_complete,
+    profile_writes,
+    with_customer_fields,
+)
 from stridewatch.schemas import LOG_ORDER, RAW_BYTES, RECORD_ID
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder
@@ -63,22 +68,17 @@ def load_rejects(change_records: DataFrame, folder: str) -> DataFrame:
     Most are simply writes to other keys. Those under the customer key are real losses, and are
     quarantined with their raw bytes in ``folder/shelf=quarantine``.
     """
-    lost = F.col("customer_key")
+    lost, member = F.col("customer_key"), F.col("member")
     reason = (
         F.when(~is_json_object(payload(), "key"), "unreadable")
         .when(F.zeroifnull(F.array_size("zSetEntries")) == 0, "no_entries")
-        .when(F.col("member").isNull(), "bad_element")
-        .when(~is_json_object(F.col("object_text"), "email"), "not_object")
+        .when(member.isNull(), "bad_element")
+        .when(~member.contains("{") | ~is_json_object(member, "email"), "not_object")
         .when(F.col("email").isNull(), "no_email")
         .otherwise("no_birthday")
     )
-    # Many members are plain text, on which the JSON parser would raise a costly exception.
-    object_text = F.when(F.col("member").contains("{"), F.col("member"))
     rows = (
-        envelopes(change_records, "key", "zSetEntries")
-        .select("*", computed_once(member=decode_base64(first_element())))
-        .withColumn("object_text", object_text)
-        .select("*", json_fields(F.col("object_text"), schemas.CUSTOMER))
+        with_customer_fields(envelopes(change_records, "key", "zSetEntries"), first_member())
         .where(~is_complete())
         .withColumn("customer_key", store_key().eqNullSafe(CUSTOMER_SET))
         .select(

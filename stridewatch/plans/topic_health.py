@@ -14,8 +14,8 @@ from stridewatch.functions.payloads import computed_once
 from stridewatch.functions.text import as_number, decode_base64
 from stridewatch.operators.latest import last_per_key
 from stridewatch.operators.sequences import Sequences
-from stridewatch.records.changes import envelopes, first_element, payload, store_key
-from stridewatch.records.customers import CUSTOMER_SET, is_complete, with_customer_fields
+from stridewatch.records.changes import envelopes, first_member, payload, store_key
+from stridewatch.records.customers import CUSTOMER_SET, is_complete, with_complete_customers
 from stridewatch.records.risks import valid_events
 from stridewatch.schemas import LOG_ORDER, RECORD_ID
 from stridewatch.sources.dataset import Dataset
@@ -54,7 +54,7 @@ def key_activity(change_records: DataFrame) -> DataFrame:
     """Daily traffic by key family, the part of a store key before its first colon."""
     parsed = envelopes(change_records, "key", "zSetEntries")
     per_key = (
-        with_customer_fields(parsed, decode_base64(first_element()))
+        with_complete_customers(parsed, first_member())
         .withColumns({"record_date": F.col("record_time").cast("date"), "store_key": store_key()})
         .groupBy("record_date", "store_key")
         .agg(
@@ -126,10 +126,9 @@ def lateness_profile(risk_records: DataFrame, allowances_s: Sequence[int] = ALLO
 def schema_drift(risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type on the wire, and whether a schema declares it."""
     customer_writes = envelopes(change_records, "key", "zSetEntries").where(store_key() == CUSTOMER_SET)
-    member = decode_base64(first_element())
     return (
         _fields_seen("envelope", change_records, payload(), schemas.ENVELOPE)
-        .union(_fields_seen("customer", customer_writes, member, schemas.CUSTOMER))
+        .union(_fields_seen("customer", customer_writes, first_member(), schemas.CUSTOMER))
         .union(_fields_seen("risk", risk_records, payload(), schemas.RISK_EVENT))
     )
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridewatch import schemas
 from stridewatch.catalog import query
-from stridewatch.functions.payloads import json_fields
-from stridewatch.functions.text import decode_base64
-from stridewatch.records.changes import envelopes, first_element
+from stridewatch.records.changes import envelopes, first_member
+from stridewatch.records.customers import with_customer_fields
 from stridewatch.records.risks import risk_events
 from stridewatch.sources.dataset import Dataset
 
@@ -23,7 +22,7 @@ def name_change_views(change_records: DataFrame) -> None:
     """Register the envelopes and the customers in them as temporary views."""
     parsed = envelopes(change_records).select(*schemas.ENVELOPE.names)
     parsed.createOrReplaceTempView(ENVELOPES_VIEW)
-    customers = parsed.select(json_fields(decode_base64(first_element()), schemas.CUSTOMER))
+    customers = with_customer_fields(parsed, first_member()).select(*schemas.CUSTOMER.names)
     customers.createOrReplaceTempView(CUSTOMERS_VIEW)
 
 

@@ -35,6 +35,11 @@ def first_element() -> Column:
     return F.get("zSetEntries", 0)["element"]
 
 
+def first_member() -> Column:
+    """The decoded member in an envelope's first entry."""
+    return decode_base64(first_element())
+
+
 def entries(records: DataFrame) -> DataFrame:
     """One row per entry whose member decodes, with ``pos``, ``set_key``, ``member`` and ``score``."""
     decoded = computed_once(

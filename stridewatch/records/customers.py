@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from stridewatch import schemas
 from stridewatch.functions.payloads import json_fields
-from stridewatch.functions.text import decode_base64
 from stridewatch.functions.times import parse_date
 from stridewatch.operators.latest import last_per_key
-from stridewatch.records.changes import envelopes, first_element
+from stridewatch.records.changes import envelopes, first_member
 
 CUSTOMER_SET = "Customer"
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
@@ -38,18 +37,22 @@ def birth_date() -> Column:
 
 
 def with_customer_fields(rows: DataFrame, member: Column) -> DataFrame:
-    """Add the customer fields of a ``member`` text; all are null unless it may have a birthday."""
-    text = F.col("_member")
-    # Most members are not customers. One that is must spell the field's name out or escape it.
-    candidate = F.when(text.contains("birthDay") | text.contains("\\u"), text)
-    fields = json_fields(candidate, schemas.CUSTOMER)
-    return rows.withColumn("_member", member).select(*rows.columns, fields)
+    """Add a decoded ``member`` and its customer fields, which are null unless it has them."""
+    # Many members are plain text, on which the JSON parser would raise a costly exception.
+    return _with_fields_if(rows, member, F.col("member").contains("{"))
+
+
+def with_complete_customers(rows: DataFrame, member: Column) -> DataFrame:
+    """A faster ``with_customer_fields`` that may leave the fields of incomplete customers null."""
+    # Most members are not customers. One that is must spell this field's name out or escape it.
+    text = F.col("member")
+    return _with_fields_if(rows, member, text.contains("birthDay") | text.contains("\\u"))
 
 
 def profile_writes(change_records: DataFrame, *keep: str) -> DataFrame:
     """Every profile write, repeats included, with its log position and any columns to ``keep``."""
     return (
-        with_customer_fields(envelopes(change_records, "zSetEntries"), decode_base64(first_element()))
+        with_complete_customers(envelopes(change_records, "zSetEntries"), first_member())
         .where(is_complete())
         .select(*schemas.LOG_ORDER, *keep, *schemas.CUSTOMER.names)
     )
@@ -68,3 +71,8 @@ def birth_years(change_records: DataFrame) -> DataFrame:
         .select(F.col("email").alias("customer"), F.year(birth_date()).alias("birth_year"))
         .where(F.col("birth_year").isNotNull())
     )
+
+
+def _with_fields_if(rows: DataFrame, member: Column, worth_parsing: Column) -> DataFrame:
+    fields = json_fields(F.when(worth_parsing, F.col("member")), schemas.CUSTOMER)
+    return rows.withColumn("member", member).select("*", fields)

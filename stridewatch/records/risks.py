@@ -11,7 +11,7 @@ from stridewatch import schemas
 from stridewatch.functions.payloads import computed_once, json_fields
 from stridewatch.functions.text import as_number
 from stridewatch.functions.times import parse_instant
-from stridewatch.operators.joins import skew_join
+from stridewatch.operators.joins import lookup_join
 from stridewatch.operators.latest import last_per_key
 from stridewatch.records.changes import payload
 from stridewatch.records.customers import birth_years
@@ -57,4 +57,4 @@ def readings(risk_records: DataFrame) -> DataFrame:
 
 def readings_with_birth_year(risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
     """The readings of customers whose ``birth_year`` is known."""
-    return skew_join(readings(risk_records), birth_years(change_records), "customer")
+    return lookup_join(readings(risk_records), birth_years(change_records), "customer")

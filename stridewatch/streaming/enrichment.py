@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
-from stridewatch.operators.joins import skew_join
+from stridewatch.operators.joins import lookup_join
 from stridewatch.records.customers import birth_year_text, current_profiles
 from stridewatch.records.risks import risk_events, valid_events
 from stridewatch.schemas import LOG_ORDER, LOG_POSITION_DDL, RECORD_ID
@@ -26,7 +26,7 @@ class StaticEnrichment(AppendJob):
 
     def prepare(self, risk_records: DataFrame, profiles: DataFrame) -> DataFrame:
         customers = profiles.select(F.col("email").alias("customer"), birth_year_text())
-        enriched = skew_join(risk_events(risk_records), stage(customers), "customer", how="left")
+        enriched = lookup_join(risk_events(risk_records), stage(customers), "customer", how="left")
         return enriched.select(*RECORD_ID, "customer", "score", "birthYear")
 
 
@@ -59,12 +59,12 @@ class RevisedFeed(TableJob):
         )
         new_readings = self._readings.write(_newest_parts(events), batch_id)
         new_profiles = self._profiles.write(writes, batch_id)
-        changes = skew_join(new_readings, new_profiles, "customer")
+        changes = lookup_join(new_readings, new_profiles, "customer")
         if batch_id > 0:
             old_profiles = self._profiles.read(before=batch_id, matching=new_readings.select("customer"))
             old_readings = self._readings.read(before=batch_id, matching=new_profiles.select("customer"))
-            added = skew_join(new_readings, old_profiles, "customer")
-            revised = skew_join(old_readings, new_profiles, "customer")
+            added = lookup_join(new_readings, old_profiles, "customer")
+            revised = lookup_join(old_readings, new_profiles, "customer")
             changes = _newest_parts(changes.unionByName(added).unionByName(revised))
         self._joined.write(changes, batch_id)
 

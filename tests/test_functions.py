@@ -75,7 +75,8 @@ def test_scores_keep_their_shortest_spelling(spark):
 
 
 def test_only_whole_objects_are_read(spark):
-    unreadable = [None, "", '[{"customer":"a"}]', '{"customer":"a",', '"customer"', '{"customer":"a\n"}', b"\xff"]
+    unreadable = [None, "", '[{"customer":"a"}]', '{"customer":"a",', '"customer"', b"\xff"]
+    unreadable.append('{"customer":"raw\nline feed"}')
     events = risk_events(records(spark, b'{"customer":"a\xff"}', '{"Customer":"a"}', *unreadable))
     readable = payloads.is_json_object(text.utf8(F.col("record_value")), "customer")
     assert events.select("customer", readable).collect() == [

@@ -182,8 +182,10 @@ def test_the_learned_score_matches_least_squares_on_held_out_tests(spark, sample
     assert error <= 1.02 * baseline_error(labelled, list(recent), "score", labelled.finished_at < JUNE)
 
 
-def test_lapse_chances_match_logistic_regression_on_held_out_customers(spark, sample_dir):
-    scores = ordered_readings(spark, sample_dir)
+@pytest.mark.parametrize("folder, allowed_ratio", [("sample_dir", 1.001), ("large_sample_dir", 0.95)])
+def test_lapse_chances_match_or_beat_recency_on_held_out_customers(spark, request, folder, allowed_ratio):
+    data_dir = request.getfixturevalue(folder)
+    scores = ordered_readings(spark, data_dir)
 
     def active_at(cutoff):
         month = timedelta(days=30)
@@ -193,11 +195,11 @@ def test_lapse_chances_match_logistic_regression_on_held_out_customers(spark, sa
         return days, ~days.index.isin(after.customer)
 
     days, lapsed = active_at(JUNE)
-    result = forecasts.customer_lapse_prediction(spark, sample_dir).toPandas()
+    result = forecasts.customer_lapse_prediction(spark, data_dir).toPandas()
     assert_same_rows(result.iloc[:, :3].to_numpy(), zip(days.index, days, lapsed.tolist()))
     baseline = ((brute_force.logistic_chances(*active_at(MAY), days) - lapsed) ** 2).mean()
     assert result.lapse_chance.between(0, 1).all()
-    assert ((result.lapse_chance - result.lapsed) ** 2).mean() <= 1.001 * baseline
+    assert ((result.lapse_chance - result.lapsed) ** 2).mean() <= allowed_ratio * baseline
 
 
 def test_estimated_scores_cover_all_scorable_tests_and_follow_published_ones(spark, sample_dir):
