@@ -112,39 +112,6 @@ class Sequences:
         )
         return replace(self, _rows=rows.drop("_carry", "_place"))
 
-    @property
-    def _slice_keys(self) -> list[str]:
-        return [*self._keys, "_is_cut", "_slice"] if self._has_cuts else [*self._keys]
-
-    def _window(self, backwards: bool = False) -> WindowSpec:
-        direction = F.desc if backwards else F.asc
-        return Window.partitionBy(*self._slice_keys).orderBy(*map(direction, self._order))
-
-    def _across_slices(self, backwards: bool = False) -> WindowSpec:
-        direction = F.desc if backwards else F.asc
-        return Window.partitionBy(*self._keys, "_is_cut").orderBy(direction("_slice"))
-
-    def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
-        carries = summaries.select(*self._slice_keys, carry.alias("_carry"))
-        return rows.join(F.broadcast(carries), self._slice_keys, "left")
-
-    def _cut_at(self, cuts: DataFrame | None) -> "Sequences":
-        """Give each row its ``_slice``: the number of its key's cuts at or before it."""
-        if cuts is None:
-            return self
-        key, position = F.struct(*self._keys), F.struct(*self._order)
-        lists = cuts.groupBy(key.alias("_key")).agg(
-            F.sort_array(F.collect_list(position)).alias("_cuts")
-        )
-        rows = self._rows.withColumn("_key", key).join(F.broadcast(lists), "_key", "left")
-        rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
-        # A binary search, unrolled so that it stays in generated code.
-        for bit in reversed(range(cuts.count().bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            reached = F.try_element_at("_cuts", further) <= position
-            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return replace(self, _rows=rows.drop("_key", "_cuts"), _has_cuts=True)
-
     @classmethod
     def number_distinct(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
@@ -174,6 +141,40 @@ class Sequences:
             numbered = numbered.withColumn(name, F.col(name) + F.zeroifnull("_carry"))
         return numbered.select(*keys, *order, name)
 
+    @property
+    def _slice_keys(self) -> list[str]:
+        return [*self._keys, "_is_cut", "_slice"] if self._has_cuts else [*self._keys]
+
+    def _window(self, backwards: bool = False) -> WindowSpec:
+        direction = F.desc if backwards else F.asc
+        return Window.partitionBy(*self._slice_keys).orderBy(*map(direction, self._order))
+
+    def _across_slices(self, backwards: bool = False) -> WindowSpec:
+        direction = F.desc if backwards else F.asc
+        return Window.partitionBy(*self._keys, "_is_cut").orderBy(direction("_slice"))
+
+    def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
+        carries = summaries.select(*self._slice_keys, carry.alias("_carry"))
+        return rows.join(F.broadcast(carries), self._slice_keys, "left")
+
+    def _cut_at(self, cuts: DataFrame | None) -> "Sequences":
+        """Give each row its ``_slice``: the number of its key's cuts at or before it."""
+        if cuts is None:
+            return self
+        position = F.struct(*self._order)
+        lists = cuts.groupBy(*self._keys).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        if self._keys:
+            rows = self._rows.join(F.broadcast(lists), list(self._keys), "left")
+        else:
+            rows = self._rows.withColumn("_cuts", lists.scalar())
+        rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
+        # A binary search, unrolled so that it stays in generated code.
+        for bit in reversed(range(cuts.count().bit_length())):
+            further = F.col("_slice") + (1 << bit)
+            reached = F.try_element_at("_cuts", further) <= position
+            rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        return replace(self, _rows=rows.drop("_cuts"), _has_cuts=True)
+
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """The rows at which new slices begin, or None if no key is long enough to need any."""

@@ -1,6 +1,6 @@
 """Loading the change feed into tables. A rerun adds only the records that a table lacks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
@@ -44,7 +44,7 @@ def load_envelopes(change_records: DataFrame, folder: str) -> DataFrame:
             F.when(readable, "table").otherwise("quarantine").alias("shelf"),
         )
     )
-    return append_new(rows, folder, RECORD_ID, ["shelf"], _not_older_than(change_records))
+    return _load(rows, change_records, folder, "shelf")
 
 
 def load_customers(change_records: DataFrame, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def load_customers(change_records: DataFrame, folder: str) -> DataFrame:
         *(F.coalesce(check, F.lit(False)).alias(name) for name, check in checks.items()),
         birth_date(),
     )
-    return append_new(rows, folder, RECORD_ID, may_overlap=_not_older_than(change_records))
+    return _load(rows, change_records, folder)
 
 
 def load_rejects(change_records: DataFrame, folder: str) -> DataFrame:
@@ -89,11 +89,15 @@ def load_rejects(change_records: DataFrame, folder: str) -> DataFrame:
             F.when(lost, "quarantine").otherwise("other_keys").alias("shelf"),
         )
     )
-    return append_new(rows, folder, RECORD_ID, ["shelf"], _not_older_than(change_records))
+    return _load(rows, change_records, folder, "shelf")
 
 
-def _not_older_than(records: DataFrame) -> Column:
-    return F.col("record_time") >= records.agg(F.min("record_time")).scalar()
+def _load(rows: DataFrame, source: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Append new rows. Their ``record_date`` lets a later load skip what is older than its source."""
+    record_date = F.col("record_time").cast("date")
+    may_overlap = F.col("record_date") >= source.agg(F.min(record_date)).scalar()
+    dated = rows.withColumn("record_date", record_date)
+    return append_new(dated, folder, RECORD_ID, partition_by, may_overlap)
 
 
 @query
@@ -109,7 +113,7 @@ def ingest_change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile write as loaded into the table of validated customer records."""
     loaded = load_customers(Dataset(spark, data_dir).change_records(), scratch_folder(spark))
-    return loaded.drop("record_time")
+    return loaded.drop("record_time", "record_date")
 
 
 @query

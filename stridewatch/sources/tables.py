@@ -84,17 +84,18 @@ class MergedTable:
         self._fold_before(batch_id)
         return self._write_piece(changes, batch_id, batch_id)
 
-    def write_unseen(self, rows: DataFrame, batch_id: int, time: str) -> DataFrame:
+    def write_unseen(self, rows: DataFrame, batch_id: int, day: str) -> DataFrame:
         """Append the distinct rows that no earlier batch holds, and return them.
 
-        Copies agree in ``time``, so Parquet's statistics skip files older than the oldest new row.
+        Only stored rows whose date column ``day`` occurs in the batch are searched. It has to be a
+        date: Spark skips Parquet row groups by dates, but not by times without a zone.
         """
         unseen = rows.distinct()
         if batch_id > 0:
-            oldest = rows.agg(F.min(time)).scalar()
-            recent = self.read(before=batch_id, where=F.col(time) >= oldest)
-            unseen = unseen.join(recent, rows.columns, "left_anti")
-        return self.write(unseen, batch_id)
+            days = rows.agg(F.collect_set(day)).first()[0]
+            same_days = self.read(before=batch_id, where=F.col(day).isin(days))
+            unseen = unseen.join(same_days, rows.columns, "left_anti")
+        return self.write(unseen.sortWithinPartitions(day), batch_id)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them."""

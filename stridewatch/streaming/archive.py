@@ -14,16 +14,16 @@ from stridewatch.streaming.running import CATCH_UP, AppendJob
 class TopicArchive(AppendJob):
     """Stores every record of one topic exactly once and byte for byte, in a folder per month.
 
-    Records arrive in time order, so within a month Parquet's statistics find a day.
+    Records arrive in time order, so within a month Parquet's statistics on ``record_date`` find a day.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{schemas.TOPIC_RECORD.toDDL()}, record_month date"
+        schema = f"{schemas.TOPIC_RECORD.toDDL()}, record_date date, record_month date"
         super().__init__(spark, folder, schema, "record_month")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        month = F.trunc(F.col("record_time").cast("date"), "month")
-        return records.withColumn("record_month", month)
+        day = F.col("record_time").cast("date")
+        return records.withColumns({"record_date": day, "record_month": F.trunc(day, "month")})
 
     def as_topic(self) -> FolderTopic:
         """The archive as a source for any job."""
@@ -33,7 +33,7 @@ class TopicArchive(AppendJob):
         """What the archive holds for each partition and date."""
         return (
             self.read()
-            .groupBy("partition_no", F.col("record_time").cast("date").alias("record_date"))
+            .groupBy("partition_no", "record_date")
             .agg(
                 F.count("*").alias("records"),
                 F.count_if(F.col("record_value").isNull()).alias("null_values"),

@@ -1,7 +1,6 @@
 """Live views of the step stream. No step is too late, and a repeated one counts once.
 
-Both jobs keep the distinct steps in a table, of which a batch reads only the part from its own oldest
-step on.
+Both jobs keep the distinct steps in a table, of which a batch reads no day before its own oldest step.
 """
 
 from functools import partial
@@ -39,10 +38,10 @@ _merge_attempts = partial(merge_spans, key="customer", amount="step_count", max_
 class _StepJob(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._steps = self._table("steps", schemas.STEP.toDDL())
+        self._steps = self._table("steps", f"{schemas.STEP.toDDL()}, day date")
 
     def prepare(self, step_events: DataFrame) -> DataFrame:
-        return usable_steps(step_events)
+        return usable_steps(step_events).withColumn("day", F.col("ts").cast("date"))
 
 
 class LiveAssessments(_StepJob):
@@ -57,7 +56,7 @@ class LiveAssessments(_StepJob):
         self._blocks = self._table("blocks", _BLOCKS, _merge_blocks)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_steps = self._steps.write_unseen(batch, batch_id, "ts")
+        new_steps = self._steps.write_unseen(batch, batch_id, "day")
         numbered = self._renumbered(new_steps, batch_id) if batch_id else numbered_steps(new_steps)
         self._blocks.write(blocks(numbered, F.lit(batch_id).cast("long").alias("revision")), batch_id)
 
@@ -72,8 +71,8 @@ class LiveAssessments(_StepJob):
     def _renumbered(self, new_steps: DataFrame, batch_id: int) -> DataFrame:
         """The new steps and the stored ones that they may move, with their new numbers."""
         resumed = stage(new_steps.groupBy("customer").agg(F.min("ts").alias("resumed_at")))
-        oldest = resumed.agg(F.min("resumed_at")).scalar()
-        recent = self._steps.read(before=batch_id, where=F.col("ts") >= oldest)
+        oldest = new_steps.agg(F.min("day")).scalar()
+        recent = self._steps.read(before=batch_id, where=F.col("day") >= oldest)
         moved = stage(
             skew_join(recent, resumed, "customer")
             .where(F.col("ts") >= F.col("resumed_at"))
@@ -110,7 +109,7 @@ class StepAttempts(_StepJob):
         self._attempts = self._table("attempts", _ATTEMPTS, _merge_attempts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_steps = self._steps.write_unseen(batch, batch_id, "ts")
+        new_steps = self._steps.write_unseen(batch, batch_id, "day")
         spans = new_steps.withColumns(
             {"started_at": F.col("ts"), "ended_at": F.col("ts"), "step_count": F.lit(1)}
         )

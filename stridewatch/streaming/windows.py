@@ -31,7 +31,7 @@ class HourlyRisk(TableJob):
     def __init__(self, spark: SparkSession, folder: str, allowance: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._allowance = allowance
-        self._timely = self._table("timely", READING_DDL)
+        self._timely = self._table("timely", f"{READING_DDL}, day date")
         self._late = self._table("late", f"{LOG_POSITION_DDL}, {READING_DDL}")
         self._hours = self._table(
             "hours", f"window_start timestamp_ntz, is_late boolean, {_STATISTICS}", _merge_hours
@@ -45,9 +45,10 @@ class HourlyRisk(TableJob):
         batch = stage(batch)
         late = self._late.write(batch.where("is_late"), batch_id)
         # No timely event is older than the allowance, so only that much of the table is searched.
-        timely = batch.where(~F.col("is_late")).select(*READING)
-        timely = self._timely.write_unseen(timely, batch_id, "risk_time")
-        counted = timely.withColumn("is_late", F.lit(False)).unionByName(
+        day = F.col("risk_time").cast("date").alias("day")
+        timely = batch.where(~F.col("is_late")).select(*READING, day)
+        timely = self._timely.write_unseen(timely, batch_id, "day")
+        counted = timely.select(*READING, F.lit(False).alias("is_late")).unionByName(
             late.select(*READING, F.lit(True).alias("is_late"))
         )
         hourly = counted.withColumn("window_start", F.window("risk_time", "1 hour").start)

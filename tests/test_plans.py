@@ -37,7 +37,7 @@ def test_the_feed_reads_only_payloads_and_stays_in_the_jvm(spark, odd_dir):
     assert "Python" not in plan
 
 
-def test_a_time_bound_reaches_the_scan(spark, odd_dir):
+def test_a_time_bound_applies_before_parsing(spark, odd_dir):
     assert "LessThan(record_time" in plan_of(sorted_sets.sorted_set_changes_between(spark, odd_dir))
 
 

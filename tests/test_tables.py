@@ -68,10 +68,12 @@ def test_replacing_supersedes_everything_but_spares_open_readers(spark, counts):
 
 
 def test_only_unseen_rows_are_appended(spark, tmp_path):
-    seen = MergedTable(spark, str(tmp_path), COUNTS)
-    seen.write_unseen(frame(spark, [("a", 1), ("a", 1), ("a", 5)], COUNTS), 0, "n")
-    added = seen.write_unseen(frame(spark, [("a", 5), ("b", 5), ("b", 5)], COUNTS), 1, "n")
-    assert (rows_of(added), seen.read().count()) == ([("b", 5)], 3)
+    schema, old, new = "key string, day date", date(2024, 1, 1), date(2024, 1, 5)
+    seen = MergedTable(spark, str(tmp_path), schema)
+    seen.write_unseen(frame(spark, [("a", old), ("a", old), ("a", new)], schema), 0, "day")
+    seen.write_unseen(frame(spark, [], schema), 1, "day")
+    added = seen.write_unseen(frame(spark, [("a", new), ("b", new), ("b", new)], schema), 2, "day")
+    assert (rows_of(added), seen.read().count()) == ([("b", new)], 3)
 
 
 def test_a_dated_run_replaces_its_range_even_with_nothing(spark, tmp_path):
