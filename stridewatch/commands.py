@@ -10,6 +10,7 @@ from stridewatch import catalog, schemas
 from stridewatch.plans import ingest, sorted_sets, topic_health, views
 from stridewatch.plans.engagement import Overview
 from stridewatch.plans.feed import StoredFeed
+from stridewatch.plans.feed_audit import delivery_faults
 from stridewatch.plans.profile_history import ProfileHistory
 from stridewatch.plans.scoring import estimate_scores, publish_scores
 from stridewatch.plans.sketches import DailyActivity
@@ -238,6 +239,14 @@ def backfill(
     StoredFeed(spark, folder).backfill(risks.read(spark), changes.read(spark), first_date, last_date)
 
 
+@command
+def audit_feed(
+    spark: SparkSession, topic: Topic, risks: Topic, changes: Topic, output: str | None = None
+) -> None:
+    """List the messages that a published feed lacks or holds too often."""
+    _show_or_save(delivery_faults(topic.read(spark), risks.read(spark), changes.read(spark)), output)
+
+
 @command
 def load_envelopes(spark: SparkSession, changes: Topic, folder: str) -> None:
     """Load parsed envelopes and quarantine unreadable records."""

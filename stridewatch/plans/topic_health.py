@@ -12,6 +12,8 @@ from stridewatch import schemas
 from stridewatch.catalog import query
 from stridewatch.functions.payloads import computed_once
 from stridewatch.functions.text import as_number, decode_base64
+from stridewatch.functions.times import days_between
+from stridewatch.operators.joins import lookup_join
 from stridewatch.operators.latest import last_per_key
 from stridewatch.operators.sequences import Sequences
 from stridewatch.records.changes import envelopes, first_member, payload, store_key
@@ -123,6 +125,25 @@ def lateness_profile(risk_records: DataFrame, allowances_s: Sequence[int] = ALLO
     return per_customer.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
+def resend_profile(events: DataFrame) -> DataFrame:
+    """The valid events that repeat or rescore an earlier one, by whole days since the first was sent."""
+    events = stage(events)
+    sent = F.struct(*LOG_ORDER, "score")
+    resent = (
+        events.groupBy("risk_time", "customer")
+        .agg(F.min(sent).alias("first"), F.count("*").alias("times_sent"))
+        .where(F.col("times_sent") > 1)
+    )
+    kind = F.when(F.col("score") == F.col("first.score"), "repeated").otherwise("rescored")
+    days_later = days_between(F.col("first.record_time"), F.col("record_time")).cast("int")
+    return (
+        lookup_join(events, resent, "risk_time", "customer")
+        .where(sent != F.col("first"))
+        .groupBy(kind.alias("resend_kind"), days_later.alias("days_later"))
+        .agg(F.count("*").alias("events"), F.count_distinct("customer").alias("customers"))
+    )
+
+
 def schema_drift(risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type on the wire, and whether a schema declares it."""
     customer_writes = envelopes(change_records, "key", "zSetEntries").where(store_key() == CUSTOMER_SET)
@@ -187,6 +208,12 @@ def risk_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_profile(Dataset(spark, data_dir).risk_records())
 
 
+@query
+def risk_resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the first the producer repeats or rescores events, and so how long to remember them."""
+    return resend_profile(valid_events(Dataset(spark, data_dir).risk_records()))
+
+
 @query
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and types really on the wire, beside what the schemas declare."""

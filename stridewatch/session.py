@@ -21,10 +21,17 @@ def build_session(
     """Start a session. ``settings`` and ``spark-submit --conf`` win over the library's defaults."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
     _set_missing(spark, _DEFAULTS)
+    if is_local(spark):
+        _set_missing(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -180,6 +180,8 @@ def _odd_risks(chance: random.Random) -> list[tuple[datetime, Payload]]:
         time = _odd_time(chance)
         event = risk(email, chance.choice(scores), time)
         timed += [(time + chance.choice(delays), event) for _ in range(chance.choice([1, 1, 1, 2]))]
+    for day, score in enumerate([0.0, 1.0, -0.5, 0.5, 1.0, 12.0, 11.5, 13.0, 12.0, 12.5]):
+        timed.append((START + day * DAY, risk("fallen@example.com", score, START + day * DAY)))
     dates = ["2024-02-30T00:00:00.000Z", "2024-03-01T24:00:00.000Z", "2024-03-01 10:00:00"]
     return timed + [(START, risk(BUSY, 1.0, text)) for text in dates]
 

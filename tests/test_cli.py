@@ -10,8 +10,8 @@ from stridewatch.commands import COMMANDS, TABLES
 from stridewatch.plans.decoding import as_text
 from stridewatch.plans.feed import risk_feed
 from stridewatch.sources.topics import FolderTopic
-from tests.compare import assert_same_rows
-from tests.made_up import BUSY
+from tests.compare import assert_same_rows, rows_of
+from tests.made_up import BUSY, frame
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def run(spark, odd_dir, tmp_path, monkeypatch, capsys):
     return run_command
 
 
-@pytest.mark.parametrize("name", [name for name in COMMANDS if name not in ("feed", "graph", "show")])
+@pytest.mark.parametrize("name", sorted(COMMANDS.keys() - {"feed", "audit-feed", "graph", "show"}))
 def test_every_command_prints_or_writes_rows(spark, run, name, odd_dir, tmp_path):
     printed = run(name, *(["--topic", f"{odd_dir}/risk_topic.parquet"] if name == "archive" else []))
     if name in TABLES:
@@ -60,6 +60,16 @@ def test_the_feed_goes_to_a_folder_and_on_to_the_graph(spark, run, odd_dir, tmp_
     assert "1950" in run("show")
 
 
+def test_the_audit_finds_lost_and_repeated_messages(spark, run, odd_dir, tmp_path):
+    messages = rows_of(risk_feed(spark, odd_dir))
+    lost, repeated = messages[0], messages[-1]
+    delivered = frame(spark, [*messages[1:], repeated], "key string, value string")
+    FolderTopic(f"{tmp_path}/topic").publish(delivered)
+    run("audit-feed", "--output", f"{tmp_path}/faults")
+    faults = spark.read.parquet(f"{tmp_path}/faults").selectExpr("key", "value", "published - due")
+    assert_same_rows(faults, [(*lost, -1), (*repeated, 1)])
+
+
 def test_the_feed_goes_to_the_console(run):
     assert '{"customer":' in run("feed", "--sink", "console")
 

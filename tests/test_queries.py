@@ -1,8 +1,12 @@
 """Every named query against its SQL, and on tables without rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stridewatch.catalog import all_queries, equivalent_sql
+from stridewatch.operators.sequences import MIN_SLICE_ROWS_SETTING
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -13,18 +17,32 @@ ROWS_WITHOUT_INPUT = {
     "robust_age_trend": 1,
     "sql_over_views": 15,
 }
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables_match_sql(spark, odd_dir, tiny_slices, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), equivalent_sql(QUERIES[name]), odd_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables_match_sql(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), equivalent_sql(QUERIES[name]), sample_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+CASES = [(name, tables) for tables in ("odd", "sample") for name in WITH_SQL]
+CASES += [(name, "empty") for name in QUERIES]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_dir, sample_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run side by side in sessions of their own, as small queries mostly wait."""
+
+    def check(name: str, tables: str) -> None:
+        session, function = spark.newSession(), QUERIES[name]
+        if tables == "empty":
+            assert len(function(session, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        elif tables == "sample":
+            assert_matches_sql(function(session, sample_dir), equivalent_sql(function), sample_dir)
+        else:
+            # The odd tables take the paths of huge ones: sliced keys and measured lookup tables.
+            session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+            assert_matches_sql(function(session, odd_dir), equivalent_sql(function), odd_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query(checks, name, tables):
+    checks[name, tables].result()
