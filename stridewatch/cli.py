@@ -86,5 +86,5 @@ def _add_options(parser: argparse.ArgumentParser, function: Command) -> None:
             )
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
-            required = parameter.default is parameter.empty
-            parser.add_argument(flag, required=required, **_OPTIONS[parameter.name])
+            settings = {"required": parameter.default is parameter.empty, "default": argparse.SUPPRESS}
+            parser.add_argument(flag, **settings, **_OPTIONS[parameter.name])

@@ -232,11 +232,11 @@ def backfill(
     risks: Topic,
     changes: Topic,
     folder: str,
-    first_date: date | None = None,
-    last_date: date | None = None,
+    first_date: date = date.min,
+    last_date: date = date.max,
 ) -> None:
     """Rebuild some or all dates of the joined feed in batch."""
-    StoredFeed(spark, folder).backfill(risks.read(spark), changes.read(spark), first_date, last_date)
+    StoredFeed(spark, folder).backfill(risks, changes, first_date, last_date)
 
 
 @command

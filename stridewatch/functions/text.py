@@ -1,10 +1,10 @@
 """Text from bytes and base64, numbers from text, and the forms in which text is matched."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stridewatch.functions.numbers import is_finite
+
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _PHONE_NUMBER = r"\A(?!0{10})[0-9]{10}\z"
 _EMAIL = r"\A[^@ \t\r\n]+@[^@ \t\r\n]+\z"
@@ -34,11 +34,6 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER) & is_finite(number), number + 0.0)
 
 
-def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities; null for null."""
-    return F.abs(number) < math.inf
-
-
 def folded(text: Column) -> Column:
     """Text without its outer spaces and in lower case."""
     return F.lower(F.trim(text))

@@ -4,7 +4,7 @@ Several of Spark's time functions pass such times through the session's zone, wh
 around daylight-saving changes. Nothing here depends on that zone.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(value: date) -> Column:
+    """A constant date. Unlike ``lit``, it takes years before 1000 too."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def parse_date(text: Column) -> Column:
     """The real date that is written exactly like ``1950-02-03``, or null."""
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))

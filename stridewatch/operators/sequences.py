@@ -113,33 +113,40 @@ class Sequences:
         return replace(self, _rows=rows.drop("_carry", "_place"))
 
     @classmethod
-    def number_distinct(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-    ) -> DataFrame:
-        """The distinct combinations of keys and order columns, numbered within each key from 0.
+    def number_distinct(cls, rows: DataFrame, key: str, time: str, row_id: str, name: str) -> DataFrame:
+        """Number each key's rows from 0 by time and id, keeping one of the copies that share an id.
 
         Copies are dropped in the same sort that numbers the rows, which saves a shuffle.
         """
-        rows = rows.select(*keys, *order)
+        keys, order = (key,), (time, row_id)
+        rows = rows.select(key, time, row_id)
         cuts = _choose_cuts(rows, keys, order)
         if cuts is not None and cuts.distinct().count() < cuts.count():
             # One row has more copies than fit in a slice. No cut can part them; aggregation can.
             return cls.of(stage(rows.distinct()), keys, order).numbered(name).rows()
 
-        sequences = cls(rows, tuple(keys), tuple(order))._cut_at(cuts)
+        sequences = cls(rows, keys, order)._cut_at(cuts)
         window = sequences._window()
-        is_copy = F.lit(True)
-        for column in order:
-            is_copy &= F.lag(column).over(window).eqNullSafe(F.col(column))
         numbered = sequences._rows.withColumns(
-            {name: F.dense_rank().over(window).cast("long") - 1, "_is_copy": is_copy}
-        ).where(~F.col("_is_copy"))
+            {name: F.dense_rank().over(window).cast("long") - 1, "_id_before": F.lag(row_id).over(window)}
+        ).where(~F.col(row_id).eqNullSafe(F.col("_id_before")))
         if sequences._has_cuts:
-            sizes = sequences._rows.where("_is_cut").distinct().groupBy(*sequences._slice_keys).count()
             earlier = sequences._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-            numbered = sequences._with_carry(numbered, sizes, F.sum("count").over(earlier))
+            sizes = sequences._distinct_ids_per_slice(row_id)
+            numbered = sequences._with_carry(numbered, sizes, F.sum("ids").over(earlier))
             numbered = numbered.withColumn(name, F.col(name) + F.zeroifnull("_carry"))
-        return numbered.select(*keys, *order, name)
+        return numbered.select(key, time, row_id, name)
+
+    def _distinct_ids_per_slice(self, row_id: str) -> DataFrame:
+        """An exact count. Ids travel as bits, 64 to a row, so runs of them shrink before the shuffle."""
+        bit = F.expr(f"shiftleft(1L, int(`{row_id}` & 63))")
+        return (
+            self._rows.where("_is_cut")
+            .groupBy(*self._slice_keys, F.shiftright(row_id, 6))
+            .agg(F.bit_or(bit).alias("bits"))
+            .groupBy(*self._slice_keys)
+            .agg(F.sum(F.bit_count("bits")).alias("ids"))
+        )
 
     @property
     def _slice_keys(self) -> list[str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
+from stridewatch.functions.numbers import floor_to
 from stridewatch.operators.joins import as_of_join, lookup_join
 from stridewatch.operators.percentiles import exact_percentiles
 from stridewatch.records.customers import birth_years
@@ -50,7 +51,7 @@ def duration_norms(timed_tests: DataFrame, customers: DataFrame) -> DataFrame:
     age = F.year("finished_at") - F.col("birth_year")
     tests = stage(
         lookup_join(timed_tests.where("unbroken"), customers, "customer").select(
-            "customer", "duration_s", (age - F.pmod(age, NORM_BAND_YEARS)).alias("age_band")
+            "customer", "duration_s", floor_to(age, NORM_BAND_YEARS).alias("age_band")
         )
     )
     counts = tests.groupBy("age_band").agg(

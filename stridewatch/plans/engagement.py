@@ -114,13 +114,15 @@ def retention(events: DataFrame) -> DataFrame:
         .groupBy("cohort_week", "week")
         .agg(F.count("*").alias("active_customers"))
     )
-    last_week = F.lit(active.agg(F.max("week")).first()[0]).cast("date")
-    calendar = active.where(F.col("week") == F.col("cohort_week")).select(
-        "cohort_week",
-        F.col("active_customers").alias("cohort_size"),
-        F.posexplode(F.sequence("cohort_week", last_week, F.expr("INTERVAL 7 DAYS"))).alias(
-            "weeks_since", "week"
-        ),
+    weeks = F.sequence("cohort_week", "last_week", F.expr("INTERVAL 7 DAYS"))
+    calendar = (
+        active.where(F.col("week") == F.col("cohort_week"))
+        .withColumn("last_week", active.agg(F.max("week")).scalar())
+        .select(
+            "cohort_week",
+            F.col("active_customers").alias("cohort_size"),
+            F.posexplode(weeks).alias("weeks_since", "week"),
+        )
     )
     return (
         calendar.join(active, ["cohort_week", "week"], "left")

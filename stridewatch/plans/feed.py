@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from stridewatch import schemas
 from stridewatch.catalog import query
 from stridewatch.functions.payloads import keyed_json
+from stridewatch.functions.times import calendar_day
 from stridewatch.operators.joins import lookup_join
 from stridewatch.records.customers import birth_year_text, profile_writes
 from stridewatch.records.risks import risk_events
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder
 from stridewatch.sources.tables import DatedTable
+from stridewatch.sources.topics import Topic
 
 
 def feed_rows(risk_records: DataFrame, change_records: DataFrame, *keep: str) -> DataFrame:
@@ -39,26 +41,23 @@ class StoredFeed:
     """The feed as a table partitioned by ``feed_date``, the date of the risk record."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._table = DatedTable(spark, folder, f"feed_date date, {schemas.FEED_ROW.toDDL()}", "feed_date")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def backfill(
-        self,
-        risk_records: DataFrame,
-        change_records: DataFrame,
-        first_date: date | None = None,
-        last_date: date | None = None,
+        self, risks: Topic, changes: Topic, first_date: date = date.min, last_date: date = date.max
     ) -> None:
         """Rebuild a range of dates, or all of them, and keep the others."""
-        risk_records = risk_records.withColumn("feed_date", F.col("record_time").cast("date"))
-        if first_date:
-            risk_records = risk_records.where(F.col("feed_date") >= first_date)
-        if last_date:
-            risk_records = risk_records.where(F.col("feed_date") <= last_date)
-        rows = feed_rows(risk_records, change_records, "feed_date")
-        self._table.replace(rows, first_date or date.min, last_date or date.max)
+        risk_records = (
+            risks.read_covering(self._spark, first_date, last_date)
+            .withColumn("feed_date", F.col("record_time").cast("date"))
+            .where(F.col("feed_date").between(calendar_day(first_date), calendar_day(last_date)))
+        )
+        rows = feed_rows(risk_records, changes.read(self._spark), "feed_date")
+        self._table.replace(rows, first_date, last_date)
 
 
 @query
@@ -78,5 +77,5 @@ def risk_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rebuilt from both stored topics into a table partitioned by date."""
     data, feed = Dataset(spark, data_dir), StoredFeed(spark, scratch_folder(spark))
-    feed.backfill(data.risk_records(), data.change_records())
+    feed.backfill(data.risk_topic, data.change_topic)
     return feed.read()

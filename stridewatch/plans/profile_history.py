@@ -9,7 +9,7 @@ from stridewatch.operators.latest import last_per_key
 from stridewatch.operators.sequences import Sequences
 from stridewatch.records.customers import birth_year_text, profile_writes
 from stridewatch.records.risks import READING, readings
-from stridewatch.schemas import LOG_ORDER
+from stridewatch.schemas import LOG_ORDER, LOG_POSITION_DDL
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, scratch_scope, stage
 from stridewatch.sources.tables import MergedTable
@@ -17,10 +17,9 @@ from stridewatch.sources.tables import MergedTable
 TRACKED = ("customerName", "phone", "birthDay")
 
 # The log position is that of the last write that confirmed the version.
-_SCHEMA = """
+_SCHEMA = f"""
     email string, version_no long, customerName string, phone string, birthDay string,
-    valid_from timestamp_ntz, valid_to timestamp_ntz,
-    record_time timestamp_ntz, partition_no long, record_offset long
+    valid_from timestamp_ntz, valid_to timestamp_ntz, {LOG_POSITION_DDL}
 """
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
+from stridewatch.functions.numbers import floor_to
 from stridewatch.operators.joins import skew_join
 from stridewatch.operators.latest import last_per_key, top_per_key
 from stridewatch.operators.percentiles import exact_percentiles, value_ranks
@@ -57,7 +58,7 @@ def summarize_age_bands(scores: DataFrame, customers: DataFrame) -> DataFrame:
         "customer", F.trunc(F.col("risk_time").cast("date"), "month").alias("month")
     ).agg(F.count("*").alias("readings"), F.sum("score").alias("score_sum"))
     age = F.year("month") - F.col("birth_year")
-    band = F.coalesce((age - F.pmod(age, 10)).cast("string"), F.lit("unknown"))
+    band = F.coalesce(floor_to(age, 10).cast("string"), F.lit("unknown"))
     return (
         monthly.join(customers, "customer", "left")
         .withColumns({"risk_month": F.date_format("month", "yyyy-MM"), "age_band": band})

@@ -9,6 +9,7 @@ from stridewatch.catalog import query
 from stridewatch.operators.latest import top_per_key
 from stridewatch.operators.percentiles import exact_percentiles
 from stridewatch.operators.sequences import Sequences
+from stridewatch.records.customers import birth_decade
 from stridewatch.records.risks import readings, readings_with_birth_year
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import stage
@@ -27,7 +28,7 @@ def retest_differences(points: DataFrame, within: timedelta = timedelta(days=7))
         .where(F.col("risk_time") <= F.col("previous.risk_time") + within)
         .select(
             "customer",
-            (F.col("birth_year") - F.pmod("birth_year", 10)).alias("birth_decade"),
+            birth_decade(),
             F.abs(F.col("score") - F.col("previous.score")).alias("difference"),
         )
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridewatch import schemas
+from stridewatch.functions.numbers import is_finite
 from stridewatch.functions.payloads import computed_once, json_fields
-from stridewatch.functions.text import as_number, decode_base64, encode_base64, is_finite
+from stridewatch.functions.text import as_number, decode_base64, encode_base64
 
 ENTRY_ORDER = (*schemas.LOG_ORDER, "pos")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewatch import schemas
+from stridewatch.functions.numbers import floor_to
 from stridewatch.functions.payloads import json_fields
 from stridewatch.functions.times import parse_date
 from stridewatch.operators.latest import last_per_key
@@ -36,6 +37,11 @@ def birth_date() -> Column:
     return F.when(plausible, day).alias("birth_date")
 
 
+def birth_decade() -> Column:
+    """The decade of a ``birth_year``, such as 1950."""
+    return floor_to(F.col("birth_year"), 10).alias("birth_decade")
+
+
 def with_customer_fields(rows: DataFrame, member: Column) -> DataFrame:
     """Add a decoded ``member`` and its customer fields, which are null unless it has them."""
     # Many members are plain text, on which the JSON parser would raise a costly exception.

@@ -28,8 +28,7 @@ def usable_steps(step_events: DataFrame) -> DataFrame:
 
 def numbered_steps(step_events: DataFrame) -> DataFrame:
     """Each customer's distinct steps with their ``step_no``, from 0."""
-    steps = usable_steps(step_events)
-    return Sequences.number_distinct(steps, ["customer"], ["ts", "step_id"], "step_no")
+    return Sequences.number_distinct(usable_steps(step_events), "customer", "ts", "step_id", "step_no")
 
 
 def blocks(steps: DataFrame, *aggregates: Column, size: int = STEPS_PER_TEST) -> DataFrame:

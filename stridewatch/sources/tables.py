@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stridewatch.functions.times import calendar_day
 from stridewatch.operators.joins import skew_join
 from stridewatch.sources.files import Folder, OwnFolder
 
@@ -92,7 +93,7 @@ class MergedTable:
         """
         unseen = rows.distinct()
         if batch_id > 0:
-            days = rows.agg(F.collect_set(day)).first()[0]
+            days = [calendar_day(each) for each in rows.agg(F.collect_set(day)).first()[0]]
             same_days = self.read(before=batch_id, where=F.col(day).isin(days))
             unseen = unseen.join(same_days, rows.columns, "left_anti")
         return self.write(unseen.sortWithinPartitions(day), batch_id)

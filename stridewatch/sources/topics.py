@@ -5,15 +5,16 @@ Reading gives the columns of ``schemas.TOPIC_RECORD``. Writing takes ``key`` and
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from stridewatch import schemas
-from stridewatch.functions.times import from_zoned
+from stridewatch.functions.times import calendar_day, from_zoned
 from stridewatch.sources.files import Folder
 
 
@@ -50,6 +51,13 @@ class FolderTopic(ParquetSource):
     def __init__(self, path: str, options: Mapping[str, str] | None = None):
         super().__init__(path, schemas.TOPIC_RECORD, options)
 
+    def read_covering(self, spark: SparkSession, first: date, last: date) -> DataFrame:
+        """At least the records of some dates. An archive stores ``record_date`` and skips the others."""
+        dated = StructType([*self.schema, StructField("record_date", DateType())])
+        day = F.col("record_date")
+        wanted = day.isNull() | day.between(calendar_day(first), calendar_day(last))
+        return ParquetSource(self.path, dated, self.options).read(spark).where(wanted).drop("record_date")
+
     def publish(self, messages: DataFrame) -> None:
         self._as_records(messages).write.mode("append").parquet(self.path)
 
@@ -84,6 +92,10 @@ class KafkaTopic:
         """A stream that starts with the earliest record the broker still has."""
         return self._as_records(spark.readStream.format("kafka").options(**self._reading()).load())
 
+    def read_covering(self, spark: SparkSession, first: date, last: date) -> DataFrame:
+        """At least the records of some dates: all of them, as a producer may set times out of order."""
+        return self.read(spark)
+
     def publish(self, messages: DataFrame) -> None:
         writer = messages.select("key", "value").write.format("kafka")
         writer.options(**self._writing()).mode("append").save()

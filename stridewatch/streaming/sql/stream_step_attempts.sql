@@ -4,7 +4,7 @@ SELECT customer, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS step_co
             ELSE 'overrun' END AS outcome
 FROM (
     SELECT *,
-           count(*) FILTER (pause_s > 60) OVER (PARTITION BY customer ORDER BY ts, step_id) AS attempt
+           sum(if(pause_s > 60, 1, 0)) OVER (PARTITION BY customer ORDER BY ts, step_id) AS attempt
     FROM steps
 )
 GROUP BY customer, attempt

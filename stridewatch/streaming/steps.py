@@ -13,13 +13,13 @@ from stridewatch.catalog import query
 from stridewatch.operators.joins import skew_join
 from stridewatch.operators.latest import last_per_key
 from stridewatch.operators.periods import merge_spans
+from stridewatch.operators.sequences import Sequences
 from stridewatch.records.steps import (
     ASSESSMENT,
     FIRST_SCORED_TEST,
     MAX_PAUSE,
     STEPS_PER_TEST,
     blocks,
-    numbered_steps,
     usable_steps,
 )
 from stridewatch.sources.dataset import Dataset
@@ -57,7 +57,7 @@ class LiveAssessments(_StepJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_steps = self._steps.write_unseen(batch, batch_id, "day")
-        numbered = self._renumbered(new_steps, batch_id) if batch_id else numbered_steps(new_steps)
+        numbered = self._renumbered(new_steps, batch_id) if batch_id else _numbered(new_steps)
         self._blocks.write(blocks(numbered, F.lit(batch_id).cast("long").alias("revision")), batch_id)
 
     def read(self) -> DataFrame:
@@ -86,12 +86,16 @@ class LiveAssessments(_StepJob):
         unmoved = stored.join(moved.groupBy("customer").count(), "customer", "left").select(
             "customer", (F.col("stored") - F.zeroifnull("count")).alias("unmoved")
         )
-        tails = numbered_steps(new_steps.unionByName(moved))
+        tails = _numbered(new_steps.unionByName(moved))
         return skew_join(tails, unmoved, "customer", how="left").withColumn(
             "step_no", F.col("step_no") + F.zeroifnull("unmoved")
         )
 
 
+def _numbered(distinct_steps: DataFrame) -> DataFrame:
+    return Sequences.of(distinct_steps, ["customer"], ["ts", "step_id"]).numbered("step_no").rows()
+
+
 def _merge_blocks(rows: DataFrame) -> DataFrame:
     """A revision may cover only a block's end, and new steps can only move its start earlier."""
     return last_per_key(rows, ASSESSMENT, ["revision"], started_at=F.min("started_at"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
-from stridewatch.records.customers import birth_years
+from stridewatch.records.customers import birth_decade, birth_years
 from stridewatch.records.risks import READING, READING_DDL, valid_events
 from stridewatch.schemas import LOG_POSITION_DDL
 from stridewatch.sources.dataset import Dataset
@@ -90,8 +90,7 @@ class DecadeWindows(TableJob):
         )
 
     def prepare(self, risk_records: DataFrame, customers: DataFrame) -> DataFrame:
-        decade = F.col("birth_year") - F.pmod("birth_year", 10)
-        self._decades = stage(customers.select("customer", decade.alias("birth_decade")))
+        self._decades = stage(customers.select("customer", birth_decade()))
         return first_copies(valid_events(risk_records).select(*READING))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -198,7 +198,7 @@ def _odd_steps(chance: random.Random) -> list[tuple]:
                 # The test before ends at, or just under or over a minute before, a reading's time.
                 lead = chance.choice([0 * TICK, 60 * SECOND, 60 * SECOND + TICK])
                 time = START + ((time - START).days - 1) * DAY - lead
-    rows += [(None, START), (BUSY, None)]
+    rows += [(None, START), (BUSY, None), ("unset clock", datetime.min), ("unset clock", datetime.max)]
     chance.shuffle(rows)
     steps = [(step_id, *row) for step_id, row in enumerate(rows)]
     return chance.sample(steps + steps[:100], k=len(steps) + 100)

@@ -18,7 +18,19 @@ from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.topics import FolderTopic
 from tests.brute_force import edit_distance
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import DAY, SECOND, START, b64, customer, envelope, odd_tables, records, risk
+from tests.made_up import (
+    DAY,
+    SECOND,
+    START,
+    b64,
+    customer,
+    deliver,
+    envelope,
+    odd_tables,
+    records,
+    risk,
+    topic_table,
+)
 
 
 @pytest.fixture
@@ -28,14 +40,16 @@ def data(spark, odd_dir):
 
 def test_a_backfill_replaces_its_own_dates_and_keeps_the_others(spark, tmp_path):
     def born(year):
-        return records(spark, envelope(customer("a", year)))
+        deliver(topic_table([envelope(customer("a", year))]), tmp_path / year)
+        return FolderTopic(str(tmp_path / year))
 
     days = [START + n * DAY for n in range(3)]
-    risks = records(spark, *((day, risk("a")) for day in days))
-    stored = feed.StoredFeed(spark, str(tmp_path))
+    deliver(topic_table((day, risk("a")) for day in days), tmp_path / "risks")
+    risks, corrected = FolderTopic(str(tmp_path / "risks")), born("1951")
+    stored = feed.StoredFeed(spark, str(tmp_path / "feed"))
     stored.backfill(risks, born("1950"))
     for _ in range(2):
-        stored.backfill(risks, born("1951"), days[1].date(), days[1].date())
+        stored.backfill(risks, corrected, days[1].date(), days[1].date())
     expected = [(day.date(), year) for day, year in zip(days, ["1950", "1951", "1950"])]
     assert rows_of(stored.read(), "feed_date", "birthYear") == expected
 

@@ -57,7 +57,7 @@ def test_neighbours_reach_across_short_slices(rows, backwards):
 @pytest.mark.parametrize("copies", [1, 300])
 def test_numbering_counts_copies_once(spark, rows, copies):
     flood = frame(spark, [("busy", 7, -1, 0)] * copies, rows.schema)
-    numbered = Sequences.number_distinct(rows.union(rows).union(flood), ["key"], ["time", "id"], "n")
+    numbered = Sequences.number_distinct(rows.union(rows).union(flood), "key", "time", "id", "n")
     place = F.row_number().over(plain_window(["key"])) - 1
     assert_same_rows(numbered, rows.union(flood).distinct().select("key", "time", "id", place))
 

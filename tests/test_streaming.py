@@ -210,6 +210,8 @@ def test_the_archive_is_exact_and_can_be_replayed(spark, odd_dir, tmp_path):
     second = TopicArchive(spark, f"{tmp_path}/second")
     second.catch_up(first.as_topic())
     assert_same_rows(second.as_topic().read(spark), Dataset(spark, odd_dir).risk_records())
+    one_day = second.as_topic().read_covering(spark, START.date(), START.date())
+    assert {row.record_time.date() for row in one_day.collect()} == {START.date()}
 
 
 def test_each_risk_record_is_in_the_table_or_the_quarantine_once(spark, tmp_path):
