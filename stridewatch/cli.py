@@ -2,9 +2,12 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql.streaming import StreamingQuery
+
 from stridewatch import catalog
 from stridewatch.commands import COMMANDS, TABLES, Command
 from stridewatch.session import build_session
@@ -12,6 +15,10 @@ from stridewatch.sources.sinks import ConsoleSink, Sink
 from stridewatch.sources.topics import open_steps, open_topic
 from stridewatch.streaming.running import LIVE, Trigger
 
+PROGRESS_EVERY_S = 10
+
+_log = logging.getLogger("stridewatch")
+
 
 def _sink(address: str) -> Sink:
     return ConsoleSink() if address == "console" else open_topic(address)
@@ -57,11 +64,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         for query_name, function in catalog.all_queries().items():
             print(f"{query_name}: {function.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    _log.setLevel(logging.INFO)
     if "interval" in options:
         options["trigger"] = Trigger(options.pop("until_caught_up"), options.pop("interval"))
     running = COMMANDS[name](build_session(f"stridewatch {name}"), **options)
     if running is not None:
-        running.awaitTermination()
+        _follow(running)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -74,6 +83,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _follow(running: StreamingQuery) -> None:
+    """Log a stream's batches until it ends. A failure is raised, so the process exits with an error."""
+    logged, has_ended = -1, False
+    try:
+        while not has_ended:
+            has_ended = running.awaitTermination(PROGRESS_EVERY_S)
+            for batch in running.recentProgress:
+                if batch.batchId > logged and "addBatch" in batch.durationMs:
+                    seconds = batch.durationMs["triggerExecution"] / 1000
+                    _log.info("Batch %d read %d rows in %.1f s", batch.batchId, batch.numInputRows, seconds)
+                    logged = batch.batchId
+    finally:
+        running.stop()
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Command) -> None:
     _, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:

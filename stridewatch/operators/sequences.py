@@ -47,6 +47,10 @@ class Sequences:
         """The rows with all columns added so far."""
         return self._rows.drop("_is_cut", "_slice")
 
+    def where(self, condition: Column) -> "Sequences":
+        """Leave rows out of the sequences, without cutting or shuffling them again."""
+        return replace(self, _rows=self._rows.where(condition))
+
     def running(
         self,
         *,

@@ -1,5 +1,6 @@
 """Predictions from a customer's own readings. Each is trained on what came before a cutoff."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
 from stridewatch.functions.times import days_between, moment
+from stridewatch.operators.percentiles import exact_percentiles
 from stridewatch.operators.regression import fit_huber
 from stridewatch.operators.sequences import Sequences
 from stridewatch.records.risks import readings
@@ -16,8 +18,8 @@ from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import stage
 
 EARLIER = ("last_score", "second_last", "third_last")
-# An earlier score counts as at most this far from the median of the three.
-INPUT_REACH_POINTS = 20.0
+# Tukey's rule: a value is far out this many interquartile ranges beyond a quartile.
+FAR_OUT_SPREADS = 3
 # A forecast that misses by more than this met an outlier.
 OUTLIER_POINTS = 5.0
 LAPSE_PERIOD = timedelta(days=30)
@@ -32,21 +34,16 @@ def forecast_scores(scores: DataFrame, cutoff: datetime) -> DataFrame:
 
     One far-out score neither bends the fit nor throws off the next three forecasts.
     """
-    middle = F.sort_array(F.array(*EARLIER))[len(EARLIER) // 2]
-    inputs = {
-        f"tamed_{name}": F.greatest(
-            middle - INPUT_REACH_POINTS, F.least(middle + INPUT_REACH_POINTS, F.col(name))
-        )
-        for name in EARLIER
-    }
     examples = stage(
         Sequences.of(stage(scores), ["customer"], ["risk_time"])
         .neighbours(F.col("score"), *EARLIER)
         .rows()
         .dropna(subset=EARLIER)
-        .withColumns(inputs)
     )
     is_past = F.col("risk_time") < moment(cutoff)
+    low, high = map(F.lit, _fences(examples.where(is_past)))
+    inputs = {f"fenced_{name}": F.greatest(low, F.least(high, F.col(name))) for name in EARLIER}
+    examples = examples.withColumns(inputs)
     model = fit_huber(examples.where(is_past), list(inputs), "score", OUTLIER_POINTS)
     return examples.where(~is_past).select(
         "customer",
@@ -57,6 +54,14 @@ def forecast_scores(scores: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def _fences(scores: DataFrame) -> tuple[float, float]:
+    """The range beyond which a score is far out. It is unlimited if the scores show no spread."""
+    low, high = exact_percentiles(scores, [], "score", {"low": 0.25, "high": 0.75}).first()
+    if low == high:
+        return -math.inf, math.inf
+    return low - FAR_OUT_SPREADS * (high - low), high + FAR_OUT_SPREADS * (high - low)
+
+
 def predict_lapses(scores: DataFrame, training_cutoff: datetime, cutoff: datetime) -> DataFrame:
     """For customers scored in the 30 days before the cutoff, the chance of no score in the next 30.
 

@@ -9,17 +9,16 @@ from stridewatch.operators.latest import last_per_key
 from stridewatch.operators.sequences import Sequences
 from stridewatch.records.customers import birth_year_text, profile_writes
 from stridewatch.records.risks import READING, readings
-from stridewatch.schemas import LOG_ORDER, LOG_POSITION_DDL
+from stridewatch.schemas import CUSTOMER, LOG_ORDER, LOG_POSITION_DDL
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, scratch_scope, stage
 from stridewatch.sources.tables import MergedTable
 
 TRACKED = ("customerName", "phone", "birthDay")
 
-# The log position is that of the last write that confirmed the version.
-_SCHEMA = f"""
+_VERSIONS = """
     email string, version_no long, customerName string, phone string, birthDay string,
-    valid_from timestamp_ntz, valid_to timestamp_ntz, {LOG_POSITION_DDL}
+    valid_from timestamp_ntz, valid_to timestamp_ntz, load_no long
 """
 
 
@@ -27,59 +26,47 @@ class ProfileHistory:
     """A history table that is loaded from the change feed at once or slice by slice."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergedTable(spark, folder, _SCHEMA, _merge_versions)
+        writes = f"{LOG_POSITION_DDL}, {CUSTOMER.toDDL()}"
+        self._writes = MergedTable(spark, f"{folder}/writes", writes, lambda rows: rows.distinct())
+        self._versions = MergedTable(spark, f"{folder}/versions", _VERSIONS, _last_loaded)
 
     def read(self) -> DataFrame:
         """All versions. ``valid_to`` is null for each email's current one."""
-        return self._table.read().drop(*LOG_ORDER)
+        return self._versions.read().drop("load_no")
 
     def load(self, change_records: DataFrame) -> None:
-        """Merge later writes in, closing the versions they replace.
+        """Merge further writes in, closing the versions they replace.
 
-        Writes up to the last one loaded for their email are skipped, so slices may overlap.
+        The history of each email in the slice is worked out anew, so slices may overlap and come in any
+        order. A further write can renumber versions but never makes them fewer, so none is left over.
         """
+        load_no = self._versions.next_batch_id()
         with scratch_scope():
-            writes = profile_writes(change_records).withColumns(
-                {"valid_from": F.col("record_time"), "counts_as": F.lit(1).cast("long")}
-            )
-            load_no = self._table.next_batch_id()
+            writes = self._writes.write(profile_writes(change_records), load_no)
             if load_no > 0:
-                writes = self._continuing_open_versions(writes)
-            self._table.write(_versions(stage(writes)), load_no)
-
-    def _continuing_open_versions(self, writes: DataFrame) -> DataFrame:
-        """New writes, led by their emails' open versions, which stand for all earlier writes."""
-        position = F.struct(*LOG_ORDER)
-        open_versions = stage(self._table.read().where(F.col("valid_to").isNull()).drop("valid_to"))
-        loaded = open_versions.select("email", position.alias("loaded_until"))
-        later = stage(
-            skew_join(writes, loaded, "email", how="left")
-            .where(F.col("loaded_until").isNull() | (position > F.col("loaded_until")))
-            .drop("loaded_until")
-        )
-        touched = open_versions.join(later.select("email").distinct(), "email", "left_semi")
-        return later.unionByName(touched.withColumnRenamed("version_no", "counts_as"))
-
-
-def _versions(writes: DataFrame) -> DataFrame:
+                writes = stage(self._writes.read(matching=writes.select("email")))
+            changes = versions_of(writes).withColumn("load_no", F.lit(load_no).cast("long"))
+            self._versions.write(changes, load_no)
+
+
+def _last_loaded(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, ["email", "version_no"], ["load_no"])
+
+
+def versions_of(writes: DataFrame) -> DataFrame:
+    """The profile writes that change a tracked field, numbered and with the period in which they held."""
     fields = F.struct(*TRACKED)
-    differs = ~fields.eqNullSafe(F.col("fields_before"))
-    return _merge_versions(
+    return (
         Sequences.of(writes, ["email"], LOG_ORDER)
         .neighbours(fields, "fields_before")
-        .running(sums={"version_no": F.when(differs, F.col("counts_as"))})
+        .where(~fields.eqNullSafe(F.col("fields_before")))
+        .running(sums={"version_no": F.lit(1)})
         .neighbours(F.col("record_time"), "valid_to", backwards=True)
         .rows()
-        .drop("fields_before", "counts_as")
+        .select("email", "version_no", *TRACKED, F.col("record_time").alias("valid_from"), "valid_to")
     )
 
 
-def _merge_versions(rows: DataFrame) -> DataFrame:
-    """One row per version. Its last write says when it ended; an end wins over none."""
-    order = [*LOG_ORDER, "valid_to"]
-    return last_per_key(rows, ["email", "version_no"], order, valid_from=F.min("valid_from"))
-
-
 def profiles_as_of(scores: DataFrame, writes: DataFrame) -> DataFrame:
     """Each reading with the profile that held when it was taken, or nulls if there was none yet.
 

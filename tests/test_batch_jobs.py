@@ -71,10 +71,10 @@ def test_quarantines_keep_the_raw_bytes(spark, tmp_path):
         assert rows_of(quarantine, "record_value") == [(kept,)]
 
 
-def test_history_loaded_in_overlapping_slices_equals_one_load(spark, odd_dir, tmp_path):
+def test_history_loaded_in_overlapping_and_late_slices_equals_one_load(spark, odd_dir, tmp_path):
     ordered = odd_tables()["change_topic"].sort_by([(name, "ascending") for name in LOG_ORDER])
     history = ProfileHistory(spark, str(tmp_path))
-    for part in (ordered[:50], ordered[50:110], ordered[80:]):
+    for part in (ordered[20:50], ordered[50:110], ordered[80:], ordered[:20]):
         history.load(spark.createDataFrame(part, Dataset(spark, odd_dir).change_records().schema))
     assert_matches_sql(history.read(), equivalent_sql(customer_profile_history), odd_dir)
 
