@@ -1,8 +1,10 @@
 """Period effects in panel data, where a changing mix of subjects is measured in each period."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewatch.sources.scratch import stage
@@ -15,24 +17,20 @@ def period_levels(
 
     The fit minimizes the squared misses plus the squared offsets. For given levels the best offset
     is a subject's summed misses over its count plus one, which leaves a linear system with one
-    unknown per period. Conjugate gradients solve it with one pass over the subjects per step, until
-    every level is provably within ``tolerance``. Only vectors with one entry per period leave Spark,
-    so periods must be few, as calendar weeks are.
+    unknown per period. It is solved with one pass over the subjects per step, until every level is
+    provably within ``tolerance``. Only vectors with one entry per period leave Spark, so periods
+    must be few, as calendar weeks are.
     """
     spark = rows.sparkSession
     cells = stage(rows.groupBy(subject, period).agg(F.count("*").alias("n"), F.sum(value).alias("sum")))
-    periods = (
-        cells.groupBy(period)
-        .agg(F.sum("n").alias("count"), (F.sum("sum") / F.sum("n")).alias("mean"))
-        .toArrow()
-        .sort_by(period)
-    )
-    counts, means = periods["count"].to_numpy(), periods["mean"].to_numpy()
-    slots = spark.createDataFrame(
-        periods.select([period]).append_column("slot", pa.array(range(len(periods)), pa.int32()))
-    )
+    totals = cells.groupBy(period).agg(F.sum("n").alias("count"), (F.sum("sum") / F.sum("n")).alias("mean"))
+    periods = totals.toArrow().sort_by(period)
+    if len(periods) == 0:
+        return totals.withColumn("level", F.col("mean"))
+
+    slots = periods.select([period]).append_column("slot", pa.array(range(len(periods)), pa.int32()))
     subjects = stage(
-        cells.join(slots, period)
+        cells.join(spark.createDataFrame(slots), period)
         .groupBy(subject)
         .agg(
             F.collect_list(F.struct("slot", "n")).alias("cells"),
@@ -40,38 +38,45 @@ def period_levels(
             (F.sum("n") + 1).alias("divisor"),
         )
     )
+    counts, means = periods["count"].to_numpy(), periods["mean"].to_numpy()
 
-    pulled, slack = _per_period(subjects, len(periods), "total", "1")
-
-    def apply_system(levels: np.ndarray) -> np.ndarray:
-        table = f"array({', '.join(f'{level!r}D' for level in levels.tolist())})"
-        expected = f"aggregate(cells, 0D, (so_far, cell) -> so_far + cell.n * {table}[cell.slot])"
-        return counts * levels - _per_period(subjects, len(periods), expected)[0]
+    def system(levels: np.ndarray) -> np.ndarray:
+        table = F.lit(levels)
+        expected = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n * table[cell.slot])
+        return counts * levels - _absorbed_by_offsets(subjects, expected)
 
-    levels = means.copy()
-    residual = counts * means - pulled - (apply_system(levels) if len(periods) else 0)
-    direction = residual / counts
-    # The system is diagonally dominant by ``slack``, so no level is further off than this ratio.
-    while np.any(np.abs(residual) / slack > tolerance):
-        pushed = apply_system(direction)
-        size = residual @ (residual / counts)
-        stride = size / (direction @ pushed)
-        if np.array_equal(levels, levels + stride * direction):
-            break
-        levels, residual = levels + stride * direction, residual - stride * pushed
-        direction = residual / counts + direction * (residual @ (residual / counts)) / size
+    target = counts * means - _absorbed_by_offsets(subjects, F.col("total"))
+    # The system is diagonally dominant by this much, so no level is further off than residual / slack.
+    slack = _absorbed_by_offsets(subjects, F.lit(1))
+    levels = _conjugate_gradients(system, target, start=means, scales=counts, allowed=tolerance * slack)
     return spark.createDataFrame(periods.append_column("level", pa.array(levels)))
 
 
-def _per_period(subjects: DataFrame, size: int, *amounts: str) -> np.ndarray:
-    """For each amount and period, the sum over its rows of their subject's amount over divisor."""
-    shares = subjects.selectExpr("cells", *(f"({a}) / divisor AS share{i}" for i, a in enumerate(amounts)))
-    totals = (
-        shares.select("*", F.inline("cells"))
+def _absorbed_by_offsets(subjects: DataFrame, amount: Column) -> np.ndarray:
+    """For each period, the sum over its rows of the offset that their subject's ``amount`` would give."""
+    per_slot = (
+        subjects.select("cells", (amount / F.col("divisor")).alias("offset"))
+        .select("offset", F.inline("cells"))
         .groupBy("slot")
-        .agg(*(F.sum(F.col("n") * F.col(f"share{i}")) for i in range(len(amounts))))
+        .agg(F.sum(F.col("n") * F.col("offset")))
     )
-    result = np.zeros((len(amounts), size))
-    for slot, *sums in totals.collect():
-        result[:, slot] = sums
-    return result
+    return np.array([total for _, total in sorted(per_slot.collect())])
+
+
+def _conjugate_gradients(
+    system: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    start: np.ndarray,
+    scales: np.ndarray,
+    allowed: np.ndarray,
+) -> np.ndarray:
+    """Solve a positive definite ``system(x) = target``, preconditioned by its rough diagonal ``scales``."""
+    solution, residual = start, target - system(start)
+    direction = residual / scales
+    while np.any(np.abs(residual) > allowed):
+        pushed = system(direction)
+        size = residual @ (residual / scales)
+        stride = size / (direction @ pushed)
+        solution, residual = solution + stride * direction, residual - stride * pushed
+        direction = residual / scales + direction * (residual @ (residual / scales)) / size
+    return solution

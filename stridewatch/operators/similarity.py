@@ -7,6 +7,7 @@ and shift. No pair is missed, and only texts that agree in all kept segments are
 """
 
 import itertools
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ def near_pairs(rows: DataFrame, block: str, text: str, max_edits: int) -> DataFr
     segments = _choose_segments(texts, count, max_edits)
     filed = _signatures(texts, _filing_patterns(segments, max_edits))
     sought = _signatures(texts, _search_patterns(segments, max_edits))
-    return (
+    different = (
         sought.join(filed.withColumnRenamed("text", "partner"), ["signature", "block"])
-        .where(F.levenshtein("text", "partner", max_edits) >= 0)
+        .where((F.col("text") != F.col("partner")) & (F.levenshtein("text", "partner", max_edits) >= 0))
         .select(
             F.col("block").alias(block),
             F.least("text", "partner").alias("text_a"),
@@ -44,6 +45,7 @@ def near_pairs(rows: DataFrame, block: str, text: str, max_edits: int) -> DataFr
         .distinct()
         .withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
     )
+    return different.union(texts.select("block", "text", "text", F.lit(0)))
 
 
 def _choose_segments(texts: DataFrame, count: int, max_edits: int) -> int:
@@ -81,10 +83,9 @@ def _filing_patterns(segments: int, max_edits: int) -> list[_Pattern]:
 def _signatures(texts: DataFrame, patterns: list[_Pattern]) -> DataFrame:
     """One row per text and pattern, with a hash of the segments that the pattern keeps."""
     segments = len(patterns[0][1])
-    table = ", ".join(
-        f"({growth}, array({', '.join('null' if s is None else str(s) for s in shifts)}))"
-        for growth, shifts in patterns
-    )
+    # As JSON, thousands of patterns are one literal for the optimizer and not one expression per number.
+    as_json = json.dumps([{"growth": growth, "shifts": shifts} for growth, shifts in patterns])
+    table = F.from_json(F.lit(as_json), "array<struct<growth int, shifts array<int>>>")
     length = F.col("length") - F.col("growth")
     bounds = [(length * segment / segments).cast("int") for segment in range(segments + 1)]
     parts = []
@@ -93,7 +94,7 @@ def _signatures(texts: DataFrame, patterns: list[_Pattern]) -> DataFrame:
         parts += [shift.isNull(), F.substring("text", start + shift + 1, end - start)]
     return (
         texts.withColumn("length", F.length("text"))
-        .select("*", F.inline(F.expr(f"array({table})")).alias("growth", "shifts"))
+        .select("*", F.inline(table))
         .where(length >= 0)
         .select("block", "text", F.xxhash64("block", length, *parts).alias("signature"))
     )

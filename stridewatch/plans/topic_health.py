@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stridewatch import schemas
 from stridewatch.catalog import query
+from stridewatch.functions.numbers import floor_to
 from stridewatch.functions.payloads import computed_once
 from stridewatch.functions.text import as_number, decode_base64
 from stridewatch.functions.times import days_between
@@ -24,6 +25,9 @@ from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, stage
 
 ALLOWANCES_S = (0, 60, 600, 3_600, 86_400, 604_800)
+OFFSETS_PER_PAGE = 256
+
+_PARTITION = ("topic", "partition_no")
 
 
 def compact(change_records: DataFrame, new_folder: str) -> DataFrame:
@@ -80,22 +84,42 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
         DataFrame.union,
         (rows.select(F.lit(name).alias("topic"), *LOG_ORDER) for name, rows in topics.items()),
     )
-    first_missing, last_missing = F.col("before.record_offset") + 1, F.col("record_offset") - 1
+    first_missing, last_missing = F.col("before.last_offset") + 1, F.col("first_offset") - 1
     return (
-        Sequences.of(records, ["partition_no", "topic"], ["record_offset"])
-        .neighbours(F.struct("record_offset", "record_time"), "before")
+        Sequences.of(stage(_unbroken_runs(records)), _PARTITION, ["first_offset"])
+        .neighbours(F.struct("last_offset", "last_time"), "before")
         .rows()
         .where(first_missing <= last_missing)
         .select(
-            "topic",
-            "partition_no",
+            *_PARTITION,
             first_missing.alias("first_missing"),
             last_missing.alias("last_missing"),
             (last_missing - first_missing + 1).alias("missing_records"),
-            F.col("before.record_time").alias("time_before"),
-            F.col("record_time").alias("time_after"),
+            F.col("before.last_time").alias("time_before"),
+            F.col("first_time").alias("time_after"),
+        )
+    )
+
+
+def _unbroken_runs(records: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets that cover all records, far fewer than those if gaps are rare.
+
+    A page of offsets without a gap is one run. Only the other pages are taken record by record.
+    """
+    offset, time = F.col("record_offset"), F.col("record_time")
+    paged = records.withColumn("page", floor_to(offset, OFFSETS_PER_PAGE))
+    pages = stage(
+        paged.groupBy(*_PARTITION, "page").agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.min_by(time, offset).alias("first_time"),
+            F.max_by(time, offset).alias("last_time"),
+            (F.count("*") <= F.max(offset) - F.min(offset)).alias("has_gap"),
         )
     )
+    broken = pages.where("has_gap").select(*_PARTITION, "page")
+    singles = lookup_join(paged, broken, *broken.columns).select(*_PARTITION, offset, offset, time, time)
+    return pages.where(~F.col("has_gap")).drop("page", "has_gap").union(singles)
 
 
 def lateness_profile(risk_records: DataFrame, allowances_s: Sequence[int] = ALLOWANCES_S) -> DataFrame:
