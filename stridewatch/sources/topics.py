@@ -32,12 +32,15 @@ class ParquetSource:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """A stream that starts with the files already there."""
-        path = self.path
-        if Folder(spark, path).is_file():
+        path, folder = self.path, Folder(spark, self.path)
+        reader = spark.readStream.schema(self.schema)
+        if folder.is_file():
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        elif not folder.find(f"{{{','.join(self.schema.names)}}}=*"):
+            # Partitions by undeclared columns, as in an archive, may appear after the stream has started.
+            reader = reader.option("recursiveFileLookup", "true")
         return reader.options(**self.options).parquet(path).select(*self.schema.names)
 
 
@@ -45,7 +48,8 @@ class FolderTopic(ParquetSource):
     """A topic kept as Parquet files.
 
     A folder has no broker to number its records: published ones lie in partition 0, and have a
-    ``record_offset`` only if the messages bring that column with them.
+    ``record_offset`` only if the messages bring that column with them. A folder that a stream writes to
+    shows only what that stream has committed, so it can have no other writer.
     """
 
     def __init__(self, path: str, options: Mapping[str, str] | None = None):

@@ -12,8 +12,9 @@ from stridewatch.records.changes import entries
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.topics import FolderTopic, KafkaTopic, open_topic
 from stridewatch.streaming import monitors
+from stridewatch.streaming.archive import TopicArchive
 from tests.compare import assert_same_rows
-from tests.made_up import START, b64, odd_tables
+from tests.made_up import START, b64, deliver, odd_tables, records, topic_table
 
 BROKER = KafkaTopic("a:9092,b:9092", "scores", {"maxOffsetsPerTrigger": "5"})
 BROKER_OPTIONS = {"kafka.bootstrap.servers": "a:9092,b:9092", "maxOffsetsPerTrigger": "5"}
@@ -73,6 +74,28 @@ def test_every_record_is_read_as_text(spark, odd_dir, function, table):
     assert_same_rows(function(spark, odd_dir).select("record_offset", "key", "value"), expected)
 
 
+def test_a_folder_may_be_partitioned_by_a_record_column(spark, tmp_path):
+    sent = records(spark, "{}", None)
+    sent.write.partitionBy("partition_no").parquet(f"{tmp_path}/topic")
+    archive = TopicArchive(spark, f"{tmp_path}/archive")
+    archive.catch_up(FolderTopic(f"{tmp_path}/topic"))
+    assert_same_rows(archive.as_topic().read(spark), sent)
+
+
+def test_an_archive_can_be_followed_from_before_its_first_record(spark, tmp_path, capsys):
+    source, archive = FolderTopic(f"{tmp_path}/topic"), TopicArchive(spark, f"{tmp_path}/archive")
+    deliver(topic_table([]), tmp_path / "topic")
+    archive.catch_up(source)
+    following = monitors.watch(archive.as_topic().read_stream(spark))
+    try:
+        deliver(topic_table(["{}", None]), tmp_path / "topic")
+        archive.catch_up(source)
+        following.processAllAvailable()
+    finally:
+        following.stop()
+    assert "(2 rows)" in capsys.readouterr().out
+
+
 def publishable_writes():
     for write in odd_tables()["set_writes"].to_pylist():
         pairs = [tuple(entry.values()) for entry in write["entries"] or [] if entry]
