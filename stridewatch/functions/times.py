@@ -34,7 +34,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The real time that is written exactly like ``2024-03-09T17:05:00.250Z``, or null."""
-    without_zone = F.rtrim(text, F.lit("Z"))
+    without_zone = F.substring_index(text, "Z", 1)
     return F.when(text.rlike(rf"\A{_DATE}T{_CLOCK}Z\z"), without_zone.try_cast("timestamp_ntz"))
 
 
