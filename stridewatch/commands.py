@@ -18,6 +18,7 @@ from stridewatch.records.customers import birth_years, current_profiles
 from stridewatch.records.risks import valid_events
 from stridewatch.records.steps import timed_assessments
 from stridewatch.sources.sinks import Sink
+from stridewatch.sources.tables import superseded_folders
 from stridewatch.sources.topics import ParquetSource, Topic
 from stridewatch.streaming import monitors
 from stridewatch.streaming.alerts import JumpAlerts, SilenceAlerts
@@ -321,6 +322,13 @@ def show(spark: SparkSession, table: str, folder: str, output: str | None = None
     _show_or_save(TABLES[table](spark, folder).read(), output)
 
 
+@command
+def superseded(spark: SparkSession, folder: str) -> None:
+    """Print the subfolders of a job's tables that are no longer read and may be deleted."""
+    for path in superseded_folders(spark, folder):
+        print(path)
+
+
 def _show_or_save(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

@@ -103,15 +103,7 @@ class MergedTable:
         return self._write_piece(rows, 0, self.next_batch_id())
 
     def _live_pieces(self) -> list[_Piece]:
-        """The finished pieces that no wider piece or later attempt supersedes."""
-        finished = [
-            _Piece(*map(int, name.split("-")[1:])) for name in _finished(self._folder, "batches-*")
-        ]
-        live: list[_Piece] = []
-        for piece in sorted(finished, key=lambda piece: (piece.first, -piece.last, -piece.attempt)):
-            if not live or piece.first > live[-1].last:
-                live.append(piece)
-        return live
+        return _without_superseded(_finished_pieces(self._folder))
 
     def _changes_in(self, pieces: Sequence[_Piece]) -> DataFrame:
         if not pieces:
@@ -195,6 +187,31 @@ def append_new(
     return reader.parquet(folder)
 
 
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The subfolders that a merged table, or the merged tables of a job, will never read again."""
+    root = Folder(spark, folder)
+    names = sorted({path.partition("/")[0] for path in root.find("*/batches-*")})
+    unused = []
+    for table in (root, *(root / name for name in names)):
+        finished = _finished_pieces(table)
+        live = _without_superseded(finished)
+        unused += [f"{table.path}/{piece.name}" for piece in finished if piece not in live]
+    return unused
+
+
+def _finished_pieces(table: Folder) -> list[_Piece]:
+    return [_Piece(*map(int, name.split("-")[1:])) for name in _finished(table, "batches-*")]
+
+
+def _without_superseded(pieces: Sequence[_Piece]) -> list[_Piece]:
+    """The pieces that no wider piece or later attempt replaces, in order."""
+    live: list[_Piece] = []
+    for piece in sorted(pieces, key=lambda piece: (piece.first, -piece.last, -piece.attempt)):
+        if not live or piece.first > live[-1].last:
+            live.append(piece)
+    return live
+
+
 def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> OwnFolder:
     created = folder.create()
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

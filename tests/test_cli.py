@@ -13,6 +13,8 @@ from stridewatch.sources.topics import FolderTopic
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import BUSY, frame
 
+TESTED_WITH_OTHERS = {"feed", "audit-feed", "graph", "show", "superseded"}
+
 
 @pytest.fixture
 def run(spark, odd_dir, tmp_path, monkeypatch, capsys):
@@ -42,7 +44,7 @@ def run(spark, odd_dir, tmp_path, monkeypatch, capsys):
     return run_command
 
 
-@pytest.mark.parametrize("name", sorted(COMMANDS.keys() - {"feed", "audit-feed", "graph", "show"}))
+@pytest.mark.parametrize("name", sorted(COMMANDS.keys() - TESTED_WITH_OTHERS))
 def test_every_command_prints_or_writes_rows(spark, run, name, odd_dir, tmp_path):
     printed = run(name, *(["--topic", f"{odd_dir}/risk_topic.parquet"] if name == "archive" else []))
     if name in TABLES:
@@ -74,6 +76,13 @@ def test_the_feed_goes_to_the_console(run):
     assert '{"customer":' in run("feed", "--sink", "console")
 
 
+def test_what_a_rerun_supersedes_is_listed(run, tmp_path):
+    for _ in range(2):
+        run("daily-activity")
+    for folder in (tmp_path, tmp_path / "folder"):
+        assert run("superseded", "--folder", str(folder)).split() == [f"{tmp_path}/folder/batches-0-0-0"]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     cli.main(["list"])
     assert "sorted_set_snapshot: The current contents" in capsys.readouterr().out
