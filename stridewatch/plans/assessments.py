@@ -30,6 +30,9 @@ def scorable(tests: DataFrame, first_scored: int = FIRST_SCORED_TEST) -> DataFra
 
 def with_published_score(tests: DataFrame, scores: DataFrame) -> DataFrame:
     """Add the customer's first reading within a minute of a test's end, or nulls."""
+    tests = stage(tests)
+    # Most scored customers upload no steps, and their readings need not be shuffled.
+    scores = lookup_join(scores, tests.select("customer").distinct(), "customer", how="left_semi")
     in_time = F.col("risk_time") <= F.col("finished_at") + SCORING_DELAY
     matched = as_of_join(tests, scores, "customer", "finished_at", ["risk_time"], forwards=True)
     return matched.withColumns({name: F.when(in_time, F.col(name)) for name in ("risk_time", "score")})
