@@ -1,8 +1,8 @@
 """JSON payloads to columns and back.
 
 Spark pushes a filter on a parsed field below the projection that parses it, and so repeats the parse
-for every field tested. It cannot push a filter through a generator, so the functions here are
-generators of exactly one row. A ``select`` takes one of them.
+for every field tested. It cannot push a filter through a generator, so ``json_fields`` and
+``computed_once`` are generators of exactly one row. A ``select`` takes one of them.
 """
 
 from pyspark.sql import Column, DataFrame

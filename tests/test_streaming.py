@@ -42,6 +42,12 @@ RISKS, CHANGES, STEPS = "risk_topic", "change_topic", "step_events"
 PARTS = 3
 
 
+@pytest.fixture(autouse=True)
+def early_folding(monkeypatch):
+    """Fold tables at the third batch, so that every job also works from folded pieces."""
+    monkeypatch.setattr("stridewatch.sources.tables.FOLD_EVERY", 2)
+
+
 class Arrivals:
     """Folders that receive the odd tables part by part, in no order or in log order."""
 
