@@ -12,6 +12,16 @@ from stridewatch.sources.scratch import stage
 
 MAX_TRAINING_ROWS = 100_000
 MIN_SCORE = 0.3
+FOLDS = 5
+
+
+def is_held_out() -> Column:
+    """Whether a row's ``doc_id`` is in the fold that is reserved for judging the model. A null is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    return labels.where(~is_held_out())
 
 
 def train_quality_model(

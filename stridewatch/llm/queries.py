@@ -3,21 +3,55 @@
 The reports carry digests in place of texts, so that two runs are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.llm.corpus import read_table, whole_text
+from stridewatch.llm.decontamination import flag_contaminated
 from stridewatch.llm.exact_dedup import exact_copies
+from stridewatch.llm.line_dedup import dedup_lines
 from stridewatch.llm.minhash import Similarity
 from stridewatch.llm.near_dedup import near_copies
 from stridewatch.llm.packing import pack
-from stridewatch.llm.quality import MIN_SCORE, quality_score, train_quality_model
+from stridewatch.llm.pii import find_personal_data
+from stridewatch.llm.pii_kinds import STRICT_KINDS
+from stridewatch.llm.quality import MIN_SCORE, is_held_out, quality_score, train_quality_model, training_labels
 from stridewatch.llm.sharding import assign_shards, stored_size
+from stridewatch.llm.substring_dedup import remove_repeats
 from stridewatch.llm.warc import index_records, read_archives, write_archives
 from stridewatch.sources.scratch import scratch_folder, stage
 
 SHARDS = 24
-FOLDS = 5
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier one, and what they repeat."""
+    return dedup_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_lines").cast("long"),
+        F.size("removed").cast("long").alias("n_removed"),
+        F.size(F.array_remove("removed.distance", 0)).cast("long").alias("n_near"),
+        F.to_json("removed").alias("removed"),
+        "text",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the certain spans, and all the spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span.certain)
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(number_of(kind.name) for kind in STRICT_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +68,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes are cut out."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, from a model that never saw the labels of the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
-    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    scores = docs.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score"))
+    model = train_quality_model(docs, training_labels(read_table(spark, data_dir, "labels")))
+    scores = docs.select("doc_id", is_held_out().alias("held_out"), quality_score(model).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
@@ -81,3 +126,16 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its group of near copies by shingles of four words."""
     groups = near_copies(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it contains and whether it may be trained on."""
+    docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("item_ids"),
+        "similarity",
+        (~F.col("contaminated")).alias("kept"),
+    )
