@@ -83,14 +83,16 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_inde
     """The ``passage`` at ``start`` wherever a window lies within the radius of a window of an ``item``."""
     fewest_pairs = items.agg(F.min(F.size("words") - 1)).first()[0] or 0
     stride = min(MAX_STRIDE, max(1, fewest_pairs // 3))
-    item_windows = stage(_item_windows(items, stride))
-    windows_by_size = dict(item_windows.groupBy("size").count().collect())
-    sizes = sorted(windows_by_size) or WINDOW_SIZES[:1]
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= F.size("words"))
+    items = items.select("*", F.size("words").alias("item_words"), F.array_max(fitting).alias("own_size"))
+    windows_by_size = dict(items.groupBy("own_size").agg(F.expr("sum(item_words - own_size)")).collect())
+    sizes = sorted(windows_by_size) or [WINDOW_SIZES[0]]
     parts = sum(windows_by_size.values()) * keys_per_fingerprint(radius) // max_index_rows + 1
 
     key = F.explode(block_keys(F.col("fingerprint"), F.col("size"), radius)).alias("key")
     worded = docs.select("doc_id", *KEY, _words(F.col("text")).alias("words"))
     probes = _windows(worded, sizes, stride).select("*", key)
+    item_windows = stage(_windows(items, sizes, stride=1).where("size = own_size").drop("words"))
     index = item_windows.select("*", key).select(
         "item",
         "item_words",
@@ -110,14 +112,6 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int, max_inde
     return reduce(DataFrame.unionByName, map(search, range(parts))).distinct()
 
 
-def _item_windows(items: DataFrame, stride: int) -> DataFrame:
-    """All windows of the largest size that fits into each item wherever the strides fall."""
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= F.size("words"))
-    sized = items.select("*", F.size("words").alias("item_words"), F.array_max(fitting).alias("own_size"))
-    windows = _windows(sized, WINDOW_SIZES, stride=1).where("size = own_size")
-    return windows.select("item", "item_words", "start", "size", "fingerprint")
-
-
 def _windows(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     """A row with ``start``, ``size`` and ``fingerprint`` for each window that lies within the ``words``."""
     words = F.col("words")
@@ -126,10 +120,11 @@ def _windows(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     starts = texts.withColumn("features", pairs).select(
         "*", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))).alias("start")
     )
+    # An inner explode would infer a filter on the array, and pushing that down would inline every adder.
     windows = with_fingerprints(starts, sizes).select(
-        *texts.columns, "start", F.posexplode("fingerprints").alias("size_no", "fingerprint")
+        *texts.columns, "start", F.posexplode_outer("fingerprints").alias("size_no", "fingerprint")
     )
-    sized = windows.withColumn("size", F.lit(list(sizes))[F.col("size_no")]).drop("size_no")
+    sized = windows.withColumn("size", F.lit(sizes)[F.col("size_no")]).drop("size_no")
     return sized.where(F.col("start") + F.col("size") < F.size(words))
 
 

@@ -5,25 +5,31 @@ counted together: the count is kept as binary digits, one 64-bit word for each,
 made of bitwise operations. All of it compiles to straight-line code.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An adder repeats its inputs, so the expressions of one step grow quickly with the votes that it adds.
+_VOTES_PER_STEP = 6
+
 
 def with_fingerprints(windows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Add ``fingerprints``: for each of the ascending odd ``sizes``, that of ``features`` from ``start`` on.
 
     Each size continues the count of the one before. Features beyond the end count as zero.
     """
-    kept, digits = windows.columns, []
+    kept, digits, majorities = windows.columns, [], []
     for counted, size in zip([0, *sizes], sizes):
-        votes = [f"coalesce(get(features, start + {place}), 0L)" for place in range(counted, size)]
-        sums = _add_votes(digits, votes, size.bit_length())
-        digits = [f"count_{size}_{place}" for place in range(len(sums))]
-        windows = windows.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(sums, digits)))
-        windows = windows.selectExpr("*", f"{_exceeds(digits, size // 2)} AS majority_{size}")
-    return windows.select(*kept, F.array(*(f"majority_{size}" for size in sizes)).alias("fingerprints"))
+        for places in itertools.batched(range(counted, size), _VOTES_PER_STEP):
+            votes = [f"coalesce(get(features, start + {place}), 0L)" for place in places]
+            sums = _add_votes(digits, votes, (places[-1] + 1).bit_length())
+            digits = [f"digit_{place}" for place in range(len(sums))]
+            windows = windows.selectExpr(*kept, *majorities, *map("{} AS {}".format, sums, digits))
+        majorities.append(f"majority_{size}")
+        windows = windows.selectExpr("*", f"{_exceeds(digits, size // 2)} AS {majorities[-1]}")
+    return windows.select(*kept, F.array(*majorities).alias("fingerprints"))
 
 
 def block_keys(fingerprint: Column, size: Column, radius: int) -> Column:
