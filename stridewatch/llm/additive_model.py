@@ -12,9 +12,7 @@ import numpy as np
 BINS = 64
 PAIR_BINS = 8
 LEARNING_RATE = 0.05
-LEAF_PENALTY = 5.0
-# A cut must gain more than noise would: about the 99th percentile of the best of many chi-squared tests.
-MIN_GAIN = 10.0
+LEAF_PENALTY = 2.0
 
 Term = tuple[int, ...]
 
@@ -36,7 +34,7 @@ class AdditiveModel:
 
 
 def fit_additive_model(
-    features: np.ndarray, labels: np.ndarray, rounds: int = 100, interactions: int = 8
+    features: np.ndarray, labels: np.ndarray, rounds: int = 30, interactions: int = 8
 ) -> AdditiveModel:
     """Boost the single features, then the pairs that best explain what is left. No rows give even odds."""
     if not len(labels):
@@ -48,11 +46,11 @@ def fit_additive_model(
     tables, log_odds = _boost(singles, bins, labels, np.full(len(labels), intercept), rounds)
 
     slopes = _slopes(labels, log_odds)
-    gains = {
+    fits = {
         pair: _grow_tree(_histogram(_cells(bins, pair), pair, slopes))[1]
         for pair in itertools.combinations(range(len(bins)), 2)
     }
-    pairs = sorted(gains, key=gains.get, reverse=True)[:interactions]
+    pairs = sorted(fits, key=fits.get, reverse=True)[:interactions]
     return AdditiveModel(edges, intercept, tables | _boost(pairs, bins, labels, log_odds, rounds)[0])
 
 
@@ -68,23 +66,34 @@ def _boost(
     return tables, log_odds
 
 
-def _grow_tree(histogram: np.ndarray, depth: int = 2) -> tuple[np.ndarray, float]:
-    """The Newton steps of a greedy tree, as a table, and the gain of its cuts.
+def _grow_tree(histogram: np.ndarray) -> tuple[np.ndarray, float]:
+    """The Newton steps of a tree of depth two, as a table, and how well it fits.
 
-    The histogram holds the summed gradient and curvature of each cell on its last axis.
+    The histogram holds the summed gradient and curvature of each cell on its last axis. A pair's first cut
+    may gain nothing by itself, so each is tried together with the best cuts of the other feature.
     """
-    total = histogram.reshape(-1, 2).sum(axis=0)
-    cuts = []
-    for axis, size in enumerate(histogram.shape[:-1]):
-        if depth and size > 1:
-            left = np.moveaxis(histogram, axis, 0).reshape(size, -1, 2).sum(axis=1).cumsum(axis=0)[:-1]
-            gains = _fit(left) + _fit(total - left) - _fit(total)
-            cuts.append((gains.max(), axis, gains.argmax() + 1))
-    gain, axis, cut = max(cuts, default=(0.0, 0, 0))
-    if gain < MIN_GAIN:
-        return np.full(histogram.shape[:-1], total[0] / (total[1] + LEAF_PENALTY)), 0.0
-    tables, gains = zip(*(_grow_tree(side, depth - 1) for side in np.split(histogram, [cut], axis)))
-    return np.concatenate(tables, axis), gain + sum(gains)
+    if histogram.ndim == 2:
+        roots = [(0, min(_best_cut(histogram, 0), BINS - 1), 0)]
+    else:
+        roots = [(axis, cut, 1 - axis) for axis in (0, 1) for cut in range(1, PAIR_BINS)]
+    trees = []
+    for axis, cut, next_axis in roots:
+        tables, fits = zip(*(_stump(side, next_axis) for side in np.split(histogram, [cut], axis)))
+        trees.append((np.concatenate(tables, axis), sum(fits)))
+    return max(trees, key=lambda tree: tree[1])
+
+
+def _stump(histogram: np.ndarray, axis: int) -> tuple[np.ndarray, float]:
+    leaves = np.split(histogram, [_best_cut(histogram, axis)], axis)
+    sums = np.array([leaf.reshape(-1, 2).sum(axis=0) for leaf in leaves])
+    steps = sums[:, 0] / (sums[:, 1] + LEAF_PENALTY)
+    table = np.concatenate([np.full(leaf.shape[:-1], step) for leaf, step in zip(leaves, steps)], axis)
+    return table, _fit(sums).sum()
+
+
+def _best_cut(histogram: np.ndarray, axis: int) -> int:
+    left = histogram.swapaxes(0, axis).reshape(histogram.shape[axis], -1, 2).sum(axis=1).cumsum(axis=0)
+    return int((_fit(left) + _fit(left[-1] - left)).argmax()) + 1
 
 
 def _fit(sums: np.ndarray) -> np.ndarray:
