@@ -27,7 +27,8 @@ def cut_fragments(texts: pa.Array, window: int, anchor_bytes: int) -> dict[str,
     """
     data, offsets = flat_bytes(texts)
     run_starts, run_anchors, handovers = map(np.concatenate, zip(*_anchor_runs(data, window, anchor_bytes)))
-    starts = np.union1d(run_starts, offsets[offsets < len(data)])
+    starts = np.union1d(run_starts, offsets)
+    starts = starts[starts < len(data)]
     rows = np.searchsorted(offsets, starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], len(data)), offsets[rows + 1] - window + 1)
 
