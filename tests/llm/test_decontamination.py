@@ -74,7 +74,7 @@ def test_items_are_found_at_every_offset_among_odd_rows_and_in_parts(spark):
 
 def test_edited_items_are_mostly_caught_and_a_shared_template_is_not_a_leak(spark):
     item, template = prose("long item", 54).split(), prose("template", 44)
-    rows = [(n, " ".join([prose(n, 9), *item[:n], "changed", *item[n + 1 :], "and so on"])) for n in range(54)]
+    rows = [(n, " ".join([prose(n, 9), *item[:n], "changed", *item[n + 1 :], prose(-n, 9)])) for n in range(54)]
     rows += [(100, " ".join(item[:35])), (101, f"{template} with another ending altogether")]
     benchmark = [(0, " ".join(item)), *((n, f"{template} {prose(n, 4)}") for n in range(1, 10))]
     found = dict(rows_of(find_leaks(corpus(spark, rows), frame(spark, benchmark, ITEMS)), "doc_id", "similarity"))
