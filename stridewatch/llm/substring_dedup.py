@@ -66,7 +66,7 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, crowd: i
     fragments = stage(_fragments(texts, window, anchor_bytes))
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("long"))
     shared = fragments.groupBy("anchor").agg(occurrences.alias("occurrences")).where("occurrences > 1")
-    places = stage(lookup_join(fragments, shared.select("anchor"), "anchor", how="left_semi"))
+    places = stage(skew_join(fragments, shared.select("anchor"), "anchor", how="left_semi"))
 
     distinct = places.groupBy("anchor", *_DIGEST, "windows").agg(
         F.sum("copies").alias("copies"), F.min(F.struct(*KEY, "start")).alias("place")
@@ -75,10 +75,10 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, crowd: i
     is_crowded = (F.col("count") > crowd) & F.lit(anchor_bytes < window)
     crowded = stage(distinct.groupBy("anchor").count().where(is_crowded).select("anchor"))
 
-    calm = _with_bytes(skew_join(distinct, crowded, "anchor", how="left_anti"), texts, window)
-    runs = stage(_search_shards(calm, window))
+    calm, dense = (skew_join(distinct, crowded, "anchor", how=how) for how in ("left_anti", "left_semi"))
+    runs = stage(_search_shards(_cut_out(skew_join(texts.drop("copies"), calm, *KEY), window), window))
     if not crowded.isEmpty():
-        dense = _with_bytes(skew_join(distinct, crowded, "anchor", how="left_semi"), texts, window)
+        dense = _cut_out(lookup_join(texts.drop("copies"), dense, *KEY), window)
         as_texts = stage(dense.select(*_DIGEST, "data", "copies").toDF(*KEY, "data", "copies"))
         finer = _repeated_windows(as_texts, window, window - (window - anchor_bytes) // 8, crowd)
         runs = runs.unionByName(finer.toDF(*runs.columns))
@@ -102,10 +102,9 @@ def _fragments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     )
 
 
-def _with_bytes(fragments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Fetch each fragment's ``data`` from the one place that stands for it."""
+def _cut_out(located: DataFrame, window: int) -> DataFrame:
+    """Each fragment's own ``data``, from the text of the one place that stands for it."""
     data = F.substring("data", F.col("start") + 1, F.col("windows") + window - 1)
-    located = lookup_join(texts.drop("copies"), fragments, *KEY)
     return located.select("anchor", *_DIGEST, "copies", data.alias("data"))
 
 
