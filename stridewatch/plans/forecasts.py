@@ -25,8 +25,10 @@ OUTLIER_POINTS = 5.0
 LAPSE_PERIOD = timedelta(days=30)
 # The gap that is assumed before a customer's first reading, so that one reading gives a rhythm.
 FIRST_GAP_DAYS = 10
-# With fewer training examples of either outcome, further inputs add more noise than they explain.
-EXAMPLES_FOR_RHYTHM = 150
+# A ridge penalty on the two rhythm inputs. It is fixed, so the evidence outweighs it as examples grow.
+RHYTHM_PENALTY = 10.0
+# The penalty applies to all slopes alike. In units this small, that of recency is too tiny to feel it.
+MINUTES_PER_DAY = 1440
 
 
 def forecast_scores(scores: DataFrame, cutoff: datetime) -> DataFrame:
@@ -66,25 +68,24 @@ def predict_lapses(scores: DataFrame, training_cutoff: datetime, cutoff: datetim
     """For customers scored in the 30 days before the cutoff, the chance of no score in the next 30.
 
     A logistic regression is trained on the customers who were active at the earlier cutoff. It uses
-    the days since the last score and, given enough examples, how that compares with the customer's
-    own rhythm. ``lapsed`` is the outcome as far as the readings show it.
+    the time since the last score and how that compares with the customer's own rhythm.
+    ``lapsed`` is the outcome as far as the readings show it.
     """
     if training_cutoff + LAPSE_PERIOD > cutoff:
         raise ValueError("The training outcomes must be known by the cutoff.")
     active = stage(_active_customers(scores, training_cutoff, cutoff))
     is_training = F.col("cutoff") == moment(training_cutoff)
     examples, lapses = active.where(is_training).agg(F.count("*"), F.count_if("lapsed")).first()
-    rarer_outcome = min(lapses, examples - lapses)
-    if rarer_outcome == 0:
+    if lapses in (0, examples):
         chance = F.lit((lapses + 1) / (examples + 2))
     else:
-        inputs = [F.col("days_since_last")]
-        if rarer_outcome >= EXAMPLES_FOR_RHYTHM:
-            inputs += [F.log("usual_gap"), F.log1p(F.col("days_since_last") / F.col("usual_gap"))]
+        days = F.col("days_since_last")
+        inputs = [days * MINUTES_PER_DAY, F.log("usual_gap"), F.log1p(days / F.col("usual_gap"))]
         active = active.withColumns(
             {"features": array_to_vector(F.array(*inputs)), "label": F.col("lapsed").cast("int")}
         )
-        active = LogisticRegression(family="binomial").fit(active.where(is_training)).transform(active)
+        learner = LogisticRegression(regParam=RHYTHM_PENALTY / examples, standardization=False, tol=1e-10)
+        active = learner.fit(active.where(is_training)).transform(active)
         chance = F.round(vector_to_array(F.col("probability"))[1], 6)
     return active.where(~is_training).select(
         "customer", "days_since_last", "lapsed", chance.alias("lapse_chance")
