@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridewatch.catalog import query
@@ -43,27 +43,43 @@ def level_shifts(scores: DataFrame, min_readings: int = 4, min_explained: float
     """Customers whose scores moved to a new level and stayed there, with the first reading at it.
 
     Of all splits with ``min_readings`` on either side, the one that explains most of the customer's
-    variance is reported if it explains at least ``min_explained``. A lone outlier explains little.
+    variance is taken. It is reported if it explains at least ``min_explained``, which a lone outlier does
+    not; if it explains more than a straight line through the readings, which rules out a steady drift;
+    and if the last two readings are nearer to the new level than to the old, which rules out a return.
     """
-    count_before, count_after = F.col("readings_before"), F.col("readings_after")
-    count = count_before + count_after
+
+    def overall(name: str) -> Column:
+        return F.col(f"{name}_before") + F.col(f"{name}_after")
+
+    def at_new_level(score: str) -> Column:
+        return F.abs(F.col(score) - mean_after) < F.abs(F.col(score) - mean_before)
+
+    count_before, count_after, count = F.col("readings_before"), F.col("readings_after"), overall("readings")
     mean_before, mean_after = F.try_divide("sum_before", count_before), F.col("sum_after") / count_after
-    between = F.pow(mean_after - mean_before, 2) * count_before * count_after / count
-    squares = F.col("squares_before") + F.col("squares_after")
-    total = squares - F.pow(F.col("sum_before") + F.col("sum_after"), 2) / count
+    by_step = F.pow(mean_after - mean_before, 2) * count_before * count_after / count
+    by_line = F.pow(overall("moment") - overall("sum") * (count - 1) / 2, 2) * 12 / (F.pow(count, 3) - count)
+    total = overall("squares") - F.pow(overall("sum"), 2) / count
 
-    terms = {"readings": F.lit(1), "sum": F.col("score"), "squares": F.pow("score", 2)}
+    score = F.col("score")
+    terms = {"readings": F.lit(1), "sum": score, "squares": score * score, "moment": score * F.col("place")}
+    numbered = Sequences.of(stage(scores), ["customer"], ["risk_time"]).neighbours(score, "previous")
     splits = (
-        Sequences.of(stage(scores), ["customer"], ["risk_time"])
+        numbered.numbered("place")
         .running(sums={f"{name}_before": term for name, term in terms.items()}, inclusive=False)
-        .running(sums={f"{name}_after": term for name, term in terms.items()}, backwards=True)
+        .running(
+            sums={f"{name}_after": term for name, term in terms.items()},
+            maxima={"last": F.struct("place", "score", "previous")},
+            backwards=True,
+        )
         .rows()
         .where(F.least(count_before, count_after) >= min_readings)
         # Floating-point noise must neither pass for variance nor decide a tie.
-        .withColumn("explained", F.when(total > 1e-9 * squares, F.round(between / total, 9)))
+        .withColumn("explained", F.when(total > 1e-9 * overall("squares"), F.round(by_step / total, 9)))
         .where(F.col("explained") >= min_explained)
     )
-    return top_per_key(splits, ["customer"], [F.desc("explained"), "risk_time"], 1).select(
+    best = top_per_key(splits, ["customer"], [F.desc("explained"), "risk_time"], 1)
+    is_step = F.col("explained") > F.round(by_line / total, 9)
+    return best.where(is_step & at_new_level("last.score") & at_new_level("last.previous")).select(
         "customer",
         F.col("risk_time").alias("shifted_at"),
         count_before,
