@@ -8,7 +8,8 @@ The envelope's fields are read as the options of the store's commands:
 
 The feed has carried no removal so far, so their form is this library's convention: ``members``
 beside ``key`` lists base64 members to remove, and ``keys`` lists base64 keys to remove whole.
-Sets and plain values of the same name are kept apart; removing the key removes both.
+Sets and plain values of the same name are kept apart; removing the key removes both. An envelope with
+several kinds of command applies them all: the plain write, then adds, then removals.
 """
 
 from datetime import datetime, timedelta
@@ -73,7 +74,7 @@ def _commands(change_records: DataFrame) -> DataFrame:
         )
 
     key = F.col("key")
-    listed = F.coalesce(
+    by_action = F.array(
         F.when(F.col("value").isNotNull(), F.array(command("put", key, F.col("value")))),
         F.transform("zSetEntries", lambda e: command("add", key, e["element"], e["score"])),
         F.transform("members", lambda member: command("remove_member", key, member)),
@@ -88,7 +89,7 @@ def _commands(change_records: DataFrame) -> DataFrame:
     action = F.col("action")
     return (
         change_records.select(*schemas.LOG_ORDER, json_fields(payload(), _COMMAND))
-        .select("*", F.posexplode(listed).alias("pos", "command"))
+        .select("*", F.posexplode(F.flatten(F.array_compact(by_action))).alias("pos", "command"))
         .select("*", decoded)
         .where(F.col("store_key").isNotNull())
         .where(F.col("text").isNotNull() | (action == "remove_key"))

@@ -179,6 +179,18 @@ def test_the_mirror_equals_a_store_that_applies_commands_in_turn(spark):
     assert_same_rows(mirror_store(records(spark, *store.log)), store.rows())
 
 
+def test_the_mirror_applies_every_command_of_a_mixed_envelope(spark):
+    changes = records(
+        spark,
+        envelope("a", "b", key="both", value=b64("plain")),
+        envelope(key="both", members=[b64("a")]),
+        envelope("c", key="other"),
+        envelope("d", "e", key="both", members=[b64("e")], keys=[b64("other")]),
+    )
+    expected = [("both", "b", None), ("both", "d", None), ("both", None, "plain")]
+    assert rows_of(mirror_store(changes), "store_key", "member", "value") == expected
+
+
 def test_the_mirror_can_look_back(spark):
     session = json.dumps({"key": b64("s"), "value": b64("v"), "expiredType": "SECOND", "expiredValue": 2})
     changes = records(spark, session, "{}", envelope("late", key="set"))
