@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewatch.functions.times import epoch_micros
 from stridewatch.operators.sequences import Sequences
+from stridewatch.operators.sizes import fits_in_broadcast
+from stridewatch.session import shuffle_partitions
 from stridewatch.sources.scratch import stage
 
-MAX_BROADCAST_BYTES = 128 * 2**20
-BYTES_PER_HASHED_ROW = 48
+ROWS_PER_BLOCK = 256
 
 
 def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -38,15 +39,51 @@ def lookup_join(facts: DataFrame, table: DataFrame, *keys: str, how: str = "inne
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if 0 <= threshold < int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()):
         table = stage(table)
-        if _fits_in_broadcast(table):
+        if fits_in_broadcast(table):
             return facts.join(F.broadcast(table), list(keys), how)
     return skew_join(facts, table, *keys, how=how)
 
 
-def _fits_in_broadcast(table: DataFrame) -> bool:
-    room = MAX_BROADCAST_BYTES - table.count() * BYTES_PER_HASHED_ROW
-    contents = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return room >= 0 and table.agg(contents).first()[0] <= room
+def grid_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """An inner join for keys that are frequent on both sides, whose output dwarfs their input.
+
+    Adaptive execution looks only at input, so it would leave such a key to one task. Here each side of a
+    key is dealt into blocks of about ``ROWS_PER_BLOCK``, and every two blocks meet in a cell of their own.
+    Both sides are read twice.
+    """
+    blocks = F.ceil(F.count("*") / ROWS_PER_BLOCK)
+    grids = stage(
+        left.groupBy(*keys)
+        .agg(blocks.alias("_left_blocks"))
+        .join(right.groupBy(*keys).agg(blocks.alias("_right_blocks")), list(keys))
+    )
+    cell = [*keys, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_blocks"))
+        other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
+        placed = skew_join(rows, grids, *keys).select(*rows.columns, own_block.alias(own), other_blocks.alias(other))
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell)
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), cell).drop("_left", "_right")
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its positive ``copies`` says. Many copies of one row are made by many tasks."""
+    tasks, carried = shuffle_partitions(rows.sparkSession), rows.drop(copies).columns
+
+    def count_up(limit: Column, step: int = 1) -> Column:
+        return F.explode(F.sequence(F.lit(0), limit - 1, F.lit(step)))
+
+    shares = F.least(F.ceil(F.col(copies) / ROWS_PER_BLOCK), F.lit(8 * tasks))
+    return (
+        rows.select("*", shares.alias("_shares"), count_up(shares).alias("_share"))
+        .repartition(tasks, *carried, "_share")
+        .withColumn("_size", F.expr(f"({copies} + _share) div _shares"))
+        .withColumn("_made", count_up(F.col("_size"), ROWS_PER_BLOCK**2))
+        .withColumn("_copy", count_up(F.least(F.col("_size") - F.col("_made"), F.lit(ROWS_PER_BLOCK**2))))
+        .select(*carried)
+    )
 
 
 def as_of_join(

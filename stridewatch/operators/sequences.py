@@ -5,8 +5,8 @@ for that, and cuts each into slices of consecutive rows. Windows run inside the
 needs from its neighbours comes from a summary with one row per slice. The sample decides only how
 evenly the work is spread, never the result.
 
-Cuts and summaries are broadcast. Their number depends on the shuffle partitions and not on the
-data, and stays near or below ``MAX_SLICES``.
+The cuts are broadcast. Their number stays near or below ``MAX_SLICES``, and wide ones are thinned out
+until they fit.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stridewatch.operators.sizes import fits_in_broadcast
 from stridewatch.session import shuffle_partitions
 from stridewatch.sources.scratch import stage
 
@@ -166,7 +167,7 @@ class Sequences:
 
     def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
         carries = summaries.select(*self._slice_keys, carry.alias("_carry"))
-        return rows.join(F.broadcast(carries), self._slice_keys, "left")
+        return rows.join(carries, self._slice_keys, "left")
 
     def _cut_at(self, cuts: DataFrame | None) -> "Sequences":
         """Give each row its ``_slice``: the number of its key's cuts at or before it."""
@@ -199,4 +200,6 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     sample = rows.select(*keys, *order).sample(fraction=stride * slices / total, seed=0)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = stage(sample.withColumn("_place", place).where(F.col("_place") % stride == 0).drop("_place"))
+    while not fits_in_broadcast(cuts):
+        cuts = stage(cuts.sample(fraction=0.5))
     return None if cuts.isEmpty() else cuts

@@ -8,10 +8,13 @@ and shift. No pair is missed, and only texts that agree in all kept segments are
 
 import itertools
 import json
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridewatch.operators.joins import lookup_join
 from stridewatch.session import shuffle_partitions
 from stridewatch.sources.scratch import stage
 
@@ -28,12 +31,7 @@ def near_pairs(rows: DataFrame, block: str, text: str, max_edits: int) -> DataFr
     Every text also pairs with itself.
     """
     texts = stage(rows.select(F.col(block).alias("block"), F.col(text).alias("text")).distinct())
-    count = texts.count()
-    # Signatures multiply the rows many times over, so the texts need more tasks than their size gets.
-    texts = texts.repartition(shuffle_partitions(rows.sparkSession), "block", "text")
-    segments = _choose_segments(texts, count, max_edits)
-    filed = _signatures(texts, _filing_patterns(segments, max_edits))
-    sought = _signatures(texts, _search_patterns(segments, max_edits))
+    filed, sought = (reduce(DataFrame.union, side) for side in zip(*signatures_by_crowding(texts, max_edits)))
     different = (
         sought.join(filed.withColumnRenamed("text", "partner"), ["signature", "block"])
         .where((F.col("text") != F.col("partner")) & (F.levenshtein("text", "partner", max_edits) >= 0))
@@ -48,15 +46,31 @@ def near_pairs(rows: DataFrame, block: str, text: str, max_edits: int) -> DataFr
     return different.union(texts.select("block", "text", "text", F.lit(0)))
 
 
-def _choose_segments(texts: DataFrame, count: int, max_edits: int) -> int:
-    """Use finer segments for as long as they save more comparisons than they add signatures."""
+def signatures_by_crowding(texts: DataFrame, max_edits: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The filed and the sought signatures of the blocks that need ever finer segments.
+
+    A block moves on to finer segments for as long as they save it more comparisons than they add
+    signatures, so a crowded block costs the others nothing.
+    """
     choices = [kept + max_edits for kept in KEPT_SEGMENT_CHOICES]
-    for segments, finer in itertools.pairwise(choices):
-        sizes = _signatures(texts, _filing_patterns(segments, max_edits)).groupBy("signature").count()
-        comparisons = sizes.agg(F.zeroifnull(F.sum(F.pow("count", 2)))).first()[0]
-        if comparisons <= count * len(_search_patterns(finer, max_edits)):
-            return segments
-    return choices[-1]
+    for segments, finer in itertools.zip_longest(choices, choices[1:]):
+        # Signatures multiply the rows many times over, so the texts need more tasks than their size gets.
+        texts = texts.repartition(shuffle_partitions(texts.sparkSession), "block", "text")
+        patterns = _filing_patterns(segments, max_edits), _search_patterns(segments, max_edits)
+        crowded = finer and _crowded_blocks(texts, patterns[0], len(_search_patterns(finer, max_edits)))
+        if crowded is None or crowded.isEmpty():
+            yield tuple(_signatures(texts, each) for each in patterns)
+            return
+        calm = lookup_join(texts, crowded, "block", how="left_anti")
+        yield tuple(_signatures(calm, each) for each in patterns)
+        texts = stage(lookup_join(texts, crowded, "block", how="left_semi"))
+
+
+def _crowded_blocks(texts: DataFrame, filing: list[_Pattern], comparisons_per_text: int) -> DataFrame:
+    sizes = _signatures(texts, filing).groupBy("block", "signature").count()
+    per_text = F.sum(F.pow("count", 2)) / F.sum("count") * len(filing)
+    blocks = sizes.groupBy("block").agg(per_text.alias("comparisons"))
+    return stage(blocks.where(F.col("comparisons") > comparisons_per_text).select("block"))
 
 
 def _search_patterns(segments: int, max_edits: int) -> list[_Pattern]:

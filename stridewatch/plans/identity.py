@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridewatch.catalog import query
 from stridewatch.functions.text import folded, phone_number
 from stridewatch.operators.components import connected_components
-from stridewatch.operators.joins import skew_join
+from stridewatch.operators.joins import grid_join, skew_join
 from stridewatch.operators.similarity import near_pairs
 from stridewatch.records.customers import birth_date, current_profiles, profile_writes
 from stridewatch.sources.dataset import Dataset
@@ -49,10 +49,9 @@ def likely_duplicates(profiles: DataFrame, max_edits: int = MAX_NAME_EDITS) -> D
             phone_number(F.col("phone")).alias("phone"),
         ).where(F.col("birth_date").isNotNull() & (F.col("name") != ""))
     )
-    pairs = near_pairs(people, "birth_date", "name", max_edits)
-    for side in ("a", "b"):
-        named = people.toDF(f"email_{side}", "birth_date", f"text_{side}", f"phone_{side}")
-        pairs = skew_join(pairs, named, "birth_date", f"text_{side}")
+    first, second = (people.toDF(f"email_{n}", "birth_date", f"text_{n}", f"phone_{n}") for n in "ab")
+    names = near_pairs(people, "birth_date", "name", max_edits)
+    pairs = grid_join(stage(skew_join(names, first, "birth_date", "text_a")), second, "birth_date", "text_b")
     return pairs.where((F.col("distance") > 0) | (F.col("email_a") < F.col("email_b"))).select(
         F.least("email_a", "email_b").alias("email_a"),
         F.greatest("email_a", "email_b").alias("email_b"),

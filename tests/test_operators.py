@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stridewatch.operators import joins, similarity
+from stridewatch.operators import similarity, sizes
 from stridewatch.operators.components import connected_components
 from stridewatch.operators.joins import as_of_join, skew_join
 from stridewatch.operators.percentiles import exact_percentiles
@@ -36,7 +36,7 @@ def test_skew_join_is_split_between_aggregations_on_its_key(spark):
 
 @pytest.mark.parametrize("text_length, is_broadcast", [(1, True), (1_000, False)])
 def test_a_lookup_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch, text_length, is_broadcast):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 20_000)
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 20_000)
     table = spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_length))
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         joined = joins.lookup_join(spark.range(200), table, "id", how="left")

@@ -1,5 +1,7 @@
 """Properties of query plans that keep the jobs fast."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -42,7 +44,10 @@ def test_a_time_bound_applies_before_parsing(spark, odd_dir):
 
 
 def test_offset_gaps_read_no_payloads(spark, odd_dir):
-    assert "record_value" not in plan_of(topic_health.topic_offset_gaps(spark, odd_dir))
+    with mock.patch.object(topic_health, "stage", wraps=topic_health.stage) as stage:
+        gaps = topic_health.topic_offset_gaps(spark, odd_dir)
+    plans = "".join(map(plan_of, [gaps, *(call.args[0] for call in stage.call_args_list)]))
+    assert "risk_topic.parquet" in plans and "record_value" not in plans
 
 
 def test_steps_are_deduplicated_and_numbered_in_one_shuffle(data):
