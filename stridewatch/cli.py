@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql.streaming import StreamingQuery
 
 from stridewatch import catalog
 from stridewatch.commands import COMMANDS, TABLES, Command
 from stridewatch.session import build_session
-from stridewatch.sources.sinks import ConsoleSink, Sink
+from stridewatch.sources.sinks import ConsoleSink, Publisher
 from stridewatch.sources.topics import open_steps, open_topic
 from stridewatch.streaming.running import LIVE, Trigger
 
@@ -20,13 +20,12 @@ PROGRESS_EVERY_S = 10
 _log = logging.getLogger("stridewatch")
 
 
-def _sink(address: str) -> Sink:
+def _sink(address: str) -> Publisher:
     return ConsoleSink() if address == "console" else open_topic(address)
 
 
-def _busy_customer(text: str) -> tuple[str, int]:
-    email, _, salts = text.rpartition("=")
-    return email, int(salts)
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
 
 
 _ADDRESS = "kafka://host:port/name or a folder"
@@ -40,12 +39,16 @@ _OPTIONS = {
     "sink": {"type": _sink, "help": f"console, {_ADDRESS}"},
     "checkpoint": {"help": "a shared folder for the job's position and state"},
     "folder": {"help": "a shared folder for the job's tables and its checkpoint"},
-    "busy": {
-        "type": _busy_customer,
-        "action": "append",
-        "metavar": "EMAIL=TASKS",
-        "help": "spread this account over so many tasks; by default the backlog decides",
+    "disorder": {
+        "type": _hours,
+        "metavar": "HOURS",
+        "help": "how far a record may trail the newest before it goes to FOLDER/late; 1 by default",
     },
+    "model": {"help": "the folder of a score model"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "customers last seen before this UTC time are erased"},
+    "key": {"help": "the name of a sorted set"},
+    "start": {"type": int, "help": "the first rank, from 0; a negative one counts from the end"},
+    "stop": {"type": int, "help": "the last rank; -1 by default"},
     "first_date": {"type": date.fromisoformat, "help": "the first date to replace"},
     "last_date": {"type": date.fromisoformat, "help": "the last date to replace"},
     "text": {"help": "SQL over RedisSortedSet, CustomerRecords and CustomerRisk"},

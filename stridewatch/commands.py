@@ -1,35 +1,36 @@
 """The commands of the command line. Each parameter after the session is an option."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridewatch import catalog, schemas
-from stridewatch.plans import ingest, sorted_sets, topic_health, views
+from stridewatch.plans import delivery, erasure, ingest, scoring, sorted_sets, topic_health, views
 from stridewatch.plans.engagement import Overview
 from stridewatch.plans.feed import StoredFeed
-from stridewatch.plans.feed_audit import delivery_faults
 from stridewatch.plans.profile_history import ProfileHistory
-from stridewatch.plans.scoring import estimate_scores, publish_scores
 from stridewatch.plans.sketches import DailyActivity
+from stridewatch.records.changes import set_adds
 from stridewatch.records.customers import birth_years, current_profiles
-from stridewatch.records.risks import valid_events
+from stridewatch.records.risks import readings, valid_events
 from stridewatch.records.steps import timed_assessments
-from stridewatch.sources.sinks import Sink
+from stridewatch.sources.dataset import Dataset
+from stridewatch.sources.scratch import stage
+from stridewatch.sources.sinks import Publisher
 from stridewatch.sources.tables import superseded_folders
 from stridewatch.sources.topics import ParquetSource, Topic
 from stridewatch.streaming import monitors
 from stridewatch.streaming.alerts import JumpAlerts, SilenceAlerts
 from stridewatch.streaming.archive import TopicArchive
-from stridewatch.streaming.bounded_feed import BoundedFeed
+from stridewatch.streaming.bounded_feed import BoundedFeed, Reach
 from stridewatch.streaming.enrichment import RevisedFeed, StaticEnrichment
 from stridewatch.streaming.feed import start_feed
 from stridewatch.streaming.graph import RiskGraph
 from stridewatch.streaming.risk_events import DistinctEvents, LatestRisk, RiskIngest
 from stridewatch.streaming.running import Trigger
-from stridewatch.streaming.salting import Salting
 from stridewatch.streaming.steps import LiveAssessments, StepAttempts
 from stridewatch.streaming.store import CustomerTable, SetSizes, SortedSetReplica
 from stridewatch.streaming.windows import DecadeWindows, HourlyRisk
@@ -38,11 +39,12 @@ Command = Callable[..., StreamingQuery | None]
 
 COMMANDS: dict[str, Command] = {}
 
-# The commands whose folders are not plain Parquet, with the class that reads each.
+# The commands that keep a table in a folder, with the class that reads each.
 TABLES = {
     "assessments": LiveAssessments,
     "attempts": StepAttempts,
     "backfill": StoredFeed,
+    "bounded-feed": BoundedFeed,
     "customers": CustomerTable,
     "daily-activity": DailyActivity,
     "decade-risk": DecadeWindows,
@@ -67,17 +69,10 @@ def command(function: Command) -> Command:
 
 @command
 def feed(
-    spark: SparkSession,
-    risks: Topic,
-    changes: Topic,
-    sink: Sink,
-    checkpoint: str,
-    trigger: Trigger,
-    busy: Sequence[tuple[str, int]] | None = None,
+    spark: SparkSession, risks: Topic, changes: Topic, sink: Publisher, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Join risk scores to customer records and publish them as keyed JSON."""
-    salting = Salting(dict(busy)) if busy else None
-    return start_feed(spark, risks, changes, sink, checkpoint, trigger, salting)
+    return start_feed(spark, risks, changes, sink, checkpoint, trigger)
 
 
 @command
@@ -103,16 +98,23 @@ def watch_sql(
 
 @command
 def bounded_feed(
-    spark: SparkSession, risks: Topic, changes: Topic, folder: str, trigger: Trigger
+    spark: SparkSession,
+    risks: Topic,
+    changes: Topic,
+    folder: str,
+    trigger: Trigger,
+    disorder: timedelta = Reach.disorder,
 ) -> StreamingQuery:
     """Join scores to the customer records of 90 days before to a day after."""
-    return BoundedFeed(spark, folder).start(risks, changes, trigger=trigger)
+    return BoundedFeed(spark, folder, Reach(disorder=disorder)).start(risks, changes, trigger=trigger)
 
 
 @command
-def finish_bounded_feed(spark: SparkSession, risks: Topic, changes: Topic, folder: str) -> None:
+def finish_bounded_feed(
+    spark: SparkSession, risks: Topic, changes: Topic, folder: str, disorder: timedelta = Reach.disorder
+) -> None:
     """End a bounded feed for good and report the scores that still wait."""
-    BoundedFeed(spark, folder).finish(risks, changes)
+    BoundedFeed(spark, folder, Reach(disorder=disorder)).finish(risks, changes)
 
 
 @command
@@ -245,7 +247,41 @@ def audit_feed(
     spark: SparkSession, topic: Topic, risks: Topic, changes: Topic, output: str | None = None
 ) -> None:
     """List the messages that a published feed lacks or holds too often."""
-    _show_or_save(delivery_faults(topic.read(spark), risks.read(spark), changes.read(spark)), output)
+    _show_or_save(delivery.faults(topic.read(spark), risks.read(spark), changes.read(spark)), output)
+
+
+@command
+def feed_lag(
+    spark: SparkSession, topic: Topic, risks: Topic, changes: Topic, output: str | None = None
+) -> None:
+    """Show by the hour how far a published feed ran behind its sources."""
+    _show_or_save(delivery.hourly_lag(topic.read(spark), risks.read(spark), changes.read(spark)), output)
+
+
+@command
+def erase_lapsed(
+    spark: SparkSession, data: str, folder: str, cutoff: datetime, output: str | None = None
+) -> None:
+    """Copy the tables to a new folder without the customers not heard of since a cutoff."""
+    _show_or_save(erasure.erase_lapsed(spark, Dataset(spark, data), folder, cutoff), output)
+
+
+@command
+def list_set(
+    spark: SparkSession,
+    changes: Topic,
+    dump: str,
+    key: str,
+    start: int = 0,
+    stop: int = -1,
+    output: str | None = None,
+) -> None:
+    """List a sorted set by rank, from a dump and the change feed together."""
+    dumped = ParquetSource(dump, schemas.SET_MEMBER).read(spark)
+    members = sorted_sets.replica(dumped, set_adds(changes.read(spark))).where(F.col("set_key") == key)
+    request = spark.range(1).select("id", *map(F.lit, (key, start, stop))).toDF(*schemas.RANGE_REQUEST.names)
+    listed = sorted_sets.list_ranges(members, request, "written_at")
+    _show_or_save(listed.drop("request_id", "set_key").orderBy("member_rank"), output)
 
 
 @command
@@ -299,9 +335,16 @@ def publish_writes(spark: SparkSession, writes: str, topic: Topic) -> None:
 
 
 @command
-def publish_estimates(spark: SparkSession, steps: ParquetSource, topic: Topic) -> None:
-    """Publish an estimated score for every scorable test as a risk event."""
-    publish_scores(estimate_scores(timed_assessments(steps.read(spark))), topic)
+def train_scores(spark: SparkSession, steps: ParquetSource, risks: Topic, model: str) -> None:
+    """Learn the published scores from the durations of tests, and save the model in a new folder."""
+    examples = scoring.score_examples(timed_assessments(steps.read(spark)), readings(risks.read(spark)))
+    scoring.train_score_model(stage(examples), model)
+
+
+@command
+def publish_estimates(spark: SparkSession, steps: ParquetSource, model: str, topic: Topic) -> None:
+    """Publish a saved model's score for every scorable test as a risk event."""
+    scoring.publish_scores(scoring.estimate_scores(timed_assessments(steps.read(spark)), model), topic)
 
 
 @command

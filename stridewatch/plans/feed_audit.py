@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from stridewatch import schemas
 from stridewatch.catalog import query
-from stridewatch.functions.payloads import json_fields, keyed_json
+from stridewatch.functions.payloads import json_fields
 from stridewatch.functions.text import decode_base64, folded
 from stridewatch.functions.times import seconds_between, week_start
 from stridewatch.operators.joins import lookup_join
-from stridewatch.plans.decoding import as_text
-from stridewatch.plans.feed import feed_rows
 from stridewatch.records.changes import ENTRY_ORDER, envelopes, payload
 from stridewatch.records.customers import (
     CUSTOMER_SET,
@@ -27,8 +25,6 @@ from stridewatch.sources.scratch import stage
 # Each class of wait with the longest wait, in seconds, that it takes in.
 WAIT_CLASSES = {"none": 0, "hour": 3_600, "day": 86_400, "week": 604_800}
 
-_BOTH_LISTS = schemas.struct_of(zSetEntries=schemas.ENTRY_LIST, zsetEntries=schemas.ENTRY_LIST)
-
 
 def coverage(risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
     """Per email, how many rows the feed gives and whether that is one per score."""
@@ -55,20 +51,6 @@ def coverage(risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
     return counts.withColumns({"feed_rows": events * writes, "status": status})
 
 
-def delivery_faults(feed_records: DataFrame, risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
-    """The messages that a published feed holds more or less often than its sources call for.
-
-    Messages carry no id, so counting is the only way to tell a retry from a repeated score.
-    """
-    due = keyed_json(feed_rows(risk_records, change_records), "customer").withColumn("is_due", F.lit(True))
-    return (
-        due.unionByName(as_text(feed_records).withColumn("is_due", F.lit(False)))
-        .groupBy("key", "value")
-        .agg(F.count_if("is_due").alias("due"), F.count_if(~F.col("is_due")).alias("published"))
-        .where(F.col("due") != F.col("published"))
-    )
-
-
 def wait_times(risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
     """By week, how long scores waited for the first write of their customer."""
     first_writes = (
@@ -104,7 +86,7 @@ def unseen_customers(change_records: DataFrame) -> DataFrame:
         F.struct(F.lit(False).alias("in_main"), F.col("copy").alias("zSetEntries")),
     )
     listed = (
-        change_records.select(*LOG_ORDER, json_fields(payload(), _BOTH_LISTS, "main", "copy"))
+        change_records.select(*LOG_ORDER, json_fields(payload(), schemas.BOTH_ENTRY_LISTS, "main", "copy"))
         # The second list is nearly always a true copy, which can show nobody new.
         .withColumn("copy", F.nullif("copy", "main"))
         .select(*LOG_ORDER, F.inline(lists))

@@ -27,7 +27,7 @@ class ProfileHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         writes = f"{LOG_POSITION_DDL}, {CUSTOMER.toDDL()}"
-        self._writes = MergedTable(spark, f"{folder}/writes", writes, lambda rows: rows.distinct())
+        self._writes = MergedTable(spark, f"{folder}/writes", writes, lambda rows: rows.distinct(), key="email")
         self._versions = MergedTable(spark, f"{folder}/versions", _VERSIONS, _last_loaded)
 
     def read(self) -> DataFrame:

@@ -1,10 +1,8 @@
 """Risk scores from step times.
 
-The application's own formula is not published. This module has two stand-ins: a fixed formula that
-needs only steps, and a model that is learned from the published scores.
+The application's own formula is not published, so a model is learned from the scores that it gave.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +24,7 @@ from stridewatch.records.steps import (
 )
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, stage
-from stridewatch.sources.topics import FolderTopic, Topic
+from stridewatch.sources.topics import Topic
 
 # The seconds of a test and of the three before it, newest first.
 RECENT = tuple(f"seconds_{back}_back" for back in range(FIRST_SCORED_TEST))
@@ -34,27 +32,8 @@ RECENT = tuple(f"seconds_{back}_back" for back in range(FIRST_SCORED_TEST))
 OUTLIER_POINTS = 3.0
 
 
-@dataclass(frozen=True)
-class ScoreFormula:
-    """A score that rises when the last four tests are slow, and when they are getting slower.
-
-    The defaults are a rounded least-squares fit to published scores.
-    """
-
-    neutral_s: float = 24.0
-    per_second_slow: float = 0.9
-    per_second_slower: float = 0.9
-
-    def score(self) -> Column:
-        newer = (F.col(RECENT[0]) + F.col(RECENT[1])) / 2
-        older = (F.col(RECENT[2]) + F.col(RECENT[3])) / 2
-        slowness = (newer + older) / 2 - self.neutral_s
-        points = self.per_second_slow * slowness + self.per_second_slower * (newer - older)
-        return F.floor(points * 2 + 0.5) / 2
-
-
-def estimate_scores(timed_tests: DataFrame, formula: ScoreFormula = ScoreFormula()) -> DataFrame:
-    """A score, in halves, for every scorable test. A pause counts as one of the test's usual steps."""
+def estimate_scores(timed_tests: DataFrame, model_folder: str) -> DataFrame:
+    """A saved model's score, in halves, for every scorable test. A pause counts as a usual step."""
     longest = MAX_PAUSE // MICROSECOND
     walked = F.aggregate(
         "intervals",
@@ -62,8 +41,9 @@ def estimate_scores(timed_tests: DataFrame, formula: ScoreFormula = ScoreFormula
         lambda total, interval: total + F.when(interval > longest, F.col("usual")).otherwise(interval),
     )
     tests = timed_tests.withColumn("usual", F.least(median_interval(), F.lit(longest)))
+    points = LinearModel.load(tests.sparkSession, model_folder).prediction()
     return _with_recent_seconds(tests, walked / MICROS_PER_SECOND).select(
-        *ASSESSMENT, F.col("finished_at").alias("risk_time"), formula.score().alias("score")
+        *ASSESSMENT, F.col("finished_at").alias("risk_time"), (F.floor(points * 2 + 0.5) / 2).alias("score")
     )
 
 
@@ -106,13 +86,6 @@ def _with_recent_seconds(tests: DataFrame, seconds: Column) -> DataFrame:
     return ordered.neighbours(F.col(RECENT[0]), *RECENT[1:]).rows().dropna(subset=RECENT)
 
 
-@query
-def score_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated score for each scorable test, published as a risk event."""
-    scores = estimate_scores(timed_assessments(Dataset(spark, data_dir).step_events()))
-    return publish_scores(scores, FolderTopic(scratch_folder(spark)))
-
-
 @query
 def learn_score_from_assessments(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 6, 1)

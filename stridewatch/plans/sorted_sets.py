@@ -38,14 +38,20 @@ def snapshot(adds: DataFrame) -> DataFrame:
     return last.select(*MEMBER, "score", F.col("record_time").alias("written_at"), "adds")
 
 
-def list_ranges(members: DataFrame, requests: DataFrame) -> DataFrame:
+def replica(dump: DataFrame, adds: DataFrame) -> DataFrame:
+    """The dump with the adds applied. ``written_at`` is null for a member that only the dump has."""
+    return snapshot(adds.unionByName(dump, allowMissingColumns=True)).drop("adds")
+
+
+def list_ranges(members: DataFrame, requests: DataFrame, *keep: str) -> DataFrame:
     """The members that each request lists, ranked from 0 by score and then by member.
 
     Bounds are inclusive, and a negative one counts from the set's end. Requests meet members page
     by page, so a short request never reads a whole set and a long one is spread over many tasks.
+    ``keep`` names further columns of the members.
     """
     wanted = skew_join(members, requests.select("set_key"), "set_key", how="left_semi")
-    wanted = stage(wanted.select(*MEMBER, "score"))
+    wanted = stage(wanted.select(*MEMBER, "score", *keep))
     ranked = Sequences.of(wanted, ["set_key"], ["score", "member"]).numbered("member_rank").rows()
     sizes = wanted.groupBy("set_key").agg(F.count("*").alias("size"))
 
@@ -65,7 +71,7 @@ def list_ranges(members: DataFrame, requests: DataFrame) -> DataFrame:
     return (
         skew_join(ranked.withColumn("page", page("member_rank")), pages, "set_key", "page")
         .where(F.col("member_rank").between(F.col("first_rank"), F.col("last_rank")))
-        .select("request_id", "member_rank", *MEMBER, "score")
+        .select("request_id", "member_rank", *MEMBER, "score", *keep)
     )
 
 
@@ -112,6 +118,14 @@ def sorted_set_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_ranges(sorted_set_snapshot(spark, data_dir), requests)
 
 
+@query
+def replica_set_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all range requests from the dump and the change feed together."""
+    data = Dataset(spark, data_dir)
+    members = replica(data.set_dump(), set_adds(data.change_records()))
+    return list_ranges(members, data.range_requests(), "written_at")
+
+
 @query
 def sorted_set_changes_between(
     spark: SparkSession,

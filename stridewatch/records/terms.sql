@@ -120,6 +120,14 @@ feed_rows AS (
            e.record_time AS event_time, p.record_time AS profile_time
     FROM risk_events e JOIN profile_writes p ON customer = email
 ),
+published_messages AS (
+    SELECT record_time, message ->> '$.customer' AS customer, message ->> '$.score' AS score,
+           message ->> '$.email' AS email, message ->> '$.birthYear' AS birthYear
+    FROM (
+        SELECT record_time, CASE WHEN try(json_type(text)) = 'OBJECT' THEN text END AS message
+        FROM (SELECT *, decode(record_value, 'replace') AS text FROM feed_topic)
+    )
+),
 steps AS (
     SELECT *, (row_number() OVER walk - 1) // 30 + 1 AS assessment_no,
            (row_number() OVER walk - 1) % 30 AS interval_no,

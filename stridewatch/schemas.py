@@ -52,6 +52,7 @@ ENVELOPE = struct_of(
     incr=BooleanType(),
     zSetEntries=ENTRY_LIST,
 )
+BOTH_ENTRY_LISTS = struct_of(zSetEntries=ENTRY_LIST, zsetEntries=ENTRY_LIST)
 CUSTOMER = struct_of(customerName=TEXT, email=TEXT, phone=TEXT, birthDay=TEXT)
 RISK_EVENT = struct_of(customer=TEXT, score=TEXT, riskDate=TEXT)
 FEED_ROW = struct_of(customer=TEXT, score=TEXT, email=TEXT, birthYear=TEXT)

@@ -15,6 +15,7 @@ class Dataset:
         self._folder = folder
         self.change_topic = FolderTopic(self._path("change_topic"))
         self.risk_topic = FolderTopic(self._path("risk_topic"))
+        self.feed_topic = FolderTopic(self._path("feed_topic"))
         self.step_source = ParquetSource(self._path("step_events"), schemas.STEP)
 
     def change_records(self) -> DataFrame:
@@ -23,6 +24,9 @@ class Dataset:
     def risk_records(self) -> DataFrame:
         return self.risk_topic.read(self._spark)
 
+    def feed_records(self) -> DataFrame:
+        return self.feed_topic.read(self._spark)
+
     def step_events(self) -> DataFrame:
         return self.step_source.read(self._spark)
 

@@ -35,6 +35,11 @@ class Folder:
         matches = self._file_system.globStatus((self / pattern)._location) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def move_into(self, folder: "Folder") -> None:
+        """Move this file, so that it appears in the other folder whole or not at all."""
+        if not self._file_system.rename(self._location, (folder / self._location.getName())._location):
+            raise OSError(f"Could not move {self.path} into {folder.path}.")
+
     def create(self) -> "OwnFolder":
         """Make the folder, which must be new. Only a folder made this way can be removed."""
         if self.exists():

@@ -16,6 +16,12 @@ class Sink(Protocol):
     def writer(self, stream: DataFrame, /) -> DataStreamWriter: ...
 
 
+class Publisher(Protocol):
+    """Anything that takes a stream batch by batch, as topics and the console do."""
+
+    def publish(self, batch: DataFrame, batch_id: int, /) -> None: ...
+
+
 @dataclass(frozen=True)
 class FolderSink:
     """Appends each row exactly once to a Parquet folder."""
@@ -45,9 +51,9 @@ class ConsoleSink:
     keep_in: MergedTable | None = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._print)
+        return stream.writeStream.foreachBatch(self.publish)
 
-    def _print(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             rows = self.keep_in.write(batch, batch_id) if self.keep_in else stage(batch)
             print(f"Batch: {batch_id} ({rows.count()} rows)")

@@ -4,19 +4,28 @@ Nothing is overwritten in place. Each change goes to a new subfolder and counts
 its ``_SUCCESS`` marker there, so readers never see half of a change. A table has one writer.
 """
 
+import itertools
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stridewatch.functions.times import calendar_day
-from stridewatch.operators.joins import skew_join
+from stridewatch.operators.joins import lookup_join
 from stridewatch.sources.files import Folder, OwnFolder
 
 FOLD_EVERY = 16
+# A batch with more keys than this touches so many pages that it scans instead of seeking.
+MAX_SOUGHT_KEYS = 2_000
+ROWS_PER_PAGE = 256
+
+# Spark hands Parquet a list of up to this many values as single comparisons, which skip pages exactly.
+_VALUES_PER_LIST = 10
+_BUCKET = StructField("_bucket", IntegerType())
 
 
 class _Piece(NamedTuple):
@@ -35,9 +44,12 @@ class MergedTable:
     """A table that is upserted by writing only each batch's changes and merging them on read.
 
     ``merge`` combines rows of several batches into one row per key; how batches are grouped must
-    not matter to it. Without ``merge`` the table is append-only. Every 16 batches are folded into
-    one piece, every 16 such pieces into one and so on, which keeps pieces and rewrites few.
-    A batch that is written again after a failure replaces its first attempt.
+    not matter to it. Every 16 batches are folded into one piece, every 16 such pieces into one and so
+    on, which keeps pieces and rewrites few. A batch that is written again after a failure replaces its
+    first attempt. Superseded pieces may still lie in the folder, so it must be read through this class.
+
+    With a ``key`` column, pieces are sorted by its hash in small pages, and looking up a few keys reads
+    only their pages. With a date column ``day`` as well, they are sorted by month first.
     """
 
     def __init__(
@@ -46,9 +58,13 @@ class MergedTable:
         folder: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        key: str | None = None,
+        day: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, folder)
+        self._key = key
+        self._day = day
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._own_pieces: dict[_Piece, OwnFolder] = {}
@@ -71,10 +87,33 @@ class MergedTable:
         changes = self._changes_in(pieces)
         if where is not None:
             changes = changes.where(where)
-        if matching is not None:
-            changes = skew_join(changes, matching.distinct(), *matching.columns, how="left_semi")
+        if matching is not None and pieces:
+            changes = changes.where(self.near(matching))
+            changes = lookup_join(changes, matching.distinct(), *matching.columns, how="left_semi")
         return self._merged(changes) if len(pieces) > 1 else changes.select(*self._schema.names)
 
+    def near(self, rows: DataFrame) -> Column:
+        """A condition for ``read`` by which Parquet skips to the keys of the rows.
+
+        If the rows have the ``day`` column, it also skips what precedes each key's own first day.
+        """
+        if self._key is None:
+            return F.lit(True)
+        first_day = F.min(self._day) if self._day in rows.columns else F.lit(None)
+        sought = rows.groupBy(F.hash(self._key)).agg(first_day.cast("string")).take(MAX_SOUGHT_KEYS + 1)
+
+        def since(day: str | None) -> str:
+            return f"{self._day} >= DATE '{day}'" if day else "true"
+
+        if len(sought) > MAX_SOUGHT_KEYS:
+            return F.expr(since(rows.agg(first_day.cast("string")).first()[0]))
+        terms = [
+            f"{since(day)} AND {_BUCKET.name} IN ({', '.join(str(bucket) for bucket, _ in some)})"
+            for day, of_day in itertools.groupby(sorted(sought, key=lambda row: row[::-1]), lambda row: row[1])
+            for some in itertools.batched(of_day, _VALUES_PER_LIST)
+        ]
+        return F.expr(_any_of(terms))
+
     def write(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's changes, which are already merged among themselves, and return them."""
         if self.next_batch_id() not in (batch_id, batch_id + 1):
@@ -88,15 +127,15 @@ class MergedTable:
     def write_unseen(self, rows: DataFrame, batch_id: int, day: str) -> DataFrame:
         """Append the distinct rows that no earlier batch holds, and return them.
 
-        Only stored rows whose date column ``day`` occurs in the batch are searched. It has to be a
-        date: Spark skips Parquet row groups by dates, but not by times without a zone.
+        Only stored rows whose date column ``day`` occurs in the batch are searched, and only those that
+        the batch repeats are shuffled. Spark skips Parquet pages by dates, but not by times without a zone.
         """
         unseen = rows.distinct()
         if batch_id > 0:
             days = [calendar_day(each) for each in rows.agg(F.collect_set(day)).first()[0]]
-            same_days = self.read(before=batch_id, where=F.col(day).isin(days))
-            unseen = unseen.join(same_days, rows.columns, "left_anti")
-        return self.write(unseen.sortWithinPartitions(day), batch_id)
+            repeated = self.read(before=batch_id, where=F.col(day).isin(days), matching=rows)
+            unseen = unseen.join(repeated, rows.columns, "left_anti")
+        return self.write(unseen, batch_id)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them."""
@@ -106,18 +145,28 @@ class MergedTable:
         return _without_superseded(_finished_pieces(self._folder))
 
     def _changes_in(self, pieces: Sequence[_Piece]) -> DataFrame:
+        stored = StructType([*self._schema, _BUCKET]) if self._key else self._schema
         if not pieces:
-            return _no_rows(self._spark, self._schema)
+            return _no_rows(self._spark, stored)
         paths = [f"{self._folder.path}/{piece.name}" for piece in pieces]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(stored).parquet(*paths)
 
     def _merged(self, changes: DataFrame) -> DataFrame:
+        changes = changes.drop(_BUCKET.name)
         return (self._merge(changes) if self._merge else changes).select(*self._schema.names)
 
     def _write_piece(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         piece = _Piece(first, last, attempt=len(self._folder.find(f"batches-{first}-{last}-*")))
-        self._own_pieces[piece] = _write(rows.select(*self._schema.names), self._folder / piece.name)
-        return self._changes_in([piece])
+        rows, options = rows.select(*self._schema.names), {}
+        if self._key:
+            order = [F.trunc(self._day, "month"), _BUCKET.name, self._day] if self._day else [_BUCKET.name]
+            rows = rows.withColumn(_BUCKET.name, F.hash(self._key))
+            if first < last:
+                # With a range of keys for each file, a key is sought in one file and not in all.
+                rows = rows.repartitionByRange(*order, F.hash(*self._schema.names))
+            rows, options = rows.sortWithinPartitions(*order), {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+        self._own_pieces[piece] = _write(rows, self._folder / piece.name, **options)
+        return self._changes_in([piece]).drop(_BUCKET.name)
 
     def _fold_before(self, batch_id: int) -> None:
         span = 1
@@ -135,6 +184,47 @@ class MergedTable:
             self._write_piece(self._merged(self._changes_in(folded)), folded[0].first, folded[-1].last)
 
 
+class AppendOnlyFolder:
+    """A plain Parquet folder in which any reader, batch or streaming, sees each appended row once.
+
+    Rows are written to a hidden draft, whose files are moved in once it is complete. A stream's batch
+    that is applied again finds its complete draft, and moves only what is still there.
+    """
+
+    def __init__(self, path: str, schema: StructType | str):
+        self.path = path
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own_drafts: list[OwnFolder] = []
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not Folder(spark, self.path).exists():
+            return _no_rows(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(self.path)
+
+    def next_number(self, spark: SparkSession) -> int:
+        """A number that grows with every append."""
+        drafts = Folder(spark, self.path).find("_drafts/*")
+        return max((int(draft.split("/")[1].partition("_")[0]) + 1 for draft in drafts), default=0)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        spark = rows.sparkSession
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = uuid.uuid4().hex if batch_id is None else f"{stream}-{batch_id}"
+        folder = Folder(spark, self.path)
+        drafts = folder / "_drafts"
+        if _finished(drafts, f"*_{label}"):
+            # A stateful stream commits its state only as its rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            draft = drafts / f"{self.next_number(spark)}_{label}"
+            self._own_drafts.append(_write(rows.select(*self._schema.names), draft))
+        draft = drafts / _finished(drafts, f"*_{label}")[0]
+        for name in draft.find("part-*"):
+            (draft / name).move_into(folder)
+        while len(self._own_drafts) > 1:
+            self._own_drafts.pop(0).remove()
+
+
 class DatedTable:
     """A table partitioned by a date column, in which each run replaces a range of dates.
 
@@ -155,13 +245,8 @@ class DatedTable:
         _write(rows.hint("rebalance", self._date_column), run, partition_by=[self._date_column])
 
     def read(self) -> DataFrame:
-        paths, replaced = [], []
-        for run in reversed(_finished(self._folder, "run=*")):
-            for partition in (self._folder / run).find(f"{self._date_column}=*"):
-                day = partition.partition("=")[2]
-                if not any(first <= day <= last for first, last in replaced):
-                    paths.append(f"{self._folder.path}/{run}/{partition}")
-            replaced.append(run.split("_")[1:])
+        current, _ = _dated_partitions(self._folder)
+        paths = [f"{self._folder.path}/{partition}" for partition in current]
         if not paths:
             return _no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
@@ -188,10 +273,10 @@ def append_new(
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The subfolders that a merged table, or the merged tables of a job, will never read again."""
+    """The subfolders that a table, or the tables of a job, will never read again."""
     root = Folder(spark, folder)
     names = sorted({path.partition("/")[0] for path in root.find("*/batches-*")})
-    unused = []
+    unused = [f"{root.path}/{partition}" for partition in _dated_partitions(root)[1]]
     for table in (root, *(root / name for name in names)):
         finished = _finished_pieces(table)
         live = _without_superseded(finished)
@@ -199,6 +284,26 @@ def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
     return unused
 
 
+def _dated_partitions(table: Folder) -> tuple[list[str], list[str]]:
+    """The partitions of a dated table that count, and those that a later run has replaced."""
+    current, replaced, later_ranges = [], [], []
+    for run in reversed(_finished(table, "run=*")):
+        for partition in table.find(f"{run}/*=*"):
+            day = partition.rpartition("=")[2]
+            is_replaced = any(first <= day <= last for first, last in later_ranges)
+            (replaced if is_replaced else current).append(partition)
+        later_ranges.append(run.split("_")[1:])
+    return current, replaced
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A disjunction as a balanced tree, which stays shallow however many conditions there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
+
+
 def _finished_pieces(table: Folder) -> list[_Piece]:
     return [_Piece(*map(int, name.split("-")[1:])) for name in _finished(table, "batches-*")]
 
@@ -212,10 +317,10 @@ def _without_superseded(pieces: Sequence[_Piece]) -> list[_Piece]:
     return live
 
 
-def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> OwnFolder:
+def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), **options: int) -> OwnFolder:
     created = folder.create()
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("append").partitionBy(*partition_by).parquet(created.path)
+    writer.options(**options).mode("append").partitionBy(*partition_by).parquet(created.path)
     return created
 
 

@@ -16,6 +16,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 from stridewatch import schemas
 from stridewatch.functions.times import calendar_day, from_zoned
 from stridewatch.sources.files import Folder
+from stridewatch.sources.tables import AppendOnlyFolder
+
+# Spark numbers the rows of a task in this many low bits.
+_ROW_BITS = 33
 
 
 class ParquetSource:
@@ -47,13 +51,14 @@ class ParquetSource:
 class FolderTopic(ParquetSource):
     """A topic kept as Parquet files.
 
-    A folder has no broker to number its records: published ones lie in partition 0, and have a
-    ``record_offset`` only if the messages bring that column with them. A folder that a stream writes to
-    shows only what that stream has committed, so it can have no other writer.
+    A folder has no broker to number its records, so each writing task is a partition, whose offsets
+    ascend with gaps from one publication to the next. Messages that bring a ``record_offset`` with them
+    keep it, in partition 0. A folder has one writer at a time.
     """
 
     def __init__(self, path: str, options: Mapping[str, str] | None = None):
         super().__init__(path, schemas.TOPIC_RECORD, options)
+        self._files = AppendOnlyFolder(path, schemas.TOPIC_RECORD)
 
     def read_covering(self, spark: SparkSession, first: date, last: date) -> DataFrame:
         """At least the records of some dates. An archive stores ``record_date`` and skips the others."""
@@ -62,19 +67,24 @@ class FolderTopic(ParquetSource):
         wanted = day.isNull() | day.between(calendar_day(first), calendar_day(last))
         return ParquetSource(self.path, dated, self.options).read(spark).where(wanted).drop("record_date")
 
-    def publish(self, messages: DataFrame) -> None:
-        self._as_records(messages).write.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
+        """Append messages. A stream's batch is appended only once, however often it is published."""
+        self._files.append(self._as_records(messages), batch_id)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Appends each message exactly once."""
-        return self._as_records(messages).writeStream.format("parquet").option("path", self.path)
-
-    @staticmethod
-    def _as_records(messages: DataFrame) -> DataFrame:
-        offset = F.col("record_offset") if "record_offset" in messages.columns else F.lit(None)
+        return messages.writeStream.foreachBatch(self.publish)
+
+    def _as_records(self, messages: DataFrame) -> DataFrame:
+        if "record_offset" in messages.columns:
+            partition, offset = F.lit(0), F.col("record_offset")
+        else:
+            first_offset = self._files.next_number(messages.sparkSession) << _ROW_BITS
+            partition = F.spark_partition_id()
+            offset = first_offset + F.monotonically_increasing_id() % 2**_ROW_BITS
         return messages.select(
             offset.cast("long").alias("record_offset"),
-            F.lit(0).cast("long").alias("partition_no"),
+            partition.cast("long").alias("partition_no"),
             from_zoned(F.current_timestamp()).alias("record_time"),
             F.col("key").cast("binary").alias("record_key"),
             F.col("value").cast("binary").alias("record_value"),
@@ -100,7 +110,8 @@ class KafkaTopic:
         """At least the records of some dates: all of them, as a producer may set times out of order."""
         return self.read(spark)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
+        """Append messages. A broker cannot tell that it has had a stream's batch before."""
         writer = messages.select("key", "value").write.format("kafka")
         writer.options(**self._writing()).mode("append").save()
 

@@ -1,7 +1,7 @@
 """Alerts on the risk stream, which is expected in log order.
 
 What a job remembers of each customer is a table, so a batch is plain SQL and a busy account is spread
-like any other work. Alerts reach their table exactly once, and an optional topic at least once.
+like any other work. Alerts reach their folder exactly once, and an optional topic at least once.
 """
 
 from datetime import timedelta
@@ -15,7 +15,7 @@ from stridewatch.functions.times import epoch_micros
 from stridewatch.operators.joins import skew_join
 from stridewatch.operators.sequences import Sequences
 from stridewatch.records.risks import READING, READING_DDL, fault, typed_events, valid_events
-from stridewatch.schemas import LOG_ORDER, RECORD_ID
+from stridewatch.schemas import LOG_ORDER, LOG_POSITION_DDL, RECORD_ID
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder, stage
 from stridewatch.sources.topics import Topic
@@ -25,23 +25,26 @@ from stridewatch.streaming.running import TableJob
 class _AlertJob(TableJob):
     def __init__(self, spark: SparkSession, folder: str, schema: str, topic: Topic | None):
         super().__init__(spark, folder)
-        self._alerts = self._table("alerts", schema)
+        self._alerts = self._output("alerts", schema)
         self._topic = topic
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read(self.spark)
 
     def _raise(self, alerts: DataFrame, batch_id: int) -> None:
-        alerts = self._alerts.write(alerts, batch_id)
         if self._topic is not None:
-            self._topic.publish(keyed_json(alerts, "customer"))
+            alerts = stage(alerts)
+            self._topic.publish(keyed_json(alerts, "customer"), batch_id)
+        self._alerts.append(alerts, batch_id)
 
 
 class JumpAlerts(_AlertJob):
     """Alerts when a customer's score moves by ``points`` or more from the one before.
 
     Only an event newer than all earlier ones of its customer counts, which skips repeats, rescored
-    events and stragglers.
+    events and stragglers. When a partition lags, an event may be skipped only because a record that follows
+    it in the log was read first. Such events go to the folder ``overtaken``: their customers' alerts around
+    that time may be missing or false.
     """
 
     def __init__(
@@ -51,7 +54,14 @@ class JumpAlerts(_AlertJob):
         super().__init__(spark, folder, f"{READING_DDL}, {previous}, alerted_at timestamp_ntz", topic)
         self._points = points
         newest = "newest struct<risk_time timestamp_ntz, earliness array<long>, score double>"
-        self._newest = self._table("newest", f"customer string, {newest}", _newest_per_customer)
+        reached = f"reached struct<{LOG_POSITION_DDL}>"
+        self._newest = self._table(
+            "newest", f"customer string, {newest}, {reached}", _newest_per_customer, key="customer"
+        )
+        self._overtaken = self._output("overtaken", f"{LOG_POSITION_DDL}, {READING_DDL}")
+
+    def overtaken_events(self) -> DataFrame:
+        return self._overtaken.read(self.spark)
 
     def prepare(self, risk_records: DataFrame) -> DataFrame:
         return valid_events(risk_records)
@@ -63,9 +73,12 @@ class JumpAlerts(_AlertJob):
         standing = F.struct("risk_time", earliness, "score")
 
         events = stage(batch)
-        updates = _newest_per_customer(events.withColumn("newest", standing))
+        updates = _newest_per_customer(events.withColumns({"newest": standing, "reached": F.struct(*LOG_ORDER)}))
         customers = self._newest.write(updates, batch_id).select("customer")
         known = self._newest.read(before=batch_id, matching=customers)
+        overtaken = (F.struct(*LOG_ORDER) < F.col("reached")) & (F.col("risk_time") <= F.col("newest.risk_time"))
+        self._overtaken.append(skew_join(events, known, "customer").where(overtaken), batch_id)
+
         in_order = Sequences.of(events, ["customer"], LOG_ORDER)
         in_order = in_order.running(maxima={"in_batch": standing}, inclusive=False).rows()
         jumps = (
@@ -84,7 +97,7 @@ class JumpAlerts(_AlertJob):
 
 
 def _newest_per_customer(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("customer").agg(F.max("newest").alias("newest"))
+    return rows.groupBy("customer").agg(F.max("newest").alias("newest"), F.max("reached").alias("reached"))
 
 
 class SilenceAlerts(_AlertJob):
@@ -104,8 +117,10 @@ class SilenceAlerts(_AlertJob):
         schema = "customer string, last_seen_at timestamp_ntz, alert_at timestamp_ntz"
         super().__init__(spark, folder, schema, topic)
         self._silence = silence
-        self._clock = self._table("clock", "now timestamp_ntz", _latest_time)
-        self._seen = self._table("seen", "customer string, last_seen_at timestamp_ntz", _last_seen)
+        self._clock = self._table("clock", "now long", _latest_time)
+        self._seen = self._table("seen", "customer string, last_seen_at timestamp_ntz", _last_seen, key="customer")
+        # The same sightings in order of time, in microseconds so that Parquet can skip by it.
+        self._deadlines = self._table("deadlines", "customer string, deadline long", _by_deadline)
 
     def prepare(self, risk_records: DataFrame) -> DataFrame:
         """Every record's time, with its customer only if the event is valid."""
@@ -121,20 +136,30 @@ class SilenceAlerts(_AlertJob):
             .agg(F.min("record_time").alias("seen_at"), F.max("record_time").alias("last_seen_at"))
             .drop("slot")
         )
-        self._clock.write(spells.agg(F.max("last_seen_at").alias("now")), batch_id)
+        self._clock.write(spells.agg(F.max(epoch_micros(F.col("last_seen_at"))).alias("now")), batch_id)
+        before, now = self._time_before(batch_id), self._time_before(batch_id + 1)
         spells = spells.where(F.col("customer").isNotNull())
-        self._seen.write(_last_seen(spells), batch_id)
-
         alert_at = F.col("last_seen_at") + self._silence
-        not_yet_raised = alert_at >= self._clock.read(before=batch_id).scalar()
-        pending = self._seen.read(before=batch_id, where=not_yet_raised)
+        seen = self._seen.write(_last_seen(spells), batch_id)
+        self._deadlines.write(_by_deadline(seen.withColumn("deadline", epoch_micros(alert_at))), batch_id)
+
+        due = self._deadlines.read(before=batch_id, where=F.col("deadline").between(before, now))
+        concerned = seen.select("customer").union(due.select("customer"))
+        pending = self._seen.read(before=batch_id, matching=concerned).where(epoch_micros(alert_at) >= before)
         next_seen = F.lead("seen_at").over(Window.partitionBy("customer").orderBy("last_seen_at"))
         silences = (
             spells.unionByName(pending.withColumn("seen_at", F.col("last_seen_at")))
-            .withColumns({"alert_at": alert_at, "next_seen_at": next_seen})
-            .where(F.coalesce("next_seen_at", self._clock.read().scalar()) > F.col("alert_at"))
+            .withColumn("next_seen_at", next_seen)
+            .where(F.coalesce(epoch_micros(F.col("next_seen_at")), F.lit(now)) > epoch_micros(alert_at))
         )
-        self._raise(silences, batch_id)
+        self._raise(silences.select("customer", "last_seen_at", alert_at.alias("alert_at")), batch_id)
+
+    def _time_before(self, batch_id: int) -> int:
+        return self._clock.read(before=batch_id).agg(F.coalesce(F.max("now"), F.lit(-(2**63)))).first()[0]
+
+
+def _by_deadline(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer").agg(F.max("deadline").alias("deadline")).sortWithinPartitions("deadline")
 
 
 def _latest_time(rows: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class RevisedFeed(TableJob):
     """Keeps one joined row per reading, revised when the score or the birthday is corrected.
 
     Readings and profiles have tables of their own, so a score waits for its customer across stops.
-    A batch joins only the rows of the customers that it touches.
+    A batch reads and joins only the rows of the customers that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -42,8 +42,8 @@ class RevisedFeed(TableJob):
         reading = f"reading struct<{LOG_POSITION_DDL}, score double>"
         profile = f"profile struct<{LOG_POSITION_DDL}, birthYear string>"
         key = "customer string, risk_time timestamp_ntz"
-        self._readings = self._table("readings", f"{key}, {reading}", _newest_parts)
-        self._profiles = self._table("profiles", f"customer string, {profile}", _newest_parts)
+        self._readings = self._table("readings", f"{key}, {reading}", _newest_parts, key="customer")
+        self._profiles = self._table("profiles", f"customer string, {profile}", _newest_parts, key="customer")
         self._joined = self._table("joined", f"{key}, {reading}, {profile}", _newest_parts)
 
     def prepare(self, risk_records: DataFrame, change_records: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The main job: live risk scores joined to live customer records, published for the risk graph.
 
 Nothing is ever too late. A score waits for its customer, and a new customer record meets all earlier
-scores, so both sides stay in the checkpointed state for good. ``bounded_feed`` and ``enrichment``
-offer joins that keep less.
+scores, so both sides are remembered for good. ``bounded_feed`` and ``enrichment`` offer joins that keep
+less.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,38 +17,81 @@ from stridewatch import schemas
 from stridewatch.catalog import query
 from stridewatch.functions.payloads import keyed_json
 from stridewatch.functions.times import moment
+from stridewatch.operators.joins import repeat_rows, skew_join
 from stridewatch.plans.decoding import as_text
 from stridewatch.records.customers import birth_year_text, profile_writes
 from stridewatch.records.risks import risk_events
 from stridewatch.sources.dataset import Dataset
 from stridewatch.sources.scratch import scratch_folder
-from stridewatch.sources.sinks import FolderSink, Sink
+from stridewatch.sources.sinks import Publisher
+from stridewatch.sources.tables import AppendOnlyFolder
 from stridewatch.sources.topics import FolderTopic, Topic
-from stridewatch.streaming.running import CATCH_UP, LIVE, Trigger, start
-from stridewatch.streaming.salting import Salting, same_customer
+from stridewatch.streaming.running import CATCH_UP, LIVE, TableJob, Trigger, start
 
 
-def joined_stream(risk_records: DataFrame, change_records: DataFrame, salting: Salting) -> DataFrame:
-    """One row per pair of a risk event and a profile write of its customer, whichever came first."""
-    events = salting.salt_events(risk_events(risk_records)).select("customer", "score", "salt")
-    writes = salting.salt_profiles(profile_writes(change_records))
-    profiles = writes.select("email", birth_year_text(), "profile_salt")
-    return profiles.join(events, same_customer()).select(*schemas.FEED_ROW.names)
+class LiveFeed(TableJob):
+    """Emits one row per pair of a risk event and a profile write of its customer, whichever came first.
+
+    Pairs with the same score and birth year look alike, so the job remembers only how often a customer
+    has had each score and each birth year. Counting happens before the shuffle, and the pairs are shared
+    out over all tasks after the join. An account may therefore flood either topic at any time, whereas
+    Spark's own stream-stream join would keep all of its rows in one task.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str, emit: Callable[[DataFrame, int], None]):
+        super().__init__(spark, checkpoint)
+        self.checkpoint = checkpoint
+        self._emit = emit
+        schema = "customer string, is_score boolean, value string, copies long"
+        self._tallies = self._table("tallies", schema, _add_up, key="customer")
+
+    def prepare(self, risk_records: DataFrame, change_records: DataFrame) -> DataFrame:
+        scores = risk_events(risk_records).select("customer", F.lit(True), "score")
+        years = profile_writes(change_records).select("email", F.lit(False), birth_year_text())
+        return scores.union(years).toDF("customer", "is_score", "value").dropna(subset="customer")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        new = self._tallies.write(_add_up(batch.withColumn("copies", F.lit(1))), batch_id)
+        other_side = new.select("customer", (~F.col("is_score")).alias("is_score"))
+        old = self._tallies.read(before=batch_id, matching=other_side)
+        tallies = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+        scores, years = (
+            tallies.where(side).select("customer", F.struct("value", "copies", "is_new").alias(name))
+            for name, side in (("scores", "is_score"), ("years", "NOT is_score"))
+        )
+        pairs = skew_join(scores, years, "customer").where("scores.is_new OR years.is_new")
+        counted = pairs.select(
+            "customer",
+            F.col("scores.value").alias("score"),
+            F.col("customer").alias("email"),
+            F.col("years.value").alias("birthYear"),
+            (F.col("scores.copies") * F.col("years.copies")).alias("copies"),
+        )
+        self._emit(repeat_rows(counted, "copies"), batch_id)
+
+    def read(self) -> DataFrame:
+        """What the job remembers."""
+        return self._tallies.read()
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("customer", "is_score", "value").agg(F.sum("copies").alias("copies"))
 
 
 def start_feed(
     spark: SparkSession,
     risks: Topic,
     changes: Topic,
-    sink: Sink,
+    sink: Publisher,
     checkpoint: str,
     trigger: Trigger = LIVE,
-    salting: Salting | None = None,
 ) -> StreamingQuery:
     """Publish each joined row as JSON, keyed by its customer."""
-    salting = Salting.for_checkpoint(spark, checkpoint, risks, changes, salting)
-    rows = joined_stream(risks.read_stream(spark), changes.read_stream(spark), salting)
-    return start(keyed_json(rows, "customer"), sink, checkpoint, trigger)
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        sink.publish(keyed_json(rows, "customer"), batch_id)
+
+    return LiveFeed(spark, checkpoint, publish).start(risks, changes, trigger=trigger)
 
 
 def replay_with_restarts(
@@ -58,16 +102,16 @@ def replay_with_restarts(
     Every run starts anew on the same checkpoint and appends to the same output, which is returned
     with the number of the run that emitted each row.
     """
-    risks, changes = FolderTopic(f"{folder}/risks"), FolderTopic(f"{folder}/changes")
-    checkpoint = f"{folder}/checkpoint"
-    output = FolderSink(f"{folder}/rows", f"run_no int, {schemas.FEED_ROW.toDDL()}")
+    topics = FolderTopic(f"{folder}/risks"), FolderTopic(f"{folder}/changes")
+    output = AppendOnlyFolder(f"{folder}/rows", f"run_no int, {schemas.FEED_ROW.toDDL()}")
+
+    def append(run_no: int, rows: DataFrame, batch_id: int) -> None:
+        output.append(rows.withColumn("run_no", F.lit(run_no)), batch_id)
+
     for run_no, delivery in enumerate(deliveries, 1):
-        for records, topic in zip(delivery, (risks, changes)):
+        for records, topic in zip(delivery, topics):
             records.write.mode("append").parquet(topic.path)
-        salting = Salting.for_checkpoint(spark, checkpoint, risks, changes)
-        rows = joined_stream(risks.read_stream(spark), changes.read_stream(spark), salting)
-        numbered = rows.select(F.lit(run_no).alias("run_no"), "*")
-        start(numbered, output, checkpoint, CATCH_UP).awaitTermination()
+        LiveFeed(spark, f"{folder}/state", partial(append, run_no)).catch_up(*topics)
     return output.read(spark)
 
 

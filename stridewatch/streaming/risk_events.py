@@ -48,16 +48,16 @@ class DistinctEvents(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = self._table("events", READING_DDL)
+        self._events = self._output("events", READING_DDL)
 
     def prepare(self, risk_records: DataFrame) -> DataFrame:
         return first_copies(valid_events(risk_records).select(*READING))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.write(batch, batch_id)
+        self._events.append(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._events.read()
+        return self._events.read(self.spark)
 
 
 class LatestRisk(TableJob):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stridewatch.session import default_settings
 from stridewatch.sources.scratch import scratch_scope
 from stridewatch.sources.sinks import FolderSink, Sink
-from stridewatch.sources.tables import MergedTable
+from stridewatch.sources.tables import AppendOnlyFolder, MergedTable
 from stridewatch.sources.topics import Source
 
 # State can outgrow the heap, so it lives in RocksDB unless the session says otherwise.
@@ -129,6 +129,9 @@ class TableJob(StreamJob):
         return stream.writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy)
 
     def _table(
-        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None, **layout: str
     ) -> MergedTable:
-        return MergedTable(self.spark, f"{self.folder}/{name}", schema, merge)
+        return MergedTable(self.spark, f"{self.folder}/{name}", schema, merge, **layout)
+
+    def _output(self, name: str, schema: str) -> AppendOnlyFolder:
+        return AppendOnlyFolder(f"{self.folder}/{name}", schema)

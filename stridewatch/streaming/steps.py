@@ -1,8 +1,10 @@
 """Live views of the step stream. No step is too late, and a repeated one counts once.
 
-Both jobs keep the distinct steps in a table, of which a batch reads no day before its own oldest step.
+Both jobs keep the distinct steps in a table. A batch reads only its own customers there, each from the
+day of their oldest new step.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stridewatch import schemas
 from stridewatch.catalog import query
-from stridewatch.operators.joins import skew_join
+from stridewatch.functions.times import calendar_day
+from stridewatch.operators.joins import lookup_join, skew_join
 from stridewatch.operators.latest import last_per_key
 from stridewatch.operators.periods import merge_spans
 from stridewatch.operators.sequences import Sequences
@@ -30,7 +33,10 @@ _BLOCKS = """
     customer string, assessment_no long, step_count int,
     started_at timestamp_ntz, last_step_at timestamp_ntz, revision long
 """
-_ATTEMPTS = "customer string, started_at timestamp_ntz, ended_at timestamp_ntz, step_count long"
+_ATTEMPTS = """
+    customer string, started_at timestamp_ntz, ended_at timestamp_ntz, step_count long,
+    last_day date, revision long
+"""
 
 _merge_attempts = partial(merge_spans, key="customer", amount="step_count", max_pause=MAX_PAUSE)
 
@@ -38,7 +44,7 @@ _merge_attempts = partial(merge_spans, key="customer", amount="step_count", max_
 class _StepJob(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._steps = self._table("steps", f"{schemas.STEP.toDDL()}, day date")
+        self._steps = self._table("steps", f"{schemas.STEP.toDDL()}, day date", key="customer", day="day")
 
     def prepare(self, step_events: DataFrame) -> DataFrame:
         return usable_steps(step_events).withColumn("day", F.col("ts").cast("date"))
@@ -53,7 +59,7 @@ class LiveAssessments(_StepJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._blocks = self._table("blocks", _BLOCKS, _merge_blocks)
+        self._blocks = self._table("blocks", _BLOCKS, _merge_blocks, key="customer")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_steps = self._steps.write_unseen(batch, batch_id, "day")
@@ -71,10 +77,9 @@ class LiveAssessments(_StepJob):
     def _renumbered(self, new_steps: DataFrame, batch_id: int) -> DataFrame:
         """The new steps and the stored ones that they may move, with their new numbers."""
         resumed = stage(new_steps.groupBy("customer").agg(F.min("ts").alias("resumed_at")))
-        oldest = new_steps.agg(F.min("day")).scalar()
-        recent = self._steps.read(before=batch_id, where=F.col("day") >= oldest)
+        recent = self._steps.read(before=batch_id, where=self._steps.near(new_steps))
         moved = stage(
-            skew_join(recent, resumed, "customer")
+            lookup_join(recent, resumed, "customer")
             .where(F.col("ts") >= F.col("resumed_at"))
             .drop("resumed_at")
         )
@@ -104,20 +109,20 @@ def _merge_blocks(rows: DataFrame) -> DataFrame:
 class StepAttempts(_StepJob):
     """Cuts each customer's steps into attempts at pauses of over a minute.
 
-    A batch writes the attempts of its own new steps. The table unites those that touch, so neither a
-    stop nor a late step splits one.
+    A batch unites its new steps with the stored attempts that they touch, so neither a stop nor a late
+    step splits one. An attempt that another absorbs is written once more, without steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._attempts = self._table("attempts", _ATTEMPTS, _merge_attempts)
+        self._attempts = self._table("attempts", _ATTEMPTS, _last_revised, key="customer", day="last_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_steps = self._steps.write_unseen(batch, batch_id, "day")
-        spans = new_steps.withColumns(
-            {"started_at": F.col("ts"), "ended_at": F.col("ts"), "step_count": F.lit(1)}
-        )
-        self._attempts.write(_merge_attempts(spans), batch_id)
+        spans = new_steps.selectExpr("customer", "ts AS started_at", "ts AS ended_at", "1L AS step_count")
+        changes = self._united(spans, batch_id) if batch_id else _merge_attempts(spans)
+        stamps = {"last_day": F.col("ended_at").cast("date"), "revision": F.lit(batch_id).cast("long")}
+        self._attempts.write(changes.withColumns(stamps), batch_id)
 
     def read(self) -> DataFrame:
         outcome = (
@@ -125,7 +130,24 @@ class StepAttempts(_StepJob):
             .when(F.col("step_count") == STEPS_PER_TEST, "complete")
             .otherwise("overrun")
         )
-        return self._attempts.read().withColumn("outcome", outcome)
+        attempts = self._attempts.read().where("step_count > 0").drop("last_day", "revision")
+        return attempts.withColumn("outcome", outcome)
+
+    def _united(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        reach = spans.groupBy("customer").agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
+        day_before = F.greatest(F.date_sub(F.col("first").cast("date"), 1), calendar_day(date.min))
+        # A revision never ends earlier than the one before it, so this bound hides no newer revision.
+        recent = self._attempts.near(reach.withColumn("last_day", day_before))
+        stored = self._attempts.read(before=batch_id, where=recent, matching=reach.select("customer"))
+        touches = (F.col("ended_at") >= F.col("first") - MAX_PAUSE) & (F.col("started_at") <= F.col("last") + MAX_PAUSE)
+        touched = stage(lookup_join(stored, reach, "customer").where(touches & F.expr("step_count > 0")).select(spans.columns))
+        emptied = touched.withColumn("step_count", F.lit(0))
+        revised = _merge_attempts(spans.unionByName(touched)).unionByName(emptied)
+        return last_per_key(revised, ["customer", "started_at"], ["step_count"])
+
+
+def _last_revised(attempts: DataFrame) -> DataFrame:
+    return last_per_key(attempts, ["customer", "started_at"], ["revision"])
 
 
 @query

@@ -31,8 +31,8 @@ class HourlyRisk(TableJob):
     def __init__(self, spark: SparkSession, folder: str, allowance: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._allowance = allowance
-        self._timely = self._table("timely", f"{READING_DDL}, day date")
-        self._late = self._table("late", f"{LOG_POSITION_DDL}, {READING_DDL}")
+        self._timely = self._table("timely", f"{READING_DDL}, day date", key="customer", day="day")
+        self._late = self._output("late", f"{LOG_POSITION_DDL}, {READING_DDL}")
         self._hours = self._table(
             "hours", f"window_start timestamp_ntz, is_late boolean, {_STATISTICS}", _merge_hours
         )
@@ -43,7 +43,8 @@ class HourlyRisk(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = stage(batch)
-        late = self._late.write(batch.where("is_late"), batch_id)
+        late = batch.where("is_late")
+        self._late.append(late, batch_id)
         # No timely event is older than the allowance, so only that much of the table is searched.
         day = F.col("risk_time").cast("date").alias("day")
         timely = batch.where(~F.col("is_late")).select(*READING, day)
@@ -71,7 +72,7 @@ class HourlyRisk(TableJob):
         )
 
     def late_records(self) -> DataFrame:
-        return self._late.read()
+        return self._late.read(self.spark)
 
 
 class DecadeWindows(TableJob):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-TABLES = ("change_topic", "risk_topic", "step_events", "set_dump", "set_writes", "range_requests")
+TABLES = ("change_topic", "risk_topic", "feed_topic", "step_events", "set_dump", "set_writes", "range_requests")
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -98,7 +98,7 @@ def odd_tables() -> dict[str, pa.Table]:
     left_out = [None, {"member": None, "score": 1.0}]
     left_out += [{"member": "m", "score": score} for score in (None, math.nan, -math.inf)]
     writes = [("Zoë:1", kept + left_out), ("", left_out), (None, kept), ("a", None), ("a", [])]
-    return {
+    tables = {
         "change_topic": _odd_topic(chance, _odd_changes(chance)),
         "risk_topic": _odd_topic(chance, _odd_risks(chance)),
         "step_events": table(_odd_steps(chance), schemas.STEP),
@@ -106,6 +106,7 @@ def odd_tables() -> dict[str, pa.Table]:
         "set_writes": table([(n, *write) for n, write in enumerate(writes)], schemas.SET_WRITE),
         "range_requests": table([(n, *r) for n, r in enumerate(requests)], schemas.RANGE_REQUEST),
     }
+    return tables | {"feed_topic": _odd_topic(chance, _odd_messages(chance))}
 
 
 def _odd_time(chance: random.Random) -> datetime:
@@ -186,6 +187,16 @@ def _odd_risks(chance: random.Random) -> list[tuple[datetime, Payload]]:
     return timed + [(START, risk(BUSY, 1.0, text)) for text in dates]
 
 
+def _odd_messages(chance: random.Random) -> list[tuple[datetime, Payload]]:
+    timed = []
+    for _ in range(600):
+        email = _odd_email(chance)
+        fields = {"birthYear": chance.choice(["1950", 1950, "1961", ""]), "email": email, "customer": email}
+        score = chance.choice([{}, {"score": None}, {"score": 4}, *({"score": str(n / 2)} for n in range(9))])
+        timed.append((_odd_time(chance), json.dumps(fields | score)))
+    return timed
+
+
 def _odd_steps(chance: random.Random) -> list[tuple]:
     rows = []
     for email, count in zip([BUSY, *EMAILS], [700, 150, 29, 120, 119, 30, 200, 1]):

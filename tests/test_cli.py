@@ -13,7 +13,7 @@ from stridewatch.sources.topics import FolderTopic
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import BUSY, frame
 
-TESTED_WITH_OTHERS = {"feed", "audit-feed", "graph", "show", "superseded"}
+TESTED_WITH_OTHERS = {"feed", "audit-feed", "graph", "show", "superseded", "train-scores", "publish-estimates"}
 
 
 @pytest.fixture
@@ -30,6 +30,8 @@ def run(spark, odd_dir, tmp_path, monkeypatch, capsys):
         "name": "risk_scores",
         "data": odd_dir,
         "table": "graph",
+        "key": "Device",
+        "cutoff": "2024-04-01",
     }
 
     def run_command(name: str, *more: str) -> str:
@@ -46,7 +48,13 @@ def run(spark, odd_dir, tmp_path, monkeypatch, capsys):
 
 @pytest.mark.parametrize("name", sorted(COMMANDS.keys() - TESTED_WITH_OTHERS))
 def test_every_command_prints_or_writes_rows(spark, run, name, odd_dir, tmp_path):
-    printed = run(name, *(["--topic", f"{odd_dir}/risk_topic.parquet"] if name == "archive" else []))
+    options = {
+        "archive": ["--topic", f"{odd_dir}/risk_topic.parquet"],
+        "bounded-feed": ["--disorder", "48"],
+        "feed-lag": ["--topic", f"{odd_dir}/feed_topic.parquet", "--output", f"{tmp_path}/output"],
+        "list-set": ["--start", "-3", "--output", f"{tmp_path}/output"],
+    }
+    printed = run(name, *options.get(name, []))
     if name in TABLES:
         run("show", "--table", name, "--output", f"{tmp_path}/shown")
         assert not spark.read.parquet(f"{tmp_path}/shown").isEmpty()
@@ -55,7 +63,7 @@ def test_every_command_prints_or_writes_rows(spark, run, name, odd_dir, tmp_path
 
 
 def test_the_feed_goes_to_a_folder_and_on_to_the_graph(spark, run, odd_dir, tmp_path):
-    run("feed", "--busy", f"{BUSY}=12")
+    run("feed")
     published = as_text(FolderTopic(f"{tmp_path}/sink").read(spark))
     assert_same_rows(published, risk_feed(spark, odd_dir))
     run("graph", "--topic", f"{tmp_path}/sink")
@@ -68,8 +76,16 @@ def test_the_audit_finds_lost_and_repeated_messages(spark, run, odd_dir, tmp_pat
     delivered = frame(spark, [*messages[1:], repeated], "key string, value string")
     FolderTopic(f"{tmp_path}/topic").publish(delivered)
     run("audit-feed", "--output", f"{tmp_path}/faults")
-    faults = spark.read.parquet(f"{tmp_path}/faults").selectExpr("key", "value", "published - due")
-    assert_same_rows(faults, [(*lost, -1), (*repeated, 1)])
+    faults = spark.read.parquet(f"{tmp_path}/faults")
+    value = "to_json(struct(customer, score, email, birthYear))"
+    expected = [(*lost, -1, "missing"), (*repeated, 1, "repeated")]
+    assert_same_rows(faults.selectExpr("customer", value, "published - expected", "status"), expected)
+
+
+def test_estimates_come_from_a_trained_model(spark, run, tmp_path):
+    run("train-scores")
+    run("publish-estimates")
+    assert (BUSY,) in rows_of(as_text(FolderTopic(f"{tmp_path}/topic").read(spark)), "key")
 
 
 def test_the_feed_goes_to_the_console(run):

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from stridewatch import schemas
 from stridewatch.functions.times import moment
-from stridewatch.operators.regression import fit_huber
+from stridewatch.operators.regression import LinearModel, fit_huber
 from stridewatch.plans import assessments, forecasts, gait, risk_by_age, risk_over_time, scoring
 from stridewatch.records.risks import READING, READING_DDL, readings, readings_with_birth_year
 from stridewatch.records.steps import ASSESSMENT, timed_assessments
 from stridewatch.sources.dataset import Dataset
+from stridewatch.sources.scratch import stage
 from stridewatch.sources.topics import FolderTopic
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
@@ -202,10 +203,14 @@ def test_lapse_chances_match_or_beat_recency_on_held_out_customers(spark, reques
     assert ((result.lapse_chance - result.lapsed) ** 2).mean() <= allowed_ratio * baseline
 
 
-def test_estimated_scores_cover_all_scorable_tests_and_follow_published_ones(spark, sample_dir):
+def test_estimated_scores_cover_all_scorable_tests_and_follow_published_ones(spark, sample_dir, tmp_path):
     published = assessments.assessment_score_reconciliation(spark, sample_dir).toPandas()
     published = published[published.assessment_no >= 4]
-    estimated = scoring.score_assessments(spark, sample_dir).toPandas()
+    data = Dataset(spark, sample_dir)
+    tests = stage(timed_assessments(data.step_events()))
+    examples = stage(scoring.score_examples(tests, readings(data.risk_records())))
+    scoring.train_score_model(examples.where(F.col("finished_at") < moment(MAY)), f"{tmp_path}/model")
+    estimated = scoring.estimate_scores(tests, f"{tmp_path}/model").toPandas()
     both = estimated.merge(published, on=list(ASSESSMENT))
     assert len(both) == len(estimated) == len(published)
     assert (both.score_x - both.score_y).abs().median() <= 1
@@ -214,6 +219,7 @@ def test_estimated_scores_cover_all_scorable_tests_and_follow_published_ones(spa
 def test_estimates_skip_pauses_and_are_published_as_valid_events(spark, tmp_path):
     times = [START + n * SECOND + (n >= 100) * DAY for n in range(149)]
     steps = frame(spark, [(n, "a", time) for n, time in enumerate(times)], schemas.STEP)
-    topic = FolderTopic(str(tmp_path))
-    scoring.publish_scores(scoring.estimate_scores(timed_assessments(steps)), topic)
+    topic, model = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/model"
+    LinearModel(list(scoring.RECENT), -24.4, [0.25] * 4, 0.0).save(spark, model)
+    scoring.publish_scores(scoring.estimate_scores(timed_assessments(steps), model), topic)
     assert rows_of(readings(topic.read(spark)), *READING) == [("a", times[119], 4.5)]

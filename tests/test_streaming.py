@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,21 +13,19 @@ from stridewatch.catalog import equivalent_sql
 from stridewatch.plans.decoding import as_text
 from stridewatch.plans.feed import risk_feed
 from stridewatch.records.changes import set_adds
-from stridewatch.records.customers import birth_years, current_profiles, profile_writes
-from stridewatch.records.risks import risk_events as risk_fields
-from stridewatch.schemas import LOG_ORDER
+from stridewatch.records.customers import birth_years, current_profiles
+from stridewatch.schemas import LOG_ORDER, RECORD_ID
 from stridewatch.sources.dataset import Dataset
+from stridewatch.sources.sinks import FolderSink
 from stridewatch.sources.topics import FolderTopic, open_steps
 from stridewatch.streaming import alerts, enrichment, monitors, risk_events, steps, store, windows
 from stridewatch.streaming.archive import TopicArchive
 from stridewatch.streaming.bounded_feed import BoundedFeed, Reach, stream_risk_feed_time_bound
-from stridewatch.streaming.feed import joined_stream, replay_with_restarts, start_feed
+from stridewatch.streaming.feed import replay_with_restarts, start_feed
 from stridewatch.streaming.graph import RiskGraph, stream_risk_graph
-from stridewatch.streaming.running import CATCH_UP
-from stridewatch.streaming.salting import Salting
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from stridewatch.streaming.running import CATCH_UP, start
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import (
-    BUSY,
     DAY,
     START,
     customer,
@@ -40,6 +39,7 @@ from tests.made_up import (
 
 RISKS, CHANGES, STEPS = "risk_topic", "change_topic", "step_events"
 PARTS = 3
+APPEND_ONLY = {risk_events.DistinctEvents: "events", alerts.JumpAlerts: "alerts", alerts.SilenceAlerts: "alerts"}
 
 
 @pytest.fixture(autouse=True)
@@ -108,6 +108,23 @@ def test_stops_and_replays_change_nothing(
     arrivals = Arrivals(tmp_path, *tables, in_log_order=in_log_order)
     job = run_in_parts(lambda: job_type(spark, f"{tmp_path}/job"), arrivals)
     assert_matches_sql(job.read(), equivalent_sql(function), odd_dir)
+    if output := APPEND_ONLY.get(job_type):
+        as_others_see_it = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/job/{output}")
+        assert_same_rows(as_others_see_it, job.read())
+
+
+def test_a_follower_gets_each_distinct_event_once_over_many_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for n in range(18):
+        deliver(topic_table([risk("a", n), risk("a", n // 2)], 2 * n), tmp_path / RISKS)
+    risks = FolderTopic(str(tmp_path / RISKS), {"maxFilesPerTrigger": "1"})
+    risk_events.DistinctEvents(session, f"{tmp_path}/job").catch_up(risks)
+    lose_last_commit(tmp_path / "job" / "checkpoint")
+    risk_events.DistinctEvents(session, f"{tmp_path}/job").catch_up(risks)
+    follower, copy = session.readStream.schema("score double"), FolderSink(f"{tmp_path}/copy", "score double")
+    start(follower.parquet(f"{tmp_path}/job/events"), copy, f"{tmp_path}/follower", CATCH_UP).awaitTermination()
+    assert rows_of(copy.read(session)) == [(float(n),) for n in range(18)]
 
 
 @pytest.mark.parametrize(
@@ -172,24 +189,6 @@ def test_scores_wait_for_their_customer_and_an_idle_start_adds_nothing(spark, tm
     ]
 
 
-def test_salting_is_fixed_by_the_first_start(spark, odd_dir, tmp_path):
-    data, unread = Dataset(spark, odd_dir), FolderTopic("never read")
-    first = Salting.for_checkpoint(spark, str(tmp_path), data.risk_topic, data.change_topic)
-    assert Salting.for_checkpoint(spark, str(tmp_path), unread, unread) == first
-    with pytest.raises(ValueError, match="holds state"):
-        Salting.for_checkpoint(spark, str(tmp_path), unread, unread, Salting({BUSY: 2}))
-
-
-def test_salting_spreads_whichever_side_is_busy(spark):
-    risks = records(spark, *[risk("scored")] * 2000, risk("written"))
-    changes = records(spark, *[envelope(customer("written"))] * 2000, envelope(customer("scored")))
-    salting = Salting.from_backlog(risks, changes)
-    events = salting.salt_events(risk_fields(risks)).groupBy("customer", "salt")
-    writes = salting.salt_profiles(profile_writes(changes)).groupBy("email", "profile_salt")
-    assert max(row["count"] for cells in (events, writes) for row in cells.count().collect()) < 100
-    assert joined_stream(risks, changes, salting).count() == 4000
-
-
 def test_bounded_feed_resumes(spark, odd_dir, tmp_path):
     arrivals = Arrivals(tmp_path, RISKS, CHANGES, in_log_order=True)
     job = run_in_parts(lambda: BoundedFeed(spark, f"{tmp_path}/job"), arrivals)
@@ -204,11 +203,33 @@ def test_bounded_feed_forgets_and_reports_while_running(spark, tmp_path):
     job = BoundedFeed(spark, f"{tmp_path}/job", Reach(before=timedelta(days=2)))
     job.start(*Arrivals(tmp_path, RISKS, CHANGES).sources, trigger=CATCH_UP).awaitTermination()
     assert rows_of(job.read(), "customer", "birthYear") == [("old", None)]
-    state = spark.read.format("statestore")
-    kept = [
-        state.load(f"{tmp_path}/job/checkpoint", joinSide=side).count() for side in ("left", "right")
-    ]
-    assert kept == [1, 0]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/job/kept/*"), "customer") == [("new",)]
+
+
+@pytest.mark.parametrize("disorder, sets_some_aside", [(timedelta(hours=1), True), (365 * DAY, False)])
+def test_bounded_feed_accounts_for_lagging_partitions(spark, odd_dir, tmp_path, disorder, sets_some_aside):
+    for lags in (False, True):
+        deliver(odd_tables()[RISKS].filter((pc.field("partition_no") == 0) == lags), tmp_path / RISKS)
+    job = BoundedFeed(spark, f"{tmp_path}/job", Reach(disorder=disorder))
+    risks = FolderTopic(str(tmp_path / RISKS), {"maxFilesPerTrigger": "1"})
+    rows = job.finish(risks, Dataset(spark, odd_dir).change_topic)
+    late = set(rows_of(job.late_records(), *RECORD_ID))
+    expected = zip(*run_sql(equivalent_sql(stream_risk_feed_time_bound), odd_dir).to_pydict().values())
+    assert bool(late) == sets_some_aside
+    assert_same_rows(rows, [row for row in expected if row[:2] not in late])
+
+
+def test_jump_alerts_report_the_events_that_a_lagging_partition_costs(spark, tmp_path):
+    def event(day, score, sent_on):
+        return START + sent_on * DAY, risk("a", score, START + day * DAY)
+
+    job = alerts.JumpAlerts(spark, f"{tmp_path}/job")
+    on_time, lagging = [event(0, 0, 0), event(2, 1, 2)], [event(1, 20, 1), event(0, 0, 3), event(4, 30, 4)]
+    for first_offset, events in ((0, on_time), (10, lagging)):
+        deliver(topic_table(events, first_offset), tmp_path / RISKS)
+        job.catch_up(FolderTopic(str(tmp_path / RISKS)))
+    assert rows_of(job.overtaken_events(), "score") == [(20.0,)]
+    assert rows_of(job.read(), "previous_score", "score") == [(1.0, 30.0)]
 
 
 def test_the_archive_is_exact_and_can_be_replayed(spark, odd_dir, tmp_path):

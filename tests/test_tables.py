@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stridewatch.sources import scratch, tables
 from stridewatch.sources.files import Folder
-from stridewatch.sources.tables import DatedTable, MergedTable, append_new
+from stridewatch.sources.tables import AppendOnlyFolder, DatedTable, MergedTable, append_new, superseded_folders
 from tests.compare import rows_of
 from tests.made_up import frame
 
@@ -83,6 +83,36 @@ def test_a_dated_run_replaces_its_range_even_with_nothing(spark, tmp_path):
     table.replace(frame(spark, [(first, 1), (second, 1), (third, 1)], schema))
     table.replace(frame(spark, [(third, 2)], schema), second, third)
     assert rows_of(table.read()) == [(first, 1), (third, 2)]
+    replaced = [Path(path) for path in superseded_folders(spark, str(tmp_path))]
+    assert [(path.parent.name[:12], path.name) for path in replaced] == [
+        ("run=00000001", f"day={day}") for day in (second, third)
+    ]
+
+
+def test_an_append_that_fails_half_way_is_completed_and_not_repeated(spark, tmp_path):
+    rows = frame(spark, [("a", n) for n in range(8)], COUNTS).repartition(4)
+    outcomes, move = iter([True, True, False]), Folder.move_into
+
+    def unreliable_move(file, folder):
+        if not next(outcomes):
+            raise OSError("made-up failure")
+        move(file, folder)
+
+    with mock.patch.object(Folder, "move_into", unreliable_move), pytest.raises(OSError):
+        AppendOnlyFolder(str(tmp_path), COUNTS).append(rows, 0)
+    for _ in range(2):
+        AppendOnlyFolder(str(tmp_path), COUNTS).append(rows.repartition(3), 0)
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(rows)
+
+
+@pytest.mark.parametrize("most_keys", [2, 2000])
+def test_seeking_keys_finds_what_a_scan_finds(spark, tmp_path, monkeypatch, most_keys):
+    monkeypatch.setattr(tables, "MAX_SOUGHT_KEYS", most_keys)
+    table = MergedTable(spark, str(tmp_path), "key long, day date", key="key", day="day")
+    rows = spark.range(9000).selectExpr("id % 3000 AS key", "DATE '2024-01-01' + int(id % 97) AS day")
+    table.write(rows, 0)
+    wanted = rows.where("key % 2 = 0 AND day > DATE '2024-01-20'")
+    assert rows_of(table.read(matching=wanted)) == rows_of(wanted)
 
 
 def test_append_new_adds_no_repeats(spark, tmp_path):
