@@ -140,7 +140,8 @@ class StepAttempts(_StepJob):
         recent = self._attempts.near(reach.withColumn("last_day", day_before))
         stored = self._attempts.read(before=batch_id, where=recent, matching=reach.select("customer"))
         touches = (F.col("ended_at") >= F.col("first") - MAX_PAUSE) & (F.col("started_at") <= F.col("last") + MAX_PAUSE)
-        touched = stage(lookup_join(stored, reach, "customer").where(touches & F.expr("step_count > 0")).select(spans.columns))
+        nearby = lookup_join(stored.where("step_count > 0"), reach, "customer")
+        touched = stage(nearby.where(touches).select(spans.columns))
         emptied = touched.withColumn("step_count", F.lit(0))
         revised = _merge_attempts(spans.unionByName(touched)).unionByName(emptied)
         return last_per_key(revised, ["customer", "started_at"], ["step_count"])
