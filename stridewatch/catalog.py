@@ -33,8 +33,7 @@ def equivalent_sql(function: Query) -> str | None:
 
     It lies in the ``sql`` folder beside the query's module and builds on ``records/terms.sql``.
     """
-    package = function.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{function.__name__}.sql"
+    statement = resources.files(function.__module__) / "sql" / f"{function.__name__}.sql"
     if not statement.is_file():
         return None
     terms = (resources.files(records) / "terms.sql").read_text("utf-8")

@@ -20,9 +20,9 @@ def build_session(
 ) -> SparkSession:
     """Start a session. ``settings`` and ``spark-submit --conf`` win over the library's defaults."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    _set_missing(spark, _DEFAULTS)
+    set_missing(spark, _DEFAULTS)
     if is_local(spark):
-        _set_missing(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+        set_missing(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
@@ -39,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the ``defaults`` that the session does not set itself, and take them back afterwards."""
-    applied = _set_missing(spark, defaults)
+    applied = set_missing(spark, defaults)
     try:
         yield
     finally:
@@ -47,7 +47,8 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the ``defaults`` that the session does not set itself, and return their names."""
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, defaults[key])
