@@ -139,3 +139,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "similarity",
         (~F.col("contaminated")).alias("kept"),
     )
+
+
+REPORTS = (
+    deduplicated_lines,
+    personal_data,
+    packed_pieces,
+    repeated_passages,
+    quality_scores,
+    exact_copy_groups,
+    archived_pages,
+    balanced_shards,
+    near_copy_groups,
+    benchmark_leaks,
+)
