@@ -59,7 +59,7 @@ def test_every_command_prints_or_writes_rows(spark, run, name, odd_dir, tmp_path
         run("show", "--table", name, "--output", f"{tmp_path}/shown")
         assert not spark.read.parquet(f"{tmp_path}/shown").isEmpty()
     else:
-        assert BUSY in printed or any(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+        assert BUSY in printed or any(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*"))
 
 
 def test_the_feed_goes_to_a_folder_and_on_to_the_graph(spark, run, odd_dir, tmp_path):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stridewatch.operators import similarity, sizes
+from stridewatch.operators import joins, similarity, sizes
 from stridewatch.operators.components import connected_components
 from stridewatch.operators.joins import as_of_join, skew_join
 from stridewatch.operators.percentiles import exact_percentiles
