@@ -6,51 +6,64 @@ least as long therefore finds its partners by probing a handful of its own subst
 the same length use the same segment width, so one probe serves all the lengths in question.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridewatch.functions.payloads import computed_once
 from stridewatch.llm.edit_distance import banded_edit_distance, common_prefix_length
 from stridewatch.operators.joins import lookup_join, skew_join
 from stridewatch.sources.scratch import stage
 
-BLOCK_LINES = 128
+CROWD_LINES = 16
+BLOCK_LINES = 256
 
 _WIDTH_BITS = 5
+_PIVOT_CANDIDATES = 12
+_OF_LINE = ("line", "digest", "length", "parities")
+# Which characters occur an odd number of times. A substitution flips two of these bits, an insertion one.
+_PARITIES = "aggregate(split(line, ''), 0L, (bits, c) -> IF(c = '', bits, bits ^ shiftleft(1L, ascii(c) % 64)))"
 
 
 def line_digest(line: Column) -> Column:
     return F.unhex(F.substring(F.sha2(line, 256), 1, 32))
 
 
-def similar_lines(lines: DataFrame, max_edits: int, block_lines: int = BLOCK_LINES) -> DataFrame:
+def similar_lines(
+    lines: DataFrame, max_edits: int, crowd_lines: int = CROWD_LINES, block_lines: int = BLOCK_LINES
+) -> DataFrame:
     """Each pair of different values of ``line`` once: their digests ``a`` and ``b``, and the ``distance``.
 
-    Copies of a line count as one, and nulls are ignored. A segment that more than ``block_lines`` lines
-    share is refined by what differs between them. Whatever is still crowded then is dealt into blocks of
-    that size for different tasks, so no pair is lost.
+    Copies of a line count as one, and nulls are ignored. A segment that more than ``crowd_lines`` lines
+    share is split, first by where the lines differ and then by how. Whatever is still crowded is dealt into
+    blocks of ``block_lines`` for different tasks. None of these steps loses a pair.
     """
-    entries = _contested(lines.select("line").dropna(), max_edits).select(
-        "digest", "line", F.length("line").alias("length")
-    )
-    entries = _in_live_buckets(_with_segments(entries, "line", max_edits), block_lines)
-    crowded = entries.where("blocks > 1")
-    if not crowded.isEmpty():
-        refined = _in_live_buckets(_refined(crowded, max_edits), block_lines)
-        entries = entries.where("blocks = 1").unionByName(refined)
+    contested = _contested(lines.select("line").dropna(), max_edits)
+    entries = _with_segments(contested, "line", max_edits).withColumn("probing", F.lit(True))
+    entries, settled = _in_live_buckets(entries), []
+    for split in (_by_departure, _by_core):
+        crowded = entries.where(F.col("index_size") > crowd_lines)
+        if crowded.isEmpty():
+            break
+        settled.append(entries.where(F.col("index_size") <= crowd_lines))
+        entries = _in_live_buckets(split(crowded, max_edits))
+    entries = reduce(DataFrame.unionByName, settled, entries)
 
     def side(name: str) -> Column:
-        return F.struct("length", "digest", "line").alias(name)
+        return F.struct(*_OF_LINE).alias(name)
 
-    own_block = F.pmod(F.xxhash64("digest"), F.col("blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    blocks = F.ceil(F.col("index_size") / block_lines)
+    own_block, every_block = F.pmod(F.xxhash64("digest"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     index = entries.where("indexed").select("key", own_block.alias("block"), side("a"))
-    probes = entries.select("key", every_block.alias("block"), side("b"))
+    probes = entries.where("probing").select("key", every_block.alias("block"), side("b"))
     longer_by = F.col("b.length") - F.col("a.length")
     in_order = longer_by.between(1, max_edits) | ((longer_by == 0) & (F.col("a.digest") < F.col("b.digest")))
-    distance = F.when(in_order, banded_edit_distance(F.col("a.line"), F.col("b.line"), max_edits))
+    distance = banded_edit_distance(F.col("a.line"), F.col("b.line"), max_edits)
     return (
         skew_join(probes, index, "key", "block")
-        .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), distance.alias("distance"))
+        .where(in_order & (F.expr("bit_count(a.parities ^ b.parities)") <= 2 * max_edits - longer_by))
+        .select(F.col("a.digest").alias("a"), F.col("b.digest").alias("b"), computed_once(distance=distance))
         .where(F.col("distance") <= max_edits)
         .distinct()
     )
@@ -63,7 +76,8 @@ def _contested(lines: DataFrame, max_edits: int) -> DataFrame:
     shared = keys.groupBy("key").agg((F.min("tag") != F.max("tag")).alias("shared")).where("shared")
     tags = lookup_join(keys, shared.select("key"), "key", how="left_semi").select("tag").distinct()
     contested = lookup_join(lines, tags, "tag", how="left_semi").select("line").distinct()
-    return stage(contested.withColumn("digest", line_digest(F.col("line"))))
+    described = contested.select("line", line_digest(F.col("line")), F.length("line"), F.expr(_PARITIES))
+    return stage(described.toDF(*_OF_LINE))
 
 
 def _with_segments(rows: DataFrame, column: str, max_edits: int) -> DataFrame:
@@ -97,15 +111,54 @@ def _segment_width(length: Column, max_edits: int) -> Column:
     return share - share % F.pow(2, F.greatest(F.length(F.bin(share)) - _WIDTH_BITS, F.lit(0))).cast("int")
 
 
-def _in_live_buckets(entries: DataFrame, block_lines: int) -> DataFrame:
-    """The entries whose key can give a pair, with the number of ``blocks`` that its index needs."""
-    buckets = entries.groupBy("key").agg(
-        F.count("*").alias("entries"), F.ceil(F.count_if("indexed") / block_lines).alias("blocks")
+def _in_live_buckets(entries: DataFrame) -> DataFrame:
+    """The entries whose key can give a pair, with the ``index_size`` under that key."""
+    is_live = (F.count("*") > 1) & F.bool_or("probing") & F.bool_or("indexed")
+    buckets = entries.groupBy("key").agg(is_live.alias("is_live"), F.count_if("indexed").alias("index_size"))
+    return stage(lookup_join(entries, buckets.where("is_live").drop("is_live"), "key"))
+
+
+def _by_departure(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Split a bucket by the place where its lines first depart from a typical one, the pivot.
+
+    A line is derailed if no ``max_edits`` edits let it follow the pivot for another stretch from there. It
+    cannot be close to a line that does follow the pivot so far. Two derailed lines are therefore compared
+    only if they depart in the same stretch or in neighbouring ones. The other lines meet all.
+    """
+    stretch = 4 * max_edits + 1
+    drawn = (F.min_by("line", F.xxhash64("digest", F.lit(seed))) for seed in range(_PIVOT_CANDIDATES))
+
+    def with_agreement(line: Column) -> Column:
+        shared = F.aggregate("drawn", F.lit(0.0), lambda total, other: total + common_prefix_length(line, other))
+        return F.struct(shared.alias("shared"), line.alias("line"))
+
+    pivots = entries.groupBy("key").agg(F.array(*drawn).alias("drawn"))
+    pivots = pivots.select("key", F.array_max(F.transform("drawn", with_agreement))["line"].alias("pivot"))
+
+    def ahead(text: str, length: Column | int) -> Column:
+        return F.substring(text, F.col("departure") + 1, length)
+
+    def role(group: Column, indexed: bool = True, probing: bool = True) -> Column:
+        return F.struct(group.alias("group"), F.lit(indexed).alias("indexed"), F.lit(probing).alias("probing"))
+
+    can_follow = F.exists(
+        F.sequence(F.lit(stretch - max_edits), F.lit(stretch + max_edits)),
+        lambda length: banded_edit_distance(ahead("pivot", stretch), ahead("line", length), max_edits) <= max_edits,
+    )
+    own, everyone, followers = (F.col("departure") / stretch).cast("int"), F.lit(-1), F.lit(-2)
+    of_follower = F.array(role(everyone), role(followers, probing=False))
+    of_derailed = F.array(role(own), role(own + 1), role(everyone, probing=False), role(followers, indexed=False))
+    nested = {flag: F.col(flag) & F.col("role")[flag] for flag in ("indexed", "probing")}
+    return (
+        lookup_join(entries.drop("index_size"), pivots, "key")
+        .withColumn("departure", common_prefix_length(F.col("line"), F.col("pivot")))
+        .withColumn("role", F.explode(F.when(can_follow, of_follower).otherwise(of_derailed)))
+        .withColumns(nested | {"key": F.xxhash64("key", "role.group")})
+        .drop("pivot", "departure", "role")
     )
-    return stage(lookup_join(entries, buckets.where("entries > 1 AND blocks > 0").drop("entries"), "key"))
 
 
-def _refined(entries: DataFrame, max_edits: int) -> DataFrame:
+def _by_core(entries: DataFrame, max_edits: int) -> DataFrame:
     """Partition again what is left of a bucket's lines without their segment and their common ends.
 
     None of those hold an edit. For lines made from a template, this leaves just the filled-in part.
@@ -118,7 +171,7 @@ def _refined(entries: DataFrame, max_edits: int) -> DataFrame:
     )
     core = F.substring("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
     cores = lookup_join(rests, ends, "key").select(
-        "digest", "line", "length", F.struct("key", "indexed").alias("parent"), core.alias("core")
+        *_OF_LINE, "probing", F.struct("key", "indexed").alias("parent"), core.alias("core")
     )
     nested = {"key": F.xxhash64("parent.key", "key"), "indexed": F.col("parent.indexed") & F.col("indexed")}
     return _with_segments(cores, "core", max_edits).withColumns(nested).drop("parent", "core")

@@ -38,14 +38,15 @@ def test_the_band_agrees_with_full_levenshtein(spark, limit):
     assert pairs.where(~banded_edit_distance(pairs.a, pairs.b, limit).eqNullSafe(expected)).isEmpty()
 
 
-@pytest.mark.parametrize("max_edits, block_lines", [(2, 3), (3, 1000)])
-def test_the_join_finds_exactly_the_close_pairs(spark, max_edits, block_lines):
+@pytest.mark.parametrize("max_edits, crowd_lines", [(1, 2), (2, 3), (3, 1000)])
+def test_the_join_finds_exactly_the_close_pairs(spark, max_edits, crowd_lines):
     chance = random.Random(max_edits)
     bases = [prose(length, 99)[:length] for length in (0, 2, 9, 30, 101, 192, 203, 272)]
     lines = [edited(chance, base, chance.randint(0, 4)) for base in bases for _ in range(25)]
     lines += [f"This page was last changed by user {chance.randrange(10**4)} of the site." for _ in range(60)]
+    lines += [edited(chance, f"{bases[4][:n]}QWXYZ{bases[4][n:]}", edits) for n in range(101) for edits in (0, 2)]
     digests = {hashlib.sha256(line.encode()).digest()[:16]: line for line in lines}
-    links = similar_lines(frame(spark, [(None,), *zip(lines)], "line string"), max_edits, block_lines)
+    links = similar_lines(frame(spark, [(None,), *zip(lines)], "line string"), max_edits, crowd_lines, 4)
     found = [(*sorted([digests[a], digests[b]]), edits) for a, b, edits in links.collect()]
     pairs = ((a, b, distance(a, b, max_edits)) for a, b in itertools.combinations(sorted(set(lines)), 2))
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= max_edits])
