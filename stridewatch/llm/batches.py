@@ -8,12 +8,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+
+from stridewatch.session import set_missing
 
 SLICE_BYTES = 2**20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows. Unless their session says otherwise, Python tasks now get at most 8 MB at a time."""
+    set_missing(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * SLICE_BYTES)})
+    return rows
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Texts or binary values without nulls, as a ragged array of bytes."""
     values = values.cast(pa.large_binary())

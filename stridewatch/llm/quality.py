@@ -1,11 +1,14 @@
 """A quality classifier that looks at nothing but the text."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewatch.llm.additive_model import AdditiveModel, fit_additive_model
+from stridewatch.llm.batches import in_small_batches
 from stridewatch.llm.corpus import whole_text
 from stridewatch.llm.text_features import FEATURES, text_features
 from stridewatch.sources.scratch import stage
@@ -30,7 +33,7 @@ def train_quality_model(
     """Learn the ``quality``, 0 or 1, that ``labels`` gives for some ``doc_id``.
 
     At most ``max_training_rows`` labelled documents are drawn, by a hash of their id. That bounds the
-    broadcast labels and the features that the fit holds in memory. Labels with a null or without a
+    broadcast labels and the features that the fitting task holds. Labels with a null or without a
     document are left out, and several for one document are averaged. Without any, every score is 0.5.
     """
     draw = (F.xxhash64("doc_id"), "doc_id")
@@ -42,11 +45,17 @@ def train_quality_model(
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
 
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        features = np.asarray(sample["features"].combine_chunks().flatten()).reshape(-1, len(FEATURES))
+        return pa.table({"model": [pickle.dumps(vars(fit_additive_model(features, sample["label"].to_numpy())))]})
+
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    examples = stage(labelled.select("doc_id", "label", measure("text").alias("features")))
-    examples = examples.orderBy(*draw, "features").limit(max_training_rows).toArrow()
-    features = np.asarray(examples["features"].combine_chunks().flatten()).reshape(-1, len(FEATURES))
-    return fit_additive_model(features, examples["label"].to_numpy())
+    examples = stage(in_small_batches(labelled).select("doc_id", "label", measure("text").alias("features")))
+    sample = examples.orderBy(*draw, "features").limit(max_training_rows)
+    if fitted := sample.groupBy().applyInArrow(fit, "model binary").collect():
+        return AdditiveModel(**pickle.loads(fitted[0].model))
+    return fit_additive_model(np.empty((0, len(FEATURES))), np.empty(0))
 
 
 def quality_score(model: AdditiveModel) -> Column:

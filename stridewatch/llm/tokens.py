@@ -3,6 +3,7 @@
 import itertools
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stridewatch.llm.batches import SLICE_BYTES, binary_array, flat_bytes, offsets_of, slices
+from stridewatch.llm.batches import SLICE_BYTES, binary_array, flat_bytes, in_small_batches, offsets_of, slices
 from stridewatch.llm.corpus import whole_text
 
-MAX_REMEMBERED_WORDS = 2**20
-MAX_REMEMBERED_WORD_BYTES = 32
+MAX_MEMO_BYTES = 32 * 2**20
 
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 2048
 # First bytes of the UTF-8 sequences among which Unicode has white space.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -31,49 +32,56 @@ def default_tokenizer() -> str:
 def tokenize(docs: DataFrame, tokenizer_file: str, separator_id: int) -> DataFrame:
     """``doc_id``, ``source``, ``doc_tokens`` and ``ids``: the text's tokens and then the separator.
 
-    Ids are little-endian, in two bytes if all of them fit and otherwise in four. The tokenizer is
+    Ids are little-endian, in two bytes if all of them fit and otherwise in four. The tokenizer's file is
     broadcast with an empty memo of bounded size, which each worker fills and keeps between its tasks.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_type = np.dtype("<u2" if max(tokenizer.get_vocab_size() - 1, separator_id) < 2**16 else "<u4")
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_bytes(), []))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        definition, memo = shared.value
+        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        id_type = np.dtype("<u2" if max(tokenizer.get_vocab_size() - 1, separator_id) < 2**16 else "<u4")
         for part in (batch[run] for batch in batches for run in slices(batch["text"], 4 * SLICE_BYTES)):
-            ids, offsets = _encode_texts(part["text"], *shared.value, id_type)
+            ids, offsets = _encode_texts(part["text"], tokenizer, memo, id_type)
             lengths = np.diff(offsets) + 1
             separated = binary_array(np.insert(ids, offsets[1:], separator_id), offsets_of(lengths))
             columns = {"doc_id": part["doc_id"], "source": part["source"], "doc_tokens": lengths}
             yield pa.record_batch(columns | {"ids": separated})
 
     texts = docs.select(docs["doc_id"].cast("long"), docs["source"].cast("string"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, source string, doc_tokens long, ids binary")
+    return in_small_batches(texts).mapInArrow(encode, "doc_id long, source string, doc_tokens long, ids binary")
 
 
 def _encode_texts(
-    texts: pa.Array, tokenizer: Tokenizer, memo: dict[bytes, bytes], id_type: np.dtype
+    texts: pa.Array, tokenizer: Tokenizer, memo: list[pa.RecordBatch], id_type: np.dtype
 ) -> tuple[np.ndarray, np.ndarray]:
+    """A ragged array of each text's ids. The ``memo`` holds each ``word`` met so far with its ``ids``."""
     data, offsets = flat_bytes(texts)
     cuts = _word_cuts(texts, tokenizer)
     words = binary_array(data, cuts).dictionary_encode()
-    distinct = words.dictionary.to_numpy(False)
-    encoded = list(map(memo.get, distinct))
-    if len(memo) > MAX_REMEMBERED_WORDS:
+    known = pa.Table.from_batches(memo, _MEMO)
+    if known.nbytes > MAX_MEMO_BYTES:
         memo.clear()
-    unknown = [place for place, ids in enumerate(encoded) if ids is None]
-    for places in itertools.batched(unknown, _WORDS_PER_CALL):
-        spelled = [distinct[place].decode(errors="replace") for place in places]
-        for place, encoding in zip(places, tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            encoded[place] = np.array(encoding.ids, id_type).tobytes()
-            if len(distinct[place]) <= MAX_REMEMBERED_WORD_BYTES:
-                memo[distinct[place]] = encoded[place]
-    ids, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+    known = known.filter(pc.is_in(known["word"], words.dictionary))
+    unknown = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, known["word"])))
+    memo.append(pa.record_batch([unknown, pa.array(_ask(tokenizer, unknown, id_type), pa.binary())], _MEMO))
+
+    needed = pa.concat_batches([*known.to_batches(), memo[-1]])
+    places = pc.index_in(words.dictionary, needed["word"]).take(words.indices)
+    ids, word_offsets = flat_bytes(needed["ids"].take(places))
     return ids.view(id_type), word_offsets[np.searchsorted(cuts, offsets)] // id_type.itemsize
 
 
+def _ask(tokenizer: Tokenizer, words: pa.Array, id_type: np.dtype) -> Iterator[bytes]:
+    for some in itertools.batched(words.to_numpy(False), _WORDS_PER_CALL):
+        spelled = [word.decode(errors="replace") for word in some]
+        for encoding in tokenizer.encode_batch_fast(spelled, add_special_tokens=False):
+            yield np.array(encoding.ids, id_type).tobytes()
+
+
 def _word_cuts(texts: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
     """The byte offsets at which the texts can be cut without changing their tokens.
 
