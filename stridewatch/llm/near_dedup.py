@@ -2,9 +2,9 @@
 
 Documents with the same shingle set are one node. Within a band's bucket, every node is first compared
 with the bucket's leader, which joins a crowd of near copies at linear cost. Buckets that then still hold
-several components are finished in tiles of bounded size. A tile compares only nodes that are not yet
-connected and returns a spanning forest, so no link is lost and no pairs are listed. Texts move only for
-nodes whose sketches are close.
+several components are finished in tiles of bounded size, after crowded ones have shed the nodes that share
+too little with anyone. A tile compares only nodes that are not yet connected and returns a spanning
+forest, so no link is lost and no pairs are listed. Texts move only for nodes whose sketches are close.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridewatch.llm.batches import offsets_of, ranges, slices
+from stridewatch.llm.batches import in_small_batches, offsets_of, ranges, slices
 from stridewatch.llm.corpus import KEY, keyed, without_documents, without_repeated_rows
 from stridewatch.llm.minhash import SKETCH_BITS, Similarity, minhash, odd_sketches, sketch_distances
 from stridewatch.operators.components import connected_components
@@ -49,7 +49,8 @@ def near_copies(
     followers = _followers(nodes)
     stars = _confirm(_close_to_leader(followers, nodes, similarity), nodes, docs, similarity)
     first_groups = _components(stars)
-    tiles = _tiles(_with_component(followers, "node", first_groups), nodes, block_nodes)
+    unsettled = _unsettled(stage(_with_component(followers, "node", first_groups)), nodes)
+    tiles = _tiles(_without_loners(unsettled, nodes, docs, similarity, block_nodes), block_nodes)
     later_groups = _components(_confirm(_screen(tiles, similarity), nodes, docs, similarity))
 
     members = sketches.select("doc_id", *KEY, "n_shingles", F.coalesce("node", "serial").alias("node"))
@@ -87,7 +88,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     columns = "n_shingles long, set_digest binary, bands array<long>, sketch array<long>"
-    return docs.mapInArrow(sketch, f"doc_id long, doc_key long, text_hash long, {columns}")
+    return in_small_batches(docs).mapInArrow(sketch, f"doc_id long, doc_key long, text_hash long, {columns}")
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
@@ -110,13 +111,8 @@ def _close_to_leader(followers: DataFrame, nodes: DataFrame, similarity: Similar
     )
 
 
-def _tiles(followers: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Lists of ``members`` in which any two followers of a bucket meet, unless they are connected.
-
-    A bucket's largest component is its core, and the rest are strays. Both are dealt into blocks, strays
-    first. A tile is a block of strays with any later block, so the core never meets itself.
-    """
-    followers = stage(followers)
+def _unsettled(followers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The followers in buckets with several components. Those outside the largest, the core, are strays."""
     cores = (
         followers.groupBy("bucket", "component")
         .count()
@@ -124,13 +120,49 @@ def _tiles(followers: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFram
         .agg(F.max(F.struct("count", "component"))["component"].alias("core"), F.count("*").alias("parts"))
     )
     members = skew_join(followers, cores.where("parts > 1"), "bucket")
-    members = stage(skew_join(members, nodes.select("node", "n_shingles", "sketch"), "node"))
+    members = members.selectExpr("bucket", "node", "component", "component != core AS is_stray")
+    return stage(skew_join(members, nodes.select("node", "n_shingles", "sketch"), "node"))
+
+
+def _without_loners(
+    members: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
+    """From buckets with more than a block of strays, drop the nodes that cannot be similar to any other.
 
-    is_stray = F.col("component") != F.col("core")
+    Shingles that only one of those nodes has are in no intersection. Counting them takes linear time, and
+    empties the buckets of documents that have nothing in common but a popular passage.
+    """
+    sizes = members.groupBy("bucket").agg(F.count_if("is_stray").alias("strays"), F.min("n_shingles").alias("least"))
+    crowded = sizes.where(F.col("strays") > block_nodes)
+    if crowded.isEmpty():
+        return members
+
+    @F.arrow_udf("array<long>")
+    def shingle_set(texts: pa.Array) -> pa.Array:
+        return pa.array([each.view(np.int64) for each in similarity.shingle_sets(texts)], pa.list_(pa.int64()))
+
+    marked = stage(lookup_join(members, crowded, "bucket", how="left"))
+    texts = _texts_of(marked.dropna(subset="least"), nodes, docs)
+    shingles = texts.select("node", F.explode_outer(shingle_set("text")).alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+    private = owners.where("owners = 1").groupBy("node").agg(F.count("*").alias("private"))
+    most_shared = F.col("n_shingles") - F.col("private")
+    least_union = F.col("private") + F.greatest("least", most_shared)
+    is_loner = F.isnotnull("least") & (100 * most_shared < similarity.min_percent * least_union)
+    judged = skew_join(marked, private, "node", how="left")
+    return stage(judged.where(~is_loner.eqNullSafe(True)).select(members.columns))
+
+
+def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+    """Lists of ``members`` in which any two of a bucket meet, unless both are in its core.
+
+    Strays and core are dealt into blocks, strays first. A tile is a block of strays with any later block.
+    """
+    is_stray = F.col("is_stray")
     load = F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE)
     blocks = members.groupBy("bucket").agg(
         F.ceil(F.sum(F.when(is_stray, load)) / block_nodes).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(~is_stray, load)) / block_nodes).alias("core_blocks"),
+        F.coalesce(F.ceil(F.sum(F.when(~is_stray, load)) / block_nodes), F.lit(1)).alias("core_blocks"),
     )
     strays, core, draw = F.col("stray_blocks"), F.col("core_blocks"), F.xxhash64("node")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, core))
@@ -180,10 +212,8 @@ def _confirm(groups: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: S
 
     numbered = groups.withColumn("group", F.monotonically_increasing_id())
     suspects = stage(numbered.select("group", F.inline("suspects")))
-    wanted = nodes.join(suspects.select("node").distinct(), "node").select("node", "sketch", *KEY)
-    texts = lookup_join(docs, wanted, *KEY)
     return (
-        skew_join(suspects, texts, "node")
+        skew_join(suspects, _texts_of(suspects, nodes, docs), "node")
         .groupBy("group")
         .agg(F.collect_list(F.struct("component", "sketch", "text")).alias("members"))
         .select("members")
@@ -191,6 +221,12 @@ def _confirm(groups: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: S
     )
 
 
+def _texts_of(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` and ``sketch`` of each distinct ``node`` among the members."""
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "sketch", *KEY)
+    return lookup_join(docs, wanted, *KEY)
+
+
 def _spanning_links(
     members: pa.StructArray, sets: list[np.ndarray], similarity: Similarity
 ) -> Iterator[tuple[int, int]]:

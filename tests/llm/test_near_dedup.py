@@ -1,9 +1,10 @@
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 
-from stridewatch.llm import queries
+from stridewatch.llm import near_dedup, queries
 from stridewatch.llm.minhash import SAMPLES, SKETCH_BITS, Similarity, minhash, odd_sketches, sketch_distances
 from stridewatch.llm.near_dedup import near_copies
 from tests.compare import assert_same_rows
@@ -56,6 +57,16 @@ def test_pairs_that_never_lead_a_bucket_are_linked_in_tiles(spark, monkeypatch):
     assert_same_rows(groups.select("doc_id", "component_id"), [(n, n - n % 2) for n in range(24)])
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(Similarity, "banding", (1, 0))
+    rows = [(n, f"{prose('passage', 60)} {prose(n, 40)}") for n in range(100)]
+    rows += [(100 + n, f"{rows[n][1]} more") for n in (40, 50, 60)]
+    with mock.patch.object(near_dedup, "_tiles", wraps=near_dedup._tiles) as tiles:
+        groups = near_copies(corpus(spark, rows), Similarity(), block_nodes=8)
+    assert tiles.call_args.args[0].count() <= 6
+    assert_same_rows(groups.select("doc_id", "n_shingles", "component_id", "kept"), brute_force(rows, 5))
+
+
 def test_odd_sketches_estimate_similarity_and_pass_pairs_at_the_threshold():
     values = np.random.default_rng(0).integers(2**63, size=(300, 200), dtype=np.uint64)
     first, second = (np.array([minhash(row) for row in part]) for part in (values[:, :180], values[:, 20:]))
