@@ -1,8 +1,9 @@
 """A Spark session suited to the jobs. They also run on any session of the caller's own."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -36,6 +37,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def release_memory(spark: SparkSession) -> None:
+    """Give back what finished queries still hold, between the phases of a long application.
+
+    Spark drops their broadcasts and shuffle files only after a garbage collection. The C allocator keeps
+    what compiling them took, some hundred megabytes, until it is trimmed, which not every JVM can do.
+    """
+    jvm = spark._jvm
+    jvm.System.gc()
+    with suppress(Py4JError):
+        arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+        arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        arguments[1] = "systemTrimNativeHeap"
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the ``defaults`` that the session does not set itself, and take them back afterwards."""
