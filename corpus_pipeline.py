@@ -5,6 +5,9 @@ but the last return documents with the columns they were given. ``stridewatch.ll
 and their docstrings say what becomes of nulls, repeated rows and empty tables.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +17,50 @@ from stridewatch.llm.line_dedup import drop_repeated_lines
 from stridewatch.llm.near_dedup import drop_near_copies
 from stridewatch.llm.packing import pack
 from stridewatch.llm.quality import drop_low_quality, train_quality_model, training_labels
+from stridewatch.session import release_memory
 from stridewatch.sources.files import Folder
 from stridewatch.sources.scratch import scratch_folder, scratch_scope
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(apply: Stage) -> Stage:
+    """Stages share nothing but their files, so each begins by releasing what the last one held."""
+
+    @wraps(apply)
+    def apply_afresh(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_memory(spark)
+        return apply(spark, docs, sf_dir)
+
+    return apply_afresh
+
 
+@_stage
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on ``labels`` rejects. Null text is empty; without labels all stays."""
     labels = training_labels(read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, train_quality_model(docs, labels))
 
 
+@_stage
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that repeat earlier ones, and drop documents emptied by that. A repeated row stays once."""
     return drop_repeated_lines(docs)
 
 
+@_stage
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words are copies of nothing."""
     return drop_near_copies(docs)
 
 
+@_stage
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``. Null and empty texts contain none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of sequences of 1,024 tokens, with ids and checksum. An empty text is one separator."""
     return pack(docs).withColumn("ids_crc32", F.crc32("ids"))
