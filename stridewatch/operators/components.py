@@ -19,11 +19,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Nodes are strings. Each pass deals the edges out to tasks of bounded size, however many of them
     meet in one node, and merges nodes that a task finds connected. Leaders are chosen by a hash that
     changes with every pass, so the graph shrinks by a constant factor even along a chain, and the
-    number of passes is logarithmic. There is no limit on it.
+    number of passes is logarithmic. There is no limit on it. Once no more than ``edges_per_task`` are
+    left, one task sees them all, so its leaders need no further contraction.
     """
     passes: list[DataFrame] = []
     edges = _without_loops(edges)
-    while count := edges.count():
+    while (count := edges.count()) > edges_per_task:
         leaders = stage(_leaders(edges, math.ceil(count / edges_per_task), seed=len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
@@ -31,9 +32,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             edges = edges.drop(end).withColumnRenamed("leader", end)
         edges = _without_loops(edges)
 
-    if not passes:
-        return edges.toDF("node", "component")
-    labels = passes.pop().toDF("node", "component")
+    last_leaders = stage(_merged_in_tasks(edges.repartition(1), len(passes)).drop("rank")) if count else edges
+    labels = last_leaders.toDF("node", "component")
     for leaders in reversed(passes):
         merged_later = skew_join(leaders, labels.toDF("leader", "component"), "leader", how="left")
         labels = stage(merged_later.select("node", F.coalesce("component", "leader").alias("component")))
@@ -47,6 +47,13 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """For each node, the node of least hash that any task finds connected to it."""
+    dealt = edges.repartition(tasks, F.xxhash64(F.lit(seed), "a", "b"))
+    least = F.min(F.struct("rank", "leader"))["leader"]
+    return _merged_in_tasks(dealt, seed).groupBy("node").agg(least.alias("leader"))
+
+
+def _merged_in_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` of each partition, the ``leader`` of least ``rank`` that its edges there reach."""
 
     def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent: dict[tuple[int, str], tuple[int, str]] = {}
@@ -66,10 +73,4 @@ def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
             yield pd.DataFrame(found, columns=["node", "rank", "leader"])
 
     a_rank, b_rank = (F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ("a", "b"))
-    return (
-        edges.select(a_rank, "a", b_rank, "b")
-        .repartition(tasks, "a_rank", "b_rank")
-        .mapInPandas(union_find, "node string, rank long, leader string")
-        .groupBy("node")
-        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
-    )
+    return edges.select(a_rank, "a", b_rank, "b").mapInPandas(union_find, "node string, rank long, leader string")
