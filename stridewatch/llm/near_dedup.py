@@ -49,8 +49,8 @@ def near_copies(
     followers = _followers(nodes)
     stars = _confirm(_close_to_leader(followers, nodes, similarity), nodes, docs, similarity)
     first_groups = _components(stars)
-    unsettled = _unsettled(stage(_with_component(followers, "node", first_groups)), nodes)
-    tiles = _tiles(_without_loners(unsettled, nodes, docs, similarity, block_nodes), block_nodes)
+    unsettled = _unsettled(stage(_with_component(followers, "node", first_groups)), block_nodes)
+    tiles = _tiles(_without_loners(unsettled, nodes, docs, similarity), nodes, block_nodes)
     later_groups = _components(_confirm(_screen(tiles, similarity), nodes, docs, similarity))
 
     members = sketches.select("doc_id", *KEY, "n_shingles", F.coalesce("node", "serial").alias("node"))
@@ -92,8 +92,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _followers(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` of a ``bucket`` but its ``leader``."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    """Each ``node`` of a ``bucket`` but its ``leader``, with its ``n_shingles``."""
+    members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
     shared = leaders.where("nodes > 1").drop("nodes")
     return stage(lookup_join(members, shared, "bucket").where("node != leader"))
@@ -102,7 +102,9 @@ def _followers(nodes: DataFrame) -> DataFrame:
 def _close_to_leader(followers: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of a follower and its leader whose sketches are close, as ``suspects``."""
     sketches = nodes.select("node", "sketch")
-    pairs = skew_join(followers.select("node", "leader").distinct(), sketches, "node")
+    # A node has at most one leader for each band, so no key is hot and one shuffle serves both steps.
+    leaders = followers.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    pairs = leaders.join(sketches, "node").select("node", "sketch", F.explode("leaders").alias("leader"))
     pairs = skew_join(pairs, sketches.toDF("leader", "leader_sketch"), "leader")
     differences = (F.expr(f"bit_count(sketch[{i}] ^ leader_sketch[{i}])") for i in range(SKETCH_BITS // 64))
     ends = (F.struct(F.col(end).alias("node"), F.col(end).alias("component")) for end in ("node", "leader"))
@@ -111,29 +113,31 @@ def _close_to_leader(followers: DataFrame, nodes: DataFrame, similarity: Similar
     )
 
 
-def _unsettled(followers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The followers in buckets with several components. Those outside the largest, the core, are strays."""
-    cores = (
-        followers.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("core"), F.count("*").alias("parts"))
+def _unsettled(followers: DataFrame, block_nodes: int) -> DataFrame:
+    """The followers in buckets with several components. Those outside the largest, the core, are strays.
+
+    A bucket is ``crowded`` if it has more than a block of strays. ``least`` is the size of its smallest set.
+    """
+    parts = followers.groupBy("bucket", "component").agg(
+        F.count("*").alias("nodes"), F.min("n_shingles").alias("least")
     )
-    members = skew_join(followers, cores.where("parts > 1"), "bucket")
-    members = members.selectExpr("bucket", "node", "component", "component != core AS is_stray")
-    return stage(skew_join(members, nodes.select("node", "n_shingles", "sketch"), "node"))
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("nodes", "component"))["component"].alias("core"),
+        (F.sum("nodes") - F.max("nodes")).alias("strays"),
+        F.min("least").alias("least"),
+    )
+    flags = {"is_stray": F.col("component") != F.col("core"), "crowded": F.col("strays") > block_nodes}
+    members = skew_join(followers, buckets.where("strays > 0"), "bucket")
+    return stage(members.withColumns(flags).drop("leader", "core", "strays"))
 
 
-def _without_loners(
-    members: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity, block_nodes: int
-) -> DataFrame:
-    """From buckets with more than a block of strays, drop the nodes that cannot be similar to any other.
+def _without_loners(members: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """From crowded buckets, drop the nodes that cannot be similar to any other.
 
     Shingles that only one of those nodes has are in no intersection. Counting them takes linear time, and
     empties the buckets of documents that have nothing in common but a popular passage.
     """
-    sizes = members.groupBy("bucket").agg(F.count_if("is_stray").alias("strays"), F.min("n_shingles").alias("least"))
-    crowded = sizes.where(F.col("strays") > block_nodes)
+    crowded = members.where("crowded")
     if crowded.isEmpty():
         return members
 
@@ -141,19 +145,18 @@ def _without_loners(
     def shingle_set(texts: pa.Array) -> pa.Array:
         return pa.array([each.view(np.int64) for each in similarity.shingle_sets(texts)], pa.list_(pa.int64()))
 
-    marked = stage(lookup_join(members, crowded, "bucket", how="left"))
-    texts = _texts_of(marked.dropna(subset="least"), nodes, docs)
+    texts = _texts_of(crowded, nodes, docs)
     shingles = texts.select("node", F.explode_outer(shingle_set("text")).alias("shingle"))
     owners = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
     private = owners.where("owners = 1").groupBy("node").agg(F.count("*").alias("private"))
     most_shared = F.col("n_shingles") - F.col("private")
     least_union = F.col("private") + F.greatest("least", most_shared)
-    is_loner = F.isnotnull("least") & (100 * most_shared < similarity.min_percent * least_union)
-    judged = skew_join(marked, private, "node", how="left")
+    is_loner = F.col("crowded") & (100 * most_shared < similarity.min_percent * least_union)
+    judged = members.join(private, "node", "left")
     return stage(judged.where(~is_loner.eqNullSafe(True)).select(members.columns))
 
 
-def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+def _tiles(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
     """Lists of ``members`` in which any two of a bucket meet, unless both are in its core.
 
     Strays and core are dealt into blocks, strays first. A tile is a block of strays with any later block.
@@ -168,7 +171,7 @@ def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, core))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + core).otherwise(strays) - 1)
     return (
-        skew_join(members, blocks, "bucket")
+        skew_join(members.join(nodes.select("node", "sketch"), "node"), blocks, "bucket")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .where("block != partner")
         .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
