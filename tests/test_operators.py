@@ -112,6 +112,15 @@ def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark):
     assert sorted(groups.values(), key=len) == [{"", "x"}, {*star, "hub"}, set(chain)]
 
 
+@pytest.mark.parametrize("edges_per_task", [2, 3])
+def test_components_are_the_same_whether_or_not_one_task_holds_all_edges(spark, edges_per_task):
+    edges = frame(spark, [("a", "b"), ("c", "b"), ("b", "a"), ("d", "e")], "a string, b string")
+    groups = defaultdict(list)
+    for node, component in sorted(connected_components(edges, edges_per_task).collect()):
+        groups[component].append(node)
+    assert list(groups.values()) == [["a", "b", "c"], ["d", "e"]]
+
+
 @pytest.mark.parametrize("kept_segments, max_edits", [((1,), 2), ((3, 6), 2), ((6,), 1), ((1,), 3)])
 def test_near_pairs_misses_nothing(spark, monkeypatch, kept_segments, max_edits):
     monkeypatch.setattr(similarity, "KEPT_SEGMENT_CHOICES", kept_segments)
