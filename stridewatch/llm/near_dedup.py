@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridewatch.llm.batches import in_small_batches, offsets_of, ranges, slices
+from stridewatch.llm.batches import in_small_batches, offsets_of, ranges, releasing_memory, slices
 from stridewatch.llm.corpus import KEY, keyed, without_documents, without_repeated_rows
 from stridewatch.llm.minhash import SKETCH_BITS, Similarity, minhash, odd_sketches, sketch_distances
 from stridewatch.operators.components import connected_components
@@ -73,6 +73,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    @releasing_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[run] for batch in batches for run in slices(batch["text"])):
             sets = list(similarity.shingle_sets(part["text"]))
@@ -183,6 +184,7 @@ def _tiles(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
 def _screen(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``suspects`` of each tile: members whose sketch is close to one in another component."""
 
+    @releasing_memory
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -205,6 +207,7 @@ def _screen(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 def _confirm(groups: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (``a``, ``b``) between the components that similar ``suspects`` of a group belong to."""
 
+    @releasing_memory
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = similarity.shingle_sets(batch["members"].flatten().field("text"))

@@ -1,6 +1,7 @@
 """A quality classifier that looks at nothing but the text."""
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridewatch.llm.additive_model import AdditiveModel, fit_additive_model
-from stridewatch.llm.batches import in_small_batches
+from stridewatch.llm.batches import in_small_batches, releasing_memory
 from stridewatch.llm.corpus import whole_text
 from stridewatch.llm.text_features import FEATURES, text_features
 from stridewatch.sources.scratch import stage
@@ -42,8 +43,10 @@ def train_quality_model(
     drawn = marks.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*draw).limit(max_training_rows)
 
     @F.arrow_udf("array<double>")
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
+    @releasing_memory
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(list(text_features(texts)), pa.list_(pa.float64()))
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("doc_id")
@@ -66,8 +69,10 @@ def quality_score(model: AdditiveModel) -> Column:
     """
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(text_features(texts)))
+    @releasing_memory
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array(model.probabilities(text_features(texts)))
 
     return score(whole_text())
 
