@@ -35,18 +35,20 @@ def similar_lines(
 ) -> DataFrame:
     """Each pair of different values of ``line`` once: their digests ``a`` and ``b``, and the ``distance``.
 
-    Copies of a line count as one, and nulls are ignored. A segment that more than ``crowd_lines`` lines
-    share is split, first by where the lines differ and then by how. Whatever is still crowded is dealt into
+    Copies of a line count as one, and nulls are ignored. A segment under which more than ``crowd_lines``
+    lines are indexed, and as many probe, is split: first by where the lines differ and then by how. With
+    fewer on either side, its pairs are already linear in its lines. Whatever is still large is dealt into
     blocks of ``block_lines`` for different tasks. None of these steps loses a pair.
     """
     contested = _contested(lines.select("line").dropna(), max_edits)
     entries = _with_segments(contested, "line", max_edits).withColumn("probing", F.lit(True))
     entries, settled = _in_live_buckets(entries), []
+    is_crowded = F.least("index_size", "probe_size") > crowd_lines
     for split in (_by_departure, _by_core):
-        crowded = entries.where(F.col("index_size") > crowd_lines)
+        crowded = entries.where(is_crowded).drop("index_size", "probe_size")
         if crowded.isEmpty():
             break
-        settled.append(entries.where(F.col("index_size") <= crowd_lines))
+        settled.append(entries.where(~is_crowded))
         entries = _in_live_buckets(split(crowded, max_edits))
     entries = reduce(DataFrame.unionByName, settled, entries)
 
@@ -112,9 +114,12 @@ def _segment_width(length: Column, max_edits: int) -> Column:
 
 
 def _in_live_buckets(entries: DataFrame) -> DataFrame:
-    """The entries whose key can give a pair, with the ``index_size`` under that key."""
+    """The entries that can give a pair, with the ``index_size`` and ``probe_size`` under their key."""
+    entries = entries.where("indexed OR probing")
     is_live = (F.count("*") > 1) & F.bool_or("probing") & F.bool_or("indexed")
-    buckets = entries.groupBy("key").agg(is_live.alias("is_live"), F.count_if("indexed").alias("index_size"))
+    buckets = entries.groupBy("key").agg(
+        is_live.alias("is_live"), F.count_if("indexed").alias("index_size"), F.count_if("probing").alias("probe_size")
+    )
     return stage(lookup_join(entries, buckets.where("is_live").drop("is_live"), "key"))
 
 
@@ -123,7 +128,8 @@ def _by_departure(entries: DataFrame, max_edits: int) -> DataFrame:
 
     A line is derailed if no ``max_edits`` edits let it follow the pivot for another stretch from there. It
     cannot be close to a line that does follow the pivot so far. Two derailed lines are therefore compared
-    only if they depart in the same stretch or in neighbouring ones. The other lines meet all.
+    only if they depart in the same stretch, or if one departs in the next and the other can follow the pivot
+    up to there. The other lines meet all.
     """
     stretch = 4 * max_edits + 1
     drawn = (F.min_by("line", F.xxhash64("digest", F.lit(seed))) for seed in range(_PIVOT_CANDIDATES))
@@ -141,20 +147,28 @@ def _by_departure(entries: DataFrame, max_edits: int) -> DataFrame:
     def role(group: Column, indexed: bool = True, probing: bool = True) -> Column:
         return F.struct(group.alias("group"), F.lit(indexed).alias("indexed"), F.lit(probing).alias("probing"))
 
-    can_follow = F.exists(
-        F.sequence(F.lit(stretch - max_edits), F.lit(stretch + max_edits)),
-        lambda length: banded_edit_distance(ahead("pivot", stretch), ahead("line", length), max_edits) <= max_edits,
-    )
+    def can_follow(steps: Column) -> Column:
+        return F.exists(
+            F.sequence(steps - max_edits, steps + max_edits),
+            lambda length: banded_edit_distance(ahead("pivot", steps), ahead("line", length), max_edits) <= max_edits,
+        )
+
     own, everyone, followers = (F.col("departure") / stretch).cast("int"), F.lit(-1), F.lit(-2)
     of_follower = F.array(role(everyone), role(followers, probing=False))
-    of_derailed = F.array(role(own), role(own + 1), role(everyone, probing=False), role(followers, indexed=False))
+    of_derailed = F.array(role(own), role(everyone, probing=False), role(followers, indexed=False))
+    roles = (
+        F.when(can_follow(F.lit(stretch)), of_follower)
+        .when(can_follow(stretch - F.col("departure") % stretch), F.array_append(of_derailed, role(own + 1)))
+        .otherwise(of_derailed)
+    )
+    departure = common_prefix_length(F.col("line"), F.col("pivot"))
+    placed = lookup_join(entries, pivots, "key").withColumn("departure", departure).withColumn("roles", roles)
     nested = {flag: F.col(flag) & F.col("role")[flag] for flag in ("indexed", "probing")}
     return (
-        lookup_join(entries.drop("index_size"), pivots, "key")
-        .withColumn("departure", common_prefix_length(F.col("line"), F.col("pivot")))
-        .withColumn("role", F.explode(F.when(can_follow, of_follower).otherwise(of_derailed)))
+        stage(placed.drop("pivot", "departure"))
+        .withColumn("role", F.explode("roles"))
         .withColumns(nested | {"key": F.xxhash64("key", "role.group")})
-        .drop("pivot", "departure", "role")
+        .drop("roles", "role")
     )
 
 
@@ -174,4 +188,4 @@ def _by_core(entries: DataFrame, max_edits: int) -> DataFrame:
         *_OF_LINE, "probing", F.struct("key", "indexed").alias("parent"), core.alias("core")
     )
     nested = {"key": F.xxhash64("parent.key", "key"), "indexed": F.col("parent.indexed") & F.col("indexed")}
-    return _with_segments(cores, "core", max_edits).withColumns(nested).drop("parent", "core")
+    return _with_segments(stage(cores), "core", max_edits).withColumns(nested).drop("parent", "core")

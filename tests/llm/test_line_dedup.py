@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stridewatch.llm import queries
+from stridewatch.llm import edit_join, queries
 from stridewatch.llm.edit_distance import banded_edit_distance
 from stridewatch.llm.edit_join import similar_lines
 from stridewatch.llm.line_dedup import dedup_lines
+from stridewatch.operators.joins import lookup_join
 from tests.compare import assert_same_rows
 from tests.llm.made_up import corpus, distinct_documents, odd_rows, prose, stored
 from tests.made_up import frame
@@ -52,6 +53,26 @@ def test_the_join_finds_exactly_the_close_pairs(spark, max_edits, crowd_lines):
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= max_edits])
 
 
+def test_splitting_a_crowd_of_near_copies_takes_few_rows_for_each_line(spark, monkeypatch):
+    # The near copies are made up: one line with a few random letters inserted anywhere.
+    chance, base, joined = random.Random(0), prose("crowd", 60), []
+    places = chance.choices(range(len(base)), k=400)
+    lines = {base[:n] + "".join(chance.choices("QWXYZ", k=chance.randint(3, 4))) + base[n:] for n in places} | {base}
+
+    def counting_join(facts, table, *keys, how="inner"):
+        rows = lookup_join(facts, table, *keys, how=how)
+        if how == "inner":
+            joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(edit_join, "lookup_join", counting_join)
+    links = similar_lines(frame(spark, zip(sorted(lines)), "line string"), 2)
+    digests = {hashlib.sha256(line.encode()).digest()[:16]: line for line in lines}
+    found = [tuple(sorted([digests[a], digests[b]])) for a, b, _ in links.collect()]
+    assert_same_rows(found, [pair for pair in itertools.combinations(sorted(lines), 2) if distance(*pair, 2) <= 2])
+    assert sum(joined) < 20 * len(lines)
+
+
 def test_the_report_matches_brute_force(spark, small_dir):
     seen, expected = set(), []
     for doc_id, text in sorted(stored(small_dir, "documents", "doc_id", "text")):
