@@ -2,9 +2,11 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,15 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> int:
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    stages = map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
-    return sum(stage.inputRecords() + stage.shuffleWriteRecords() for stage in stages)
+    store, stages = scheduler.statusStore(), {}
+    for job in jobs:
+        for stage in job.stageIds:
+            with suppress(Py4JJavaError):
+                stages[stage] = store.lastStageAttempt(stage)
+        # A long session forgets skipped stages first, even new ones. All that ran must still be known.
+        ran = [stage for stage in job.stageIds if stage in stages and stages[stage].status().name() == "COMPLETE"]
+        assert len(ran) >= store.job(job.jobId).numCompletedStages()
+    return sum(stage.inputRecords() + stage.shuffleWriteRecords() for stage in stages.values())
 
 
 def as_topic(visits: DataFrame, value: str) -> DataFrame:
