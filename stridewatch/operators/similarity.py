@@ -8,6 +8,7 @@ and shift. No pair is missed, and only texts that agree in all kept segments are
 
 import itertools
 import json
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,6 +21,7 @@ from stridewatch.sources.scratch import stage
 
 # More kept segments mean more signatures per text but fewer chance matches.
 KEPT_SEGMENT_CHOICES = (1, 3, 6, 10, 18, 30)
+SIGNATURES_PER_TASK = 2**20
 
 # How much longer the searching text is, and each segment's shift (None if it is left out).
 _Pattern = tuple[int, tuple[int | None, ...]]
@@ -33,7 +35,7 @@ def near_pairs(rows: DataFrame, block: str, text: str, max_edits: int) -> DataFr
     texts = stage(rows.select(F.col(block).alias("block"), F.col(text).alias("text")).distinct())
     filed, sought = (reduce(DataFrame.union, side) for side in zip(*signatures_by_crowding(texts, max_edits)))
     different = (
-        sought.join(filed.withColumnRenamed("text", "partner"), ["signature", "block"])
+        _candidates(filed, sought)
         .where((F.col("text") != F.col("partner")) & (F.levenshtein("text", "partner", max_edits) >= 0))
         .select(
             F.col("block").alias(block),
@@ -54,9 +56,9 @@ def signatures_by_crowding(texts: DataFrame, max_edits: int) -> Iterator[tuple[D
     """
     choices = [kept + max_edits for kept in KEPT_SEGMENT_CHOICES]
     for segments, finer in itertools.zip_longest(choices, choices[1:]):
-        # Signatures multiply the rows many times over, so the texts need more tasks than their size gets.
-        texts = texts.repartition(shuffle_partitions(texts.sparkSession), "block", "text")
         patterns = _filing_patterns(segments, max_edits), _search_patterns(segments, max_edits)
+        # Signatures multiply the rows many times over, so the texts need more tasks than their size gets.
+        texts = _dealt(texts, texts.count() * len(patterns[1]), "block", "text")
         crowded = finer and _crowded_blocks(texts, patterns[0], len(_search_patterns(finer, max_edits)))
         if crowded is None or crowded.isEmpty():
             yield tuple(_signatures(texts, each) for each in patterns)
@@ -66,6 +68,22 @@ def signatures_by_crowding(texts: DataFrame, max_edits: int) -> Iterator[tuple[D
         texts = stage(lookup_join(texts, crowded, "block", how="left_semi"))
 
 
+def _candidates(filed: DataFrame, sought: DataFrame) -> DataFrame:
+    """Each ``text`` with every ``partner`` that is filed under a signature it seeks.
+
+    Spark takes the signatures to be no larger than their texts, and would broadcast them to every task.
+    """
+    keys, signatures = ["signature", "block"], sought.count()
+    partners = _dealt(filed.withColumnRenamed("text", "partner"), signatures, *keys)
+    return _dealt(sought, signatures, *keys).join(partners.hint("merge"), keys)
+
+
+def _dealt(rows: DataFrame, signatures: int, *keys: str) -> DataFrame:
+    """The rows in so many partitions that a task handles about ``SIGNATURES_PER_TASK`` at most."""
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(signatures / SIGNATURES_PER_TASK))
+    return rows.repartition(tasks, *keys)
+
+
 def _crowded_blocks(texts: DataFrame, filing: list[_Pattern], comparisons_per_text: int) -> DataFrame:
     sizes = _signatures(texts, filing).groupBy("block", "signature").count()
     per_text = F.sum(F.pow("count", 2)) / F.sum("count") * len(filing)

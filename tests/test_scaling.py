@@ -1,5 +1,6 @@
 """Busy keys must spread over the tasks, and a batch's cost must follow the batch and not the table."""
 
+import re
 import uuid
 from collections.abc import Callable
 from contextlib import suppress
@@ -149,6 +150,19 @@ def test_a_crowded_block_adds_no_signatures_to_the_others(spark):
     assert together[1] > together[2] == alone[2]
 
 
+def test_signatures_are_not_broadcast_and_get_more_tasks_as_they_grow(spark, monkeypatch):
+    def plan(texts: int) -> str:
+        rows = spark.range(texts).selectExpr("id div 4 AS block", "md5(string(id)) AS text")
+        return similarity.near_pairs(rows, "block", "text", 2)._jdf.queryExecution().executedPlan().toString()
+
+    def tasks(texts: int) -> int:
+        return min(map(int, re.findall(r"hashpartitioning\(signature[^)]*, (\d+)\)", plan(texts))))
+
+    assert "Broadcast" not in plan(1000)
+    monkeypatch.setattr(similarity, "SIGNATURES_PER_TASK", 1000)
+    assert tasks(4000) == 4 * tasks(1000)
+
+
 def test_wide_cuts_are_thinned_until_they_can_be_broadcast(spark, tiny_slices, monkeypatch):
     monkeypatch.setattr(sizes, "MAX_BROADCAST_BYTES", 20_000)
     rows = spark.range(500).selectExpr("'set' AS key", "lpad(id, 1000, '0') AS member")
